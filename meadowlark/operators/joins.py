@@ -61,7 +61,7 @@ def join_unmatched_rows(new: DataFrame, base: DataFrame, keys: Sequence[str],
                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``new`` rows whose key equals no ``base`` key; rows with a NULL key are always kept."""
     base_keys = sized_broadcast(base.select(*keys).distinct(), max_rows)
-    return new.join(base_keys, list(keys), "left_anti")
+    return new.join(base_keys, list(keys), "left_anti").select(*new.columns)
 
 
 def join_left_composite(fact: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
