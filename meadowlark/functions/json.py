@@ -47,5 +47,5 @@ def typed_field(variant: Column, name: str, data_type: str) -> Column:
 def decode_json_fields(text: Column, fields: Mapping[str, str]) -> dict[str, Column]:
     """Columns for each ``name: type`` of a JSON object held as text, decoded type-strictly."""
     parsed = parse_payload(text)
-    obj = F.when(is_json_object(parsed), parsed)
-    return {name: typed_field(obj, name, data_type).alias(name) for name, data_type in fields.items()}
+    # A field path on an array or scalar payload finds nothing, so non-objects decode to NULLs.
+    return {name: typed_field(parsed, name, data_type).alias(name) for name, data_type in fields.items()}

@@ -70,3 +70,14 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.groupBy(*keys).agg(F.max(pick).alias(_PICK)).select(
         *keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in others]
     )
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed once before any later filter or projection.
+
+    Catalyst pushes a filter on a derived column below the projection that derives it by copying
+    the expression into the filter, so an expensive expression (such as parsing JSON) runs twice.
+    A generator is a barrier to that rewrite: the one-row ``inline`` here costs a struct per row
+    and lets filters and projections above it read the computed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

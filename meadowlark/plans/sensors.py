@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadowlark.functions.json import is_json_object, parse_payload
+from meadowlark.functions.json import is_json_object, parse_payload, typed_field
 from meadowlark.functions.time import utc_date
 from meadowlark.operators.sinks import table_overwrite
-from meadowlark.operators.windows import dedup_by_key, latest_by_key
+from meadowlark.operators.windows import dedup_by_key, evaluate_once, latest_by_key
 from meadowlark.sources.tables import read_input
 from meadowlark.streaming.messages import decode_messages, stream_json_messages
 from meadowlark.workspace import new_workspace
@@ -30,7 +30,7 @@ POSITION = ["topic", "kafka_partition", "msg_offset"]
 
 def decode_readings(messages: DataFrame, keep: tuple[str, ...] = tuple(POSITION)) -> DataFrame:
     """Typed readings decoded from ``payload``, with the ``keep`` columns of each message."""
-    return decode_messages(messages, READING_FIELDS, value_col="payload", keep=keep)
+    return evaluate_once(decode_messages(messages, READING_FIELDS, value_col="payload", keep=keep))
 
 
 def complete_readings(messages: DataFrame) -> DataFrame:
@@ -42,11 +42,15 @@ def complete_readings(messages: DataFrame) -> DataFrame:
 def bad_payloads(messages: DataFrame) -> DataFrame:
     """Messages whose decoding leaves any field NULL: ``malformed`` when the payload is not one
     JSON object (NULL payloads included), else ``incomplete``."""
-    decoded = decode_readings(messages, keep=(*POSITION, "msg_key", "payload"))
+    parsed = messages.select(*POSITION, "msg_key", "payload", parse_payload(F.col("payload")).alias("__v"))
+    decoded = evaluate_once(parsed.select(
+        *POSITION, "msg_key", "payload", is_json_object(F.col("__v")).alias("__object"),
+        *[typed_field(F.col("__v"), name, kind).alias(name) for name, kind in READING_FIELDS.items()],
+    ))
     any_null = F.lit(False)
     for name in READING_FIELDS:
         any_null = any_null | F.col(name).isNull()
-    reason = F.when(is_json_object(parse_payload(F.col("payload"))), "incomplete").otherwise("malformed")
+    reason = F.when(F.col("__object"), "incomplete").otherwise("malformed")
     return decoded.where(any_null).select(*POSITION, "msg_key", "payload", reason.alias("reason"))
 
 
