@@ -33,11 +33,12 @@ def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
                       alias: str = "row_num") -> DataFrame:
     """Number the rows of each key group 1..n. NULL keys form one group.
 
-    Within a sub-group rows follow ``order``; across sub-groups of one key the numbering follows
-    input partitions, so only the set of numbers per group is fixed when ``order`` is empty.
+    Within a sub-group rows follow ``order`` and then the other columns; across sub-groups of one
+    key the numbering follows input partitions, so ``order`` ranks rows within a sub-group only.
     """
     keyed = df.withColumn(_KEY, F.struct(*keys)).withColumn(_PART, F.spark_partition_id())
-    local_order = _cols(order) or [F.lit(1)]
+    # Ordering by every column makes the numbering of a sub-group the same on every recomputation.
+    local_order = [*_cols(order), *[F.col(c) for c in df.columns if c not in keys]]
     local = keyed.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_KEY, _PART).orderBy(*local_order)))
     counts = keyed.groupBy(_KEY, _PART).agg(F.count(F.lit(1)).alias(_ROWS))
     before = Window.partitionBy(_KEY).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

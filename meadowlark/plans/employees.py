@@ -76,7 +76,9 @@ class EmployeeCuration:
     def run(self, load: DataFrame, load_no: int, batch_nbr: int = 1, clock: Column | None = None) -> DataFrame:
         """Stage ``load``, dedup, stamp and upsert it; return the curated table afterwards."""
         truncate_reload(self.spark, load.select(*STAFF_COLUMNS), self.staging)
-        source = stamp_audit(one_row_per_employee(self.spark.table(self.staging)), batch_nbr, clock)
+        # Written once to the checkpoint folder: the upsert reads it twice (keys and rows), and the
+        # audit clock must hold one value for the whole run.
+        source = stamp_audit(one_row_per_employee(self.spark.table(self.staging)), batch_nbr, clock).checkpoint()
         version = self.ws.path("curated", f"v{load_no:06d}")
         if self.spark.catalog.tableExists(self.curated):
             merged = upsert_by_key(self.spark.table(self.curated), source, ["emp_no"])

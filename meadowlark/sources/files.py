@@ -20,15 +20,17 @@ TEXT_PRESERVING = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header. Types are inferred (one extra pass over the files) unless ``schema`` is given.
+def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                      sampling_ratio: float = 1.0) -> DataFrame:
+    """CSV with a header. Types are inferred unless ``schema`` is given.
 
-    At scale pass the known schema: inference reads every file once before the job proper.
+    Inference reads the files once before the job proper (a fraction ``sampling_ratio`` of the
+    rows); with a known schema pass it instead and the extra pass disappears.
     """
     reader = spark.read.options(header="true", **TEXT_PRESERVING)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    return reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, recursive: bool = True) -> DataFrame:
