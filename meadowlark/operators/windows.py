@@ -5,9 +5,9 @@ A single key may hold a large share of all rows (NULL keys form one group too).
 
 * :func:`dedup_by_key` keeps one whole row per key with an aggregate (``min`` of a struct),
   whose map-side partial step reduces a hot key to one row per task before the shuffle.
-* :func:`row_number_by_key` numbers rows in two phases: within (key, input partition) sub-groups,
-  then shifts each sub-group by the row count of the sub-groups before it. The shuffle is spread
-  over input partitions and only per-sub-group counts are combined per key.
+* :func:`row_number_by_key` numbers rows in two phases: within (key, content-hash salt)
+  sub-groups, then shifts each sub-group by the row count of the sub-groups before it. The
+  shuffle is spread over the salts and only per-sub-group totals are combined per key.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY = "__key"
-_PART = "__part"
-_LOCAL = "__local"
+_SALT = "__salt"
+_COPIES = "__copies"
+_END = "__end"
 _ROWS = "__rows"
 _OFFSET = "__offset"
+_FIRST = "__first"
+_CHUNK = "__chunk"
 _PICK = "__pick"
 
 
@@ -30,23 +33,44 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
 
 
 def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (),
-                      alias: str = "row_num") -> DataFrame:
+                      alias: str = "row_num", salts: int | None = None,
+                      chunk_rows: int = 1_000_000) -> DataFrame:
     """Number the rows of each key group 1..n. NULL keys form one group.
 
-    Within a sub-group rows follow ``order`` and then the other columns; across sub-groups of one
-    key the numbering follows input partitions, so ``order`` ranks rows within a sub-group only.
+    Rows are numbered by ``order`` and then the remaining columns within salted sub-groups, and
+    sub-groups follow one another in salt order, so ``order`` ranks rows only within a sub-group.
+    Every step depends on row contents alone, so any recomputation gives the same numbers.
+
+    1. Identical rows collapse into one row with a multiplicity (map-side, so a hot run of copies
+       costs nothing to shuffle).
+    2. Distinct rows are salted by a hash of their contents into ``salts`` sub-groups per key
+       (default: the input's partition count, which grows with the data) and numbered there.
+    3. Per-sub-group totals, at most ``salts`` per key, give each sub-group its offset.
+    4. Each distinct row expands back into its copies; runs longer than ``chunk_rows`` are cut
+       into chunks spread over tasks before rows are generated.
     """
-    keyed = df.withColumn(_KEY, F.struct(*keys)).withColumn(_PART, F.spark_partition_id())
-    # Ordering by every column makes the numbering of a sub-group the same on every recomputation.
-    local_order = [*_cols(order), *[F.col(c) for c in df.columns if c not in keys]]
-    local = keyed.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_KEY, _PART).orderBy(*local_order)))
-    counts = keyed.groupBy(_KEY, _PART).agg(F.count(F.lit(1)).alias(_ROWS))
-    before = Window.partitionBy(_KEY).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_KEY, _PART, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
-    return (
-        local.join(offsets, [_KEY, _PART], "inner")
-        .select(*df.columns, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int").alias(alias))
+    columns = df.columns
+    others = [c for c in columns if c not in keys]
+    salts = salts or max(1, df.rdd.getNumPartitions())
+    distinct = (
+        df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
+        .withColumn(_KEY, F.struct(*keys))
+        .withColumn(_SALT, F.pmod(F.xxhash64(*columns), F.lit(salts)))
     )
+    local_order = [*_cols(order), *[F.col(c) for c in others]]
+    running = Window.partitionBy(_KEY, _SALT).orderBy(*local_order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = distinct.withColumn(_END, F.sum(_COPIES).over(running))
+    totals = distinct.groupBy(_KEY, _SALT).agg(F.sum(_COPIES).alias(_ROWS))
+    before = Window.partitionBy(_KEY).orderBy(_SALT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_KEY, _SALT, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
+    first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + 1
+    placed = ranged.join(offsets, [_KEY, _SALT], "inner").select(*columns, _COPIES, first.alias(_FIRST))
+    chunked = placed.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0), F.floor((F.col(_COPIES) - 1) / chunk_rows))))
+    spread = chunked.repartition(F.col(_CHUNK), *[F.col(c) for c in columns])
+    low = F.col(_FIRST) + F.col(_CHUNK) * chunk_rows
+    high = F.least(F.col(_FIRST) + F.col(_COPIES) - 1, low + chunk_rows - 1)
+    numbered = spread.select(*columns, F.explode(F.sequence(low, high)).alias(alias))
+    return numbered.withColumn(alias, F.col(alias).cast("int"))
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
