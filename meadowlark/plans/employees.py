@@ -158,6 +158,12 @@ def staff_rows_without_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff_loads(spark, tables_dir).where(F.col("emp_no").isNull())
 
 
+def staff_invalid_ages(spark: SparkSession, tables_dir: str, youngest: int = 16, oldest: int = 100) -> DataFrame:
+    """Staff rows whose age is present but outside ``youngest..oldest``, for a quarantine table."""
+    staff = staff_loads(spark, tables_dir)
+    return staff.where(F.col("emp_age").isNotNull() & ~F.col("emp_age").between(youngest, oldest))
+
+
 def staff_load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load, employee numbers new to it (``insert``) or seen in an earlier load (``update``)."""
     pairs = staff_loads(spark, tables_dir).where(F.col("emp_no").isNotNull()).select("load_no", "emp_no").distinct()
@@ -222,3 +228,7 @@ UNION ALL
 SELECT emp_no, emp_name, emp_age, 1, loaded_at, loaded_at FROM s WHERE emp_no IS NULL"""
 
 STAFF_LOAD_ROWS_SQL = "SELECT load_no, COUNT(*) AS row_count FROM staff_loads GROUP BY load_no"
+
+STAFF_INVALID_AGES_SQL = """
+SELECT emp_no, emp_name, emp_age, load_no, loaded_at FROM staff_loads
+WHERE emp_age IS NOT NULL AND NOT (emp_age BETWEEN 16 AND 100)"""

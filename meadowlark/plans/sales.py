@@ -120,6 +120,17 @@ def vendor_duplicate_products(vendors: DataFrame) -> DataFrame:
                          "vendor_rows", "distinct_rows", null_safe=True)
 
 
+def vendor_name_variants(vendors: DataFrame) -> DataFrame:
+    """Vendor names that agree once trimmed and lower-cased but are written in several ways: one
+    vendor split into several names, each a separate row of the sales report."""
+    rows = vendor_columns(vendors).where(F.col("vendor_name").isNotNull())
+    return (
+        rows.groupBy(F.lower(F.trim("vendor_name")).alias("normalized_name"))
+        .agg(F.count_distinct("vendor_name").alias("spellings"), F.count(F.lit(1)).alias("vendor_rows"))
+        .where(F.col("spellings") >= 2)
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------
@@ -212,6 +223,10 @@ def vendor_duplicate_products_job(spark: SparkSession, tables_dir: str) -> DataF
     return vendor_duplicate_products(read_input(spark, tables_dir, "vendor_catalog"))
 
 
+def vendor_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_name_variants(read_input(spark, tables_dir, "vendor_catalog"))
+
+
 def active_vendor_lookup(spark: SparkSession, tables_dir: str) -> CachedLookup:
     """A cached lookup of active vendor rows with count, JSON export and refresh."""
     return CachedLookup(lambda: active_vendor_rows(read_input(spark, tables_dir, "vendor_catalog")))
@@ -324,3 +339,8 @@ VENDOR_DUPLICATE_PRODUCTS_SQL = """
 SELECT product_id, COUNT(*) AS vendor_rows,
        COUNT(DISTINCT {'n': vendor_name, 's': status}) AS distinct_rows
 FROM vendor_catalog GROUP BY product_id HAVING COUNT(*) >= 2"""
+
+VENDOR_NAME_VARIANTS_SQL = """
+SELECT lower(trim(vendor_name)) AS normalized_name, COUNT(DISTINCT vendor_name) AS spellings, COUNT(*) AS vendor_rows
+FROM vendor_catalog WHERE vendor_name IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT vendor_name) >= 2"""

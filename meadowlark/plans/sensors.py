@@ -81,6 +81,18 @@ def daily_stats(dedup: DataFrame) -> DataFrame:
     )
 
 
+def late_readings(messages: DataFrame, threshold_seconds: int = 600) -> DataFrame:
+    """Per sensor and UTC reading date: messages published more than ``threshold_seconds`` after
+    their reading time, and the largest such delay in seconds. Sizes the lateness a stream of
+    these readings must accept."""
+    readings = complete_readings(messages)
+    delay = (F.unix_micros("published_at") - F.unix_micros("timestamp")) / 1_000_000
+    late = readings.select("sensor_id", utc_date("timestamp").alias("reading_date"), delay.alias("delay_seconds")) \
+        .where(F.col("delay_seconds") > threshold_seconds)
+    return late.groupBy("sensor_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("late_readings"), F.max("delay_seconds").alias("max_delay_seconds"))
+
+
 def ingest_readings(spark: SparkSession, records: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Land a stream of topic records (``value`` holding the JSON payload) in a typed silver table."""
     return stream_json_messages(
@@ -111,6 +123,10 @@ def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_readings(read_input(spark, tables_dir, "sensor_messages"))
 
 
+def sensor_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_readings(read_input(spark, tables_dir, "sensor_messages"))
+
+
 def sensor_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_stats(readings_dedup(read_input(spark, tables_dir, "sensor_messages")))
 
@@ -158,3 +174,11 @@ SELECT sensor_id, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date, COUN
        AVG(temperature) AS avg_temperature, MIN(temperature) AS min_temperature,
        MAX(temperature) AS max_temperature, AVG(humidity) AS avg_humidity
 FROM ({_DEDUP}) GROUP BY 1, 2"""
+
+SENSOR_LATE_READINGS_SQL = f"""
+SELECT sensor_id, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date, COUNT(*) AS late_readings,
+       MAX(delay_seconds) AS max_delay_seconds
+FROM (SELECT *, (epoch_us(published_at) - epoch_us(timestamp)) / 1000000.0 AS delay_seconds
+      FROM ({_DECODED}) WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL)
+WHERE delay_seconds > 600
+GROUP BY 1, 2"""
