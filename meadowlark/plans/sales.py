@@ -344,3 +344,10 @@ VENDOR_NAME_VARIANTS_SQL = """
 SELECT lower(trim(vendor_name)) AS normalized_name, COUNT(DISTINCT vendor_name) AS spellings, COUNT(*) AS vendor_rows
 FROM vendor_catalog WHERE vendor_name IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT vendor_name) >= 2"""
+
+TABLE_PROFILE_SQL = """
+SELECT table_name, column_name,
+       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INTEGER) AS ordinal
+FROM information_schema.columns WHERE table_name IN ('sale_records', 'vendor_catalog')"""
