@@ -106,3 +106,17 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     and lets filters and projections above it read the computed values.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when it arrives in fewer partitions than the cluster has cores.
+
+    For CPU-heavy per-row work (JSON parsing) on an input stored as a few large row groups. A
+    large input already has at least as many splits as cores and is returned unchanged, so the
+    extra shuffle only ever moves a small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing whole rows spreads evenly and, unlike round-robin, needs no sort to stay deterministic.
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])

@@ -63,6 +63,7 @@ class EmployeeCuration:
         self.ws = workspace
         self.staging = workspace.table("stg_file_datalayer")
         self.log = workspace.table("curation_log")
+        self.source = workspace.table("curation_source")
         schema = resolve_schema_name(custom_schema, default_schema or workspace.database)
         create_schema(spark, schema, workspace.path("curated_schema") if schema != workspace.database else None)
         self.curated = f"{schema}.{curated_alias}"
@@ -76,9 +77,11 @@ class EmployeeCuration:
     def run(self, load: DataFrame, load_no: int, batch_nbr: int = 1, clock: Column | None = None) -> DataFrame:
         """Stage ``load``, dedup, stamp and upsert it; return the curated table afterwards."""
         truncate_reload(self.spark, load.select(*STAFF_COLUMNS), self.staging)
-        # Written once to the checkpoint folder: the upsert reads it twice (keys and rows), and the
-        # audit clock must hold one value for the whole run.
-        source = stamp_audit(one_row_per_employee(self.spark.table(self.staging)), batch_nbr, clock).checkpoint()
+        # Stored once: the upsert reads it twice (keys and rows), a lost executor must not change
+        # it half-way, and the audit clock must hold one value for the whole run.
+        stamped = stamp_audit(one_row_per_employee(self.spark.table(self.staging)), batch_nbr, clock)
+        stamped.write.mode("overwrite").saveAsTable(self.source)
+        source = self.spark.table(self.source)
         version = self.ws.path("curated", f"v{load_no:06d}")
         if self.spark.catalog.tableExists(self.curated):
             merged = upsert_by_key(self.spark.table(self.curated), source, ["emp_no"])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meadowlark.functions.json import is_json_object, parse_payload, typed_field
 from meadowlark.functions.time import utc_date
 from meadowlark.operators.sinks import table_overwrite
-from meadowlark.operators.windows import dedup_by_key, evaluate_once, latest_by_key
+from meadowlark.operators.windows import dedup_by_key, evaluate_once, latest_by_key, spread_small_input
 from meadowlark.sources.tables import read_input
 from meadowlark.streaming.messages import decode_messages, stream_json_messages
 from meadowlark.workspace import new_workspace
@@ -33,6 +33,11 @@ def decode_readings(messages: DataFrame, keep: tuple[str, ...] = tuple(POSITION)
     return evaluate_once(decode_messages(messages, READING_FIELDS, value_col="payload", keep=keep))
 
 
+def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic table, spread over all cores if it arrives in fewer splits than that."""
+    return spread_small_input(read_input(spark, tables_dir, "sensor_messages"))
+
+
 def complete_readings(messages: DataFrame) -> DataFrame:
     """Decoded readings with a sensor id and a reading time."""
     decoded = decode_readings(messages, keep=(*POSITION, "published_at"))
@@ -105,30 +110,30 @@ def ingest_readings(spark: SparkSession, records: DataFrame, table: str, checkpo
 
 
 def sensor_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_readings(read_input(spark, tables_dir, "sensor_messages"))
+    return decode_readings(read_messages(spark, tables_dir))
 
 
 def sensor_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write undecodable messages to a quarantine table and return them."""
     table = new_workspace(spark, "sensor_quarantine").table("sensor_quarantine")
-    table_overwrite(bad_payloads(read_input(spark, tables_dir, "sensor_messages")), table)
+    table_overwrite(bad_payloads(read_messages(spark, tables_dir)), table)
     return spark.table(table)
 
 
 def sensor_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings_dedup(read_input(spark, tables_dir, "sensor_messages"))
+    return readings_dedup(read_messages(spark, tables_dir))
 
 
 def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_readings(read_input(spark, tables_dir, "sensor_messages"))
+    return latest_readings(read_messages(spark, tables_dir))
 
 
 def sensor_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_readings(read_input(spark, tables_dir, "sensor_messages"))
+    return late_readings(read_messages(spark, tables_dir))
 
 
 def sensor_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_stats(readings_dedup(read_input(spark, tables_dir, "sensor_messages")))
+    return daily_stats(readings_dedup(read_messages(spark, tables_dir)))
 
 
 _DECODED = """

@@ -22,9 +22,7 @@ def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
 
 def _norm(value):
     if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return float(f"{value:.9g}")
+        return "NaN" if math.isnan(value) else value
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "asDict"):
@@ -36,17 +34,36 @@ def _norm(value):
     return value
 
 
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """Exact part (every non-float value, plus the position of each float) and the floats."""
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    return exact, tuple(v for v in row if isinstance(v, float))
+
+
 def normalize(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
 def assert_same_rows(df, sql: str, tables_dir: str) -> None:
-    """The Spark DataFrame holds exactly the rows (as a multiset) that the SQL returns."""
-    actual = normalize(df.collect())
-    expected = normalize(duckdb_rows(sql, tables_dir))
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
+    """The Spark DataFrame holds exactly the rows (as a multiset) that the SQL returns; doubles
+    may differ in the last bits, as summation order is not fixed."""
+    actual = [tuple(_norm(v) for v in row) for row in df.collect()]
+    expected = [tuple(_norm(v) for v in row) for row in duckdb_rows(sql, tables_dir)]
+    groups: dict[tuple, list[list[tuple]]] = {}
+    for side, rows in enumerate((actual, expected)):
+        for row in rows:
+            exact, floats = _split(row)
+            groups.setdefault(exact, [[], []])[side].append(floats)
+    problems = []
+    for exact, (got, want) in groups.items():
+        got.sort()
+        want.sort()
+        if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
+            problems.append((exact, len(got), len(want), got[:2], want[:2]))
+    assert not problems, (
+        f"{len(actual)} rows vs {len(expected)} expected; {len(problems)} mismatching groups, e.g. {problems[:3]}"
     )
