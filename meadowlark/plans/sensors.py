@@ -47,7 +47,7 @@ def complete_readings(messages: DataFrame) -> DataFrame:
 def bad_payloads(messages: DataFrame) -> DataFrame:
     """Messages whose decoding leaves any field NULL: ``malformed`` when the payload is not one
     JSON object (NULL payloads included), else ``incomplete``."""
-    parsed = messages.select(*POSITION, "msg_key", "payload", parse_payload(F.col("payload")).alias("__v"))
+    parsed = evaluate_once(messages.select(*POSITION, "msg_key", "payload", parse_payload(F.col("payload")).alias("__v")))
     decoded = evaluate_once(parsed.select(
         *POSITION, "msg_key", "payload", is_json_object(F.col("__v")).alias("__object"),
         *[typed_field(F.col("__v"), name, kind).alias(name) for name, kind in READING_FIELDS.items()],
