@@ -94,3 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = run(spark, sys.argv[1:] if argv is None else argv)
     if result is not None:
         result.show(20, truncate=False)
+
+
+if __name__ == "__main__":
+    main()
