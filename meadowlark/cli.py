@@ -14,11 +14,15 @@ from pyspark.sql import SparkSession
 from meadowlark.plans import diamonds, employees, extracts, landing, retail, sales, sensors
 from meadowlark.sources.tables import read_input
 from meadowlark.sources.topics import read_topic, read_topic_dump
-from meadowlark.workspace import new_workspace
+from meadowlark.workspace import named_workspace
+from meadowlark.workspace import new_workspace as fresh_workspace
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meadowlark", description=__doc__)
+    parser.add_argument("--workspace", default=None,
+                        help="name of a stable workspace whose tables and checkpoints persist across runs "
+                             "(default: a fresh workspace per run)")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     p = jobs.add_parser("sales-report", help="total sales per product and vendor, written as CSV")
@@ -56,8 +60,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, argv: Sequence[str]):
-    """Run one job; returns the resulting DataFrame (or table name for pipelines)."""
+    """Run one job and return its resulting DataFrame."""
     args = _parser().parse_args(list(argv))
+
+    def new_workspace(spark: SparkSession, label: str):
+        return named_workspace(spark, args.workspace) if args.workspace else fresh_workspace(spark, label)
+
     if args.job == "sales-report":
         if args.via_tables:
             ws = new_workspace(spark, "sales_report_tables")

@@ -63,3 +63,13 @@ def new_workspace(spark: SparkSession, label: str, root: str | None = None) -> W
 def table_path(tables_dir: str, name: str) -> str:
     """Path of an input table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def named_workspace(spark: SparkSession, name: str, root: str | None = None) -> Workspace:
+    """The stable workspace of a deployment: the same folder and database on every run, so tables,
+    stream checkpoints and applied-load logs carry over from one scheduled run to the next."""
+    base = (root or checkpoint_root(spark)).rstrip("/")
+    folder = f"{base}/meadowlark/deployments/{_slug(name)}"
+    database = f"ml_{_slug(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
+    return Workspace(root=folder, database=database)

@@ -27,3 +27,12 @@ def test_reconcile_from_arguments(spark, sf, scratch):
     out = run(spark, ["reconcile-extracts", "--base", os.path.join(scratch, "batting_base"),
                       "--new", os.path.join(scratch, "batting_new")])
     assert_same_rows(out, RECONCILE_EXTRACTS_SQL, sf)
+
+
+def test_named_workspace_keeps_the_curated_table(spark, sf):
+    from meadowlark.plans.employees import CURATE_EMPLOYEES_REPLAY_SQL
+    name = f"cli_{os.getpid()}_{id(spark)}"
+    first = run(spark, ["--workspace", name, "curate-employees", "--tables", sf, "--upto", "3"]).count()
+    assert first > 0
+    final = run(spark, ["--workspace", name, "curate-employees", "--tables", sf])
+    assert_same_rows(final, CURATE_EMPLOYEES_REPLAY_SQL, sf)
