@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from meadowlark.functions.text import csv_field, csv_field_count
 from meadowlark.functions.numbers import INTEGER_TEXT
-from meadowlark.operators.joins import sized_broadcast
 from meadowlark.operators.sinks import table_append, table_overwrite
 from meadowlark.sources.files import file_manifest, read_csv_typed
 from meadowlark.sources.tables import read_input
@@ -37,25 +36,22 @@ def typed_csv_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 def typed_csv_append(spark: SparkSession, landing_dir: str, table: str, log_table: str) -> DataFrame:
     """Append the typed rows of every landed file not yet appended; create the table on first use.
 
-    The folder is listed once; only files in that listing and absent from ``log_table`` are read,
-    appended (columns matched by name) and then recorded, so each file is appended once however
-    often the job runs, and files landing meanwhile wait for the next run.
+    The folder is listed once; only the listed files absent from ``log_table`` are read, appended
+    (columns matched by name) and then recorded, so each file is appended once however often the
+    job runs, earlier files are never read again, and files landing meanwhile wait for the next run.
     """
     listing = file_manifest_full_paths(spark, landing_dir)
     if spark.catalog.tableExists(log_table):
-        listing = listing.join(spark.table(log_table), ["file_path"], "left_anti")
-    # The listing is written out (checkpoint) so that a recomputation after a lost executor cannot
-    # see files that landed later than the rows that were read.
-    pending = listing.checkpoint(eager=True)
-    rows = (
-        read_csv_typed(spark, landing_dir, DECLARED_SCHEMA)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-        .join(sized_broadcast(pending.select("file_path")), ["file_path"], "left_semi")
-        .select("column1", F.when(F.col("column2") != "", F.col("column2")).alias("column2"))
-    )
-    table_append(rows, table)
-    table_append(pending.select("file_path", F.current_timestamp().alias("appended_at")), log_table)
-    return spark.table(table)
+        listing = listing.join(spark.table(log_table).select("file_path"), ["file_path"], "left_anti")
+    # File paths are listing metadata, which the driver holds anyway to plan any file scan.
+    pending = [row.file_path for row in listing.collect()]
+    if pending:
+        rows = read_csv_typed(spark, pending, DECLARED_SCHEMA, recursive=False).select(
+            "column1", F.when(F.col("column2") != "", F.col("column2")).alias("column2"))
+        table_append(rows, table)
+        recorded = spark.createDataFrame([(p,) for p in pending], "file_path STRING")
+        table_append(recorded.select("file_path", F.current_timestamp().alias("appended_at")), log_table)
+    return spark.table(table) if spark.catalog.tableExists(table) else None
 
 
 def file_manifest_full_paths(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str |
     return reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, recursive: bool = True) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str,
+                   recursive: bool = True) -> DataFrame:
     """CSV bound to a declared schema by position.
 
     The first line of every file is a header and is skipped whatever its names say; empty lines are
