@@ -19,12 +19,16 @@ from meadowlark.sources.files import TEXT_PRESERVING
 
 
 def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
-                     text_preserving: bool = True, archive_dir: str | None = None) -> DataFrame:
+                     text_preserving: bool = True, archive_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream CSV files with a header under ``folder`` (sub-folders included).
 
     With ``archive_dir`` each file is moved there (keeping its path) after its batch commits.
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is taken in steps.
     """
     reader = spark.readStream.schema(schema).options(header="true", recursiveFileLookup="true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if text_preserving:
         reader = reader.options(**TEXT_PRESERVING)
     if archive_dir:
@@ -51,9 +55,14 @@ def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str) -> S
     return schema
 
 
-def stream_json_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Stream JSON-lines files under ``folder`` with a fixed schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").json(folder)
+def stream_json_files(spark: SparkSession, folder: str, schema: StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream JSON-lines files under ``folder`` with a fixed schema; ``max_files_per_trigger``
+    bounds each micro-batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(folder)
 
 
 def stream_to_table(stream: DataFrame, table: str, checkpoint: str, partition_by: tuple[str, ...] = (),

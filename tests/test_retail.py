@@ -87,6 +87,15 @@ def test_raw_table_jobs(spark, sf, odd, job, sql):
         assert_same_rows(job(spark, tables), sql, tables)
 
 
+def test_small_micro_batches_give_the_same_tables(spark, sf):
+    ws = new_workspace(spark, "retail_batches")
+    _land(spark, sf, ws)
+    p = R.RetailPipeline(spark, ws, max_files_per_trigger=5)
+    p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
+    assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
+    assert_same_rows(p.expectation_counts(), R.ORDER_EXPECTATION_COUNTS_SQL, sf)
+
+
 def test_rerun_adds_nothing_and_new_file_adds_its_rows(spark, sf):
     ws = new_workspace(spark, "retail_incremental")
     cutoff = dt.date(2026, 4, 1)
