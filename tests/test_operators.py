@@ -86,3 +86,13 @@ def test_quality_rule_counts_and_quarantine(spark):
 def test_broadcast_size_check(spark):
     assert fits_broadcast(spark.range(10), 10)
     assert not fits_broadcast(spark.range(11), 10)
+
+
+def test_scale_settings_grow_with_input():
+    from meadowlark.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, cores=8)
+    big = scale_settings(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
