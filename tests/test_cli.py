@@ -36,3 +36,29 @@ def test_named_workspace_keeps_the_curated_table(spark, sf):
     assert first > 0
     final = run(spark, ["--workspace", name, "curate-employees", "--tables", sf])
     assert_same_rows(final, CURATE_EMPLOYEES_REPLAY_SQL, sf)
+
+
+def test_stream_and_merge_jobs_from_arguments(spark, sf, scratch):
+    from pyspark.sql import functions as F
+
+    from meadowlark.plans.diamonds import CONVERT_AND_MERGE_SQL
+    from meadowlark.plans.sensors import SENSOR_DECODE_SQL
+
+    csv_write(read_input(spark, sf, "diamond_stock"), os.path.join(scratch, "stones"))
+    merged = run(spark, ["merge-diamonds", "--stones", os.path.join(scratch, "stones"), "--changes", sf,
+                         "--table-path", os.path.join(scratch, "diamonds")])
+    assert_same_rows(merged, CONVERT_AND_MERGE_SQL, sf)
+
+    read_input(spark, sf, "sensor_messages").select(
+        "topic", F.col("kafka_partition").alias("partition"), F.col("msg_offset").alias("offset"),
+        F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.col("published_at").alias("timestamp"),
+    ).write.parquet(os.path.join(scratch, "topic"))
+    landed = run(spark, ["sensor-ingest", "--topic-dump", os.path.join(scratch, "topic")])
+    assert_same_rows(landed, f"SELECT sensor_id, temperature, humidity, timestamp FROM ({SENSOR_DECODE_SQL})", sf)
+
+    os.makedirs(os.path.join(scratch, "landing", "day1"))
+    with open(os.path.join(scratch, "landing", "day1", "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("column1,column2\n1,x\nbad,y\n")
+    rows = run(spark, ["landing-stream", "--landing", os.path.join(scratch, "landing"),
+                       "--archive", os.path.join(scratch, "archive")])
+    assert sorted((r.column1 or 0, r.column2) for r in rows.collect()) == [(0, "y"), (1, "x")]
