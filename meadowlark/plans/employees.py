@@ -10,13 +10,16 @@ Every load is a full staging file of ``emp_no``, ``emp_name``, ``emp_age`` plus
    deleted; NULL keys never match, so each run's NULL-key row is added again.
 
 Without a transactional table format the curated table is copy-on-write: each run writes a new
-version folder and then points the table at it (``ALTER TABLE ... SET LOCATION``), so a failed run
-leaves the previous version in place and a rerun simply writes its version again. A small log table
-records the loads applied; a stopped replay resumes at the first load not yet applied.
+version folder and then points the table at it (``ALTER TABLE ... SET LOCATION``); that change is
+the commit. A failed run leaves the previous version in place, and the current location tells which
+load was applied last, so a stopped replay resumes at the first load not yet applied. A small log
+table keeps an audit trail of the runs.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,10 +72,20 @@ class EmployeeCuration:
         self.curated = f"{schema}.{curated_alias}"
 
     def applied_loads(self) -> int:
-        """Largest load number already applied (0 before the first run)."""
-        if not self.spark.catalog.tableExists(self.log):
+        """Largest load number already applied (0 before the first run).
+
+        The curated table's location names the version folder of the last applied load, so the
+        location change is the one commit point of a run: a run that dies before it leaves the
+        previous version current, and a rerun writes a fresh folder instead of the one being read.
+        """
+        if not self.spark.catalog.tableExists(self.curated):
             return 0
-        return self.spark.table(self.log).agg(F.max("load_no")).first()[0] or 0
+        location = (
+            self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.curated}")
+            .where(F.col("col_name") == "Location").first()["data_type"]
+        )
+        found = re.search(r"/v(\d{6})-[0-9a-f]+/?$", location)
+        return int(found.group(1)) if found else 0
 
     def run(self, load: DataFrame, load_no: int, batch_nbr: int = 1, clock: Column | None = None) -> DataFrame:
         """Stage ``load``, dedup, stamp and upsert it; return the curated table afterwards."""
@@ -82,7 +95,7 @@ class EmployeeCuration:
         stamped = stamp_audit(one_row_per_employee(self.spark.table(self.staging)), batch_nbr, clock)
         stamped.write.mode("overwrite").saveAsTable(self.source)
         source = self.spark.table(self.source)
-        version = self.ws.path("curated", f"v{load_no:06d}")
+        version = self.ws.path("curated", f"v{load_no:06d}-{uuid.uuid4().hex[:8]}")
         if self.spark.catalog.tableExists(self.curated):
             merged = upsert_by_key(self.spark.table(self.curated), source, ["emp_no"])
             merged.write.mode("overwrite").parquet(version)

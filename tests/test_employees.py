@@ -98,3 +98,15 @@ def test_load_history(spark, sf):
     expected = {r.load_no: r.c for r in E.staff_loads(spark, sf).groupBy("load_no").agg(F.count("*").alias("c")).collect()}
     assert {k: v.row_count for k, v in history.items()} == expected
     assert all(v.file_count > 0 and v.byte_count > 0 for v in history.values())
+
+
+def test_resume_after_a_run_died_before_its_log_entry(spark, sf):
+    ws = new_workspace(spark, "crash_test")
+    staff = E.staff_loads(spark, sf)
+    curation = E.EmployeeCuration(spark, ws)
+    curation.replay(staff, upto=2)
+    # Simulate a run that committed its version but died before writing its audit entry.
+    spark.sql(f"TRUNCATE TABLE {curation.log}")
+    assert curation.applied_loads() == 2
+    final = E.EmployeeCuration(spark, ws).replay(staff)
+    assert_same_rows(final, E.CURATE_EMPLOYEES_REPLAY_SQL, sf)
