@@ -12,6 +12,8 @@ Jobs here read a landing folder (``typed_csv_load``), append every file once to
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from meadowlark.streaming.files import stream_csv_files, stream_to_table
 from meadowlark.workspace import new_workspace
 
 DECLARED_SCHEMA = "column1 INT, column2 STRING"
+APPEND_BATCH = "append_batch"
 
 
 def typed_csv_load(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -36,22 +39,34 @@ def typed_csv_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 def typed_csv_append(spark: SparkSession, landing_dir: str, table: str, log_table: str) -> DataFrame:
     """Append the typed rows of every landed file not yet appended; create the table on first use.
 
-    The folder is listed once; only the listed files absent from ``log_table`` are read, appended
-    (columns matched by name) and then recorded, so each file is appended once however often the
-    job runs, earlier files are never read again, and files landing meanwhile wait for the next run.
+    The folder is listed once; only the listed files absent from ``log_table`` are read, so each
+    file is appended once however often the job runs, earlier files are never read again, and files
+    landing meanwhile wait for the next run. A run's rows form their own partition, named by a hash
+    of the files they come from and written by overwriting just that partition: if a run dies before
+    recording its files, the rerun picks the same files and rewrites that partition instead of
+    appending the rows twice. The log entry is the commit.
     """
     listing = file_manifest_full_paths(spark, landing_dir)
     if spark.catalog.tableExists(log_table):
         listing = listing.join(spark.table(log_table).select("file_path"), ["file_path"], "left_anti")
     # File paths are listing metadata, which the driver holds anyway to plan any file scan.
-    pending = [row.file_path for row in listing.collect()]
+    pending = sorted(row.file_path for row in listing.collect())
     if pending:
+        batch = hashlib.sha1("\n".join(pending).encode("utf-8")).hexdigest()[:16]
         rows = read_csv_typed(spark, pending, DECLARED_SCHEMA, recursive=False).select(
-            "column1", F.when(F.col("column2") != "", F.col("column2")).alias("column2"))
-        table_append(rows, table)
+            "column1", F.when(F.col("column2") != "", F.col("column2")).alias("column2"),
+            F.lit(batch).alias(APPEND_BATCH))
+        if spark.catalog.tableExists(table):
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({APPEND_BATCH} = '{batch}') "
+                      "SELECT column1, column2 FROM {rows}", rows=rows)
+        else:
+            rows.write.partitionBy(APPEND_BATCH).saveAsTable(table)
         recorded = spark.createDataFrame([(p,) for p in pending], "file_path STRING")
-        table_append(recorded.select("file_path", F.current_timestamp().alias("appended_at")), log_table)
-    return spark.table(table) if spark.catalog.tableExists(table) else None
+        table_append(recorded.select("file_path", F.lit(batch).alias(APPEND_BATCH),
+                                     F.current_timestamp().alias("appended_at")), log_table)
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.table(table).select("column1", "column2")
 
 
 def file_manifest_full_paths(spark: SparkSession, landing_dir: str) -> DataFrame:

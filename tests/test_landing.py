@@ -70,6 +70,16 @@ def test_append_each_file_once(spark, scratch):
     assert L.typed_csv_append(spark, scratch, table, log).count() == first + 1
 
 
+def test_append_rerun_after_a_lost_log_entry_adds_nothing(spark, scratch):
+    _build(scratch)
+    ws = new_workspace(spark, "append_crash_test")
+    table, log = ws.table("rows"), ws.table("files")
+    first = L.typed_csv_append(spark, scratch, table, log).count()
+    # Simulate a run that wrote its rows but died before recording its files.
+    spark.sql(f"TRUNCATE TABLE {log}")
+    assert L.typed_csv_append(spark, scratch, table, log).count() == first
+
+
 def test_manifest(spark, scratch):
     _build(scratch)
     got = {r.path: (r.name, r.size) for r in L.landing_manifest(spark, scratch).collect()}
