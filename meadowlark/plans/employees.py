@@ -22,7 +22,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadowlark.operators.catalog import create_schema, resolve_schema_name
@@ -181,13 +181,16 @@ def staff_invalid_ages(spark: SparkSession, tables_dir: str, youngest: int = 16,
 
 
 def staff_load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per load, employee numbers new to it (``insert``) or seen in an earlier load (``update``)."""
-    pairs = staff_loads(spark, tables_dir).where(F.col("emp_no").isNotNull()).select("load_no", "emp_no").distinct()
-    first = pairs.groupBy("emp_no").agg(F.min("load_no").alias("first_load"))
-    return pairs.join(first, ["emp_no"]).select(
-        "load_no", "emp_no",
-        F.when(F.col("load_no") == F.col("first_load"), "insert").otherwise("update").alias("change"),
-    )
+    """Per load, employee numbers new to it (``insert``) or seen in an earlier load (``update``).
+
+    One hash partitioning on ``emp_no`` serves both the distinct (load, employee) pairs and the
+    first-load window, so the staff rows are read once and shuffled once.
+    """
+    rows = staff_loads(spark, tables_dir).where(F.col("emp_no").isNotNull()).select("load_no", "emp_no")
+    pairs = rows.repartition("emp_no").distinct()
+    first = F.min("load_no").over(Window.partitionBy("emp_no"))
+    return pairs.select(
+        "load_no", "emp_no", F.when(F.col("load_no") == first, "insert").otherwise("update").alias("change"))
 
 
 def staff_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
