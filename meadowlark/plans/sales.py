@@ -131,6 +131,18 @@ def vendor_name_variants(vendors: DataFrame) -> DataFrame:
     )
 
 
+def product_name_variants(sales: DataFrame) -> DataFrame:
+    """Products sold under names that agree once trimmed and lower-cased but are written several
+    ways; each spelling becomes its own row of the sales report."""
+    rows = sales.select(F.col("product_id").cast("int").alias("product_id"), "product_name") \
+        .where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
+    return (
+        rows.groupBy("product_id", F.lower(F.trim("product_name")).alias("normalized_name"))
+        .agg(F.count_distinct("product_name").alias("spellings"), F.count(F.lit(1)).alias("sale_rows"))
+        .where(F.col("spellings") >= 2)
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------
@@ -227,6 +239,10 @@ def vendor_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor_name_variants(read_input(spark, tables_dir, "vendor_catalog"))
 
 
+def product_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_name_variants(read_input(spark, tables_dir, "sale_records"))
+
+
 def active_vendor_lookup(spark: SparkSession, tables_dir: str) -> CachedLookup:
     """A cached lookup of active vendor rows with count, JSON export and refresh."""
     return CachedLookup(lambda: active_vendor_rows(read_input(spark, tables_dir, "vendor_catalog")))
@@ -351,3 +367,9 @@ SELECT table_name, column_name,
                       WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type,
        CAST(ordinal_position AS INTEGER) AS ordinal
 FROM information_schema.columns WHERE table_name IN ('sale_records', 'vendor_catalog')"""
+
+PRODUCT_NAME_VARIANTS_SQL = """
+SELECT product_id, lower(trim(product_name)) AS normalized_name, COUNT(DISTINCT product_name) AS spellings,
+       COUNT(*) AS sale_rows
+FROM sale_records WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(DISTINCT product_name) >= 2"""

@@ -21,6 +21,7 @@ def tables(request):
     (R.orders_late_landing, R.ORDERS_LATE_LANDING_SQL),
     (S.vendor_name_variants_job, S.VENDOR_NAME_VARIANTS_SQL),
     (E.staff_invalid_ages, E.STAFF_INVALID_AGES_SQL),
+    (S.product_name_variants_job, S.PRODUCT_NAME_VARIANTS_SQL),
 ])
 def test_against_reference_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), sql, tables)

@@ -55,6 +55,7 @@ def test_silver_and_counts(run):
     (lambda p: p.spark.table(p.ws.table("city_sales_chicago")), R.CITY_SALES_CHICAGO_SQL),
     (lambda p: R.city_sales(R.order_items(p.silver_rows())).select(*R.GOLD_COLUMNS), R.CITY_SALES_ALL_CITIES_SQL),
     (lambda p: R.product_totals(R.order_items(p.silver_rows())), R.ORDER_PRODUCT_TOTALS_SQL),
+    (lambda p: R.segment_sales(p.silver_rows()), R.SEGMENT_SALES_SQL),
     (lambda p: R.orders_without_customer(p.silver_rows(), p.spark.table(p.customers)), R.ORDERS_WITHOUT_CUSTOMER_SQL),
     (lambda p: R.orders_per_day(p.silver_rows()), R.ORDERS_PER_DAY_SQL),
     (lambda p: p.orders_on_date("2026-03-02"), R.ORDERS_ON_DATE_SQL),
