@@ -8,6 +8,8 @@ fields (and a literal ``\\N``) are NULL. No reader trims white space.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,7 +69,7 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     root = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     base = folder.rstrip("/")
     # Spark reports fully qualified URIs (file:/..., hdfs://...); strip everything up to the folder.
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(_strip_scheme(base)) + "/", "")
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(_strip_scheme(base)) + "/", "")
     return root.select(
         relative.alias("path"),
         F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
@@ -82,7 +84,3 @@ def _strip_scheme(path: str) -> str:
     elif path.startswith("file:"):
         path = path[len("file:"):]
     return "/" + path.lstrip("/")
-
-
-def _regex_escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
