@@ -87,20 +87,16 @@ def replace_annotated_table(spark: SparkSession, df: DataFrame, name: str, comme
 
 
 def table_annotations(spark: SparkSession, names: Sequence[str], property_key: str) -> DataFrame:
-    """One row per table: ``table_name``, its ``comment`` and the value of ``property_key``."""
-    parts = []
+    """One row per table: ``table_name``, its ``comment`` and the value of ``property_key``.
+
+    Comments and properties are catalog metadata, read per table on the driver.
+    """
+    rows = []
     for name in names:
-        comment = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Comment")
-        prop = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == property_key)
-        parts.append(
-            comment.select(F.col("data_type").alias("comment"))
-            .crossJoin(prop.select(F.col("value").alias(property_key)))
-            .select(F.lit(name.split(".")[-1]).alias("table_name"), "comment", property_key)
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        comment = spark.catalog.getTable(name).description
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        rows.append((name.split(".")[-1], comment, props.get(property_key)))
+    return spark.createDataFrame(rows, f"table_name STRING, comment STRING, {property_key} STRING")
 
 
 def table_profile(tables: Mapping[str, DataFrame], spark: SparkSession) -> DataFrame:
