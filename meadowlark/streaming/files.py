@@ -41,16 +41,17 @@ def header_schema(spark: SparkSession, folder: str) -> StructType:
     return spark.read.options(header="true", recursiveFileLookup="true", **TEXT_PRESERVING).csv(folder).schema
 
 
-def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str) -> StructType:
+def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, sampling_ratio: float = 1.0) -> StructType:
     """Schema of the landed JSON files, inferred once and kept as JSON text in ``schema_dir`` so
-    that restarts keep the same (nested) types."""
+    that restarts keep the same (nested) types. Inference reads a fraction ``sampling_ratio`` of
+    the records present at the first run."""
     try:
         stored = spark.read.text(schema_dir).first()
     except AnalysisException:
         stored = None
     if stored is not None:
         return StructType.fromJson(json.loads(stored[0]))
-    schema = spark.read.option("recursiveFileLookup", "true").json(folder).schema
+    schema = spark.read.options(recursiveFileLookup="true", samplingRatio=str(sampling_ratio)).json(folder).schema
     spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.mode("errorifexists").text(schema_dir)
     return schema
 
