@@ -34,6 +34,7 @@ from meadowlark.workspace import Workspace, new_workspace
 
 STAFF_COLUMNS = ["emp_no", "emp_name", "emp_age", "load_no", "loaded_at"]
 CURATED_COLUMNS = ["emp_no", "emp_name", "emp_age", "batch_nbr", "created_at", "updated_at"]
+CURATED_SCHEMA = "emp_no BIGINT, emp_name STRING, emp_age INT, batch_nbr INT, created_at TIMESTAMP, updated_at TIMESTAMP"
 
 
 def staff_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,9 @@ class EmployeeCuration:
             if load_no <= done or (upto is not None and load_no > upto):
                 continue
             self.run(staff.where(F.col("load_no") == load_no), load_no, batch_nbr, clock=F.col("loaded_at"))
-        return self.spark.table(self.curated) if self.spark.catalog.tableExists(self.curated) else None
+        if not self.spark.catalog.tableExists(self.curated):
+            return self.spark.createDataFrame([], CURATED_SCHEMA)
+        return self.spark.table(self.curated)
 
     def staging_rows(self) -> DataFrame:
         return self.spark.table(self.staging)

@@ -65,7 +65,7 @@ def typed_csv_append(spark: SparkSession, landing_dir: str, table: str, log_tabl
         table_append(recorded.select("file_path", F.lit(batch).alias(APPEND_BATCH),
                                      F.current_timestamp().alias("appended_at")), log_table)
     if not spark.catalog.tableExists(table):
-        return None
+        return spark.createDataFrame([], DECLARED_SCHEMA)
     return spark.table(table).select("column1", "column2")
 
 

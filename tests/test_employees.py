@@ -110,3 +110,9 @@ def test_resume_after_a_run_died_before_its_log_entry(spark, sf):
     assert curation.applied_loads() == 2
     final = E.EmployeeCuration(spark, ws).replay(staff)
     assert_same_rows(final, E.CURATE_EMPLOYEES_REPLAY_SQL, sf)
+
+
+def test_replay_of_no_loads_gives_an_empty_table(spark, sf):
+    empty = E.staff_loads(spark, sf).where("load_no < 0")
+    out = E.EmployeeCuration(spark, new_workspace(spark, "empty_test")).replay(empty)
+    assert out.count() == 0 and out.columns == E.CURATED_COLUMNS

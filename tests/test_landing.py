@@ -107,3 +107,10 @@ def test_bad_lines_match_reference_sql(spark, sf, odd):
     for tables in (sf, odd):
         got = normalize(L.bad_lines(spark.read.parquet(f"{tables}/landed_lines.parquet")).collect())
         assert got == normalize(duckdb_rows(L.LANDED_BAD_LINES_SQL, tables))
+
+
+def test_append_from_an_empty_folder(spark, scratch):
+    os.makedirs(os.path.join(scratch, "inbound"), exist_ok=True)
+    ws = new_workspace(spark, "append_empty_test")
+    out = L.typed_csv_append(spark, os.path.join(scratch, "inbound"), ws.table("rows"), ws.table("files"))
+    assert out.count() == 0 and out.columns == ["column1", "column2"]
