@@ -36,9 +36,13 @@ def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
     return reader.csv(folder)
 
 
-def header_schema(spark: SparkSession, folder: str) -> StructType:
-    """All-text schema named by the header of the landed CSV files (no type inference)."""
-    return spark.read.options(header="true", recursiveFileLookup="true", **TEXT_PRESERVING).csv(folder).schema
+def header_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """All-text schema named by the header of the landed CSV files (no type inference); None while
+    the folder holds no file."""
+    try:
+        return spark.read.options(header="true", recursiveFileLookup="true", **TEXT_PRESERVING).csv(folder).schema
+    except AnalysisException:
+        return None
 
 
 def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, sampling_ratio: float = 1.0) -> StructType:
@@ -51,7 +55,13 @@ def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, samp
         stored = None
     if stored is not None:
         return StructType.fromJson(json.loads(stored[0]))
-    schema = spark.read.options(recursiveFileLookup="true", samplingRatio=str(sampling_ratio)).json(folder).schema
+    try:
+        schema = spark.read.options(recursiveFileLookup="true", samplingRatio=str(sampling_ratio)).json(folder).schema
+    except AnalysisException:
+        schema = StructType([])
+    if not schema.fields:
+        # Nothing has landed yet: report the empty schema and infer again on the next run.
+        return schema
     spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.mode("errorifexists").text(schema_dir)
     return schema
 

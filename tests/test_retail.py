@@ -114,3 +114,16 @@ def test_rerun_adds_nothing_and_new_file_adds_its_rows(spark, sf):
     p.clean()
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
     assert_same_rows(p.expectation_counts(), R.ORDER_EXPECTATION_COUNTS_SQL, sf)
+
+
+def test_first_run_before_any_file_lands(spark, sf):
+    import os
+    ws = new_workspace(spark, "retail_empty")
+    for folder in ("customers", "orders"):
+        os.makedirs(ws.path("landing", folder).replace("file:", ""), exist_ok=True)
+    p = R.RetailPipeline(spark, ws)
+    p.run(ws.path("landing", "customers"), ws.path("landing", "orders"))
+    assert p.silver_rows().count() == 0
+    _land(spark, sf, ws)
+    p.run(ws.path("landing", "customers"), ws.path("landing", "orders"))
+    assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
