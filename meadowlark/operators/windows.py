@@ -51,7 +51,7 @@ def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     columns = df.columns
     others = [c for c in columns if c not in keys]
-    salts = salts or max(1, df.rdd.getNumPartitions())
+    salts = salts or max(1, _partition_count(df) or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     distinct = (
         df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
         .withColumn(_KEY, F.struct(*keys))
@@ -115,8 +115,21 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     large input already has at least as many splits as cores and is returned unchanged, so the
     extra shuffle only ever moves a small input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext (Spark Connect) leave the input as is
+        return df
+    splits = _partition_count(df)
+    if splits is None or splits >= cores:
         return df
     # Hashing whole rows spreads evenly and, unlike round-robin, needs no sort to stay deterministic.
     return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+
+
+def _partition_count(df: DataFrame) -> int | None:
+    """Number of partitions the plan produces (planned, not run); None where the session does not
+    expose it (Spark Connect)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
