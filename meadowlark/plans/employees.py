@@ -196,14 +196,28 @@ def staff_load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         "load_no", "emp_no", F.when(F.col("load_no") == first, "insert").otherwise("update").alias("change"))
 
 
-def staff_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each load as its own version and report rows, files and bytes per load."""
+def staff_load_history(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Store each load as its own version, publish the newest as the current table, and report
+    rows, files and bytes per load."""
     ws = new_workspace(spark, "staff_history")
+    database = database or ws.database
     path = ws.path("staff_history")
     append_load(staff_loads(spark, tables_dir), path, "load_no")
+    publish_current_load(spark, path, f"{database}.staff_history", f"{database}.staff_current")
     return load_history(spark, path, "load_no").select("load_no", "row_count", "file_count", "byte_count")
 
 
+def publish_current_load(spark: SparkSession, path: str, history_table: str, current_view: str) -> None:
+    """Register the per-load folder as a table and a view of its newest load. The view finds the
+    newest load when read, so it follows every load appended later."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {history_table} USING parquet LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {history_table}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {current_view} AS SELECT * FROM {history_table} "
+        f"WHERE load_no = (SELECT max(load_no) FROM {history_table})"
+    )
+
+
 def staff_current_load(spark: SparkSession, path: str) -> DataFrame:
     """The newest stored load."""
     return current_load(spark, path, "load_no")

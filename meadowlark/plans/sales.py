@@ -15,6 +15,8 @@ once per vendor row gives the same total as summing every (sale, vendor row) pai
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from meadowlark.sources.files import read_csv_inferred
 from meadowlark.sources.tables import read_input
 from meadowlark.workspace import new_workspace
 
+LOG = logging.getLogger(__name__)
 REPORT_SCHEMA = "product_id INT, product_name STRING, vendor_name STRING, total_sales DOUBLE"
 ACTIVE = "A"
 
@@ -203,8 +206,10 @@ def sales_typed_load(spark: SparkSession, tables_dir: str, database: str | None
 
 
 def sale_amount_rejects(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
-    """Write rows with unreadable amounts to a quarantine table beside the typed table; return them."""
+    """Store the typed sales table and, beside it, a quarantine table of the rows whose amount text
+    could not be read; return the quarantined rows."""
     database = database or new_workspace(spark, "sales_rejects").database
+    sales_typed_load(spark, tables_dir, database)
     name = f"{database}.sales_rejects"
     table_overwrite(rejected_amounts(read_input(spark, tables_dir, "sale_records")), name)
     return spark.table(name)
@@ -248,8 +253,16 @@ def active_vendor_lookup(spark: SparkSession, tables_dir: str) -> CachedLookup:
     return CachedLookup(lambda: active_vendor_rows(read_input(spark, tables_dir, "vendor_catalog")))
 
 
-def active_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return active_vendor_lookup(spark, tables_dir).get()
+def active_vendors(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Serve the active vendor rows from a cached lookup: report their count and whether any exist,
+    export them as JSON records (NULL fields kept), and return the cached rows."""
+    lookup = active_vendor_lookup(spark, tables_dir)
+    rows = lookup.get()
+    summary = lookup.summary().first()
+    export_dir = export_dir or new_workspace(spark, "active_vendors").path("export")
+    lookup.export_json().write.mode("overwrite").text(export_dir)
+    LOG.info("active vendor rows: %s, any: %s; exported to %s", summary.n, summary.has_data, export_dir)
+    return rows
 
 
 def active_vendor_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,13 @@ def test_replay_of_no_loads_gives_an_empty_table(spark, sf):
     empty = E.staff_loads(spark, sf).where("load_no < 0")
     out = E.EmployeeCuration(spark, new_workspace(spark, "empty_test")).replay(empty)
     assert out.count() == 0 and out.columns == E.CURATED_COLUMNS
+
+
+def test_current_load_view_follows_new_loads(spark, sf):
+    ws = new_workspace(spark, "history_test")
+    E.staff_load_history(spark, sf, database=ws.database)
+    staff = E.staff_loads(spark, sf)
+    newest = staff.agg(F.max("load_no")).first()[0]
+    current = spark.table(f"{ws.database}.staff_current")
+    assert current.count() == staff.where(F.col("load_no") == newest).count()
+    assert {r.load_no for r in current.select("load_no").distinct().collect()} == {newest}
