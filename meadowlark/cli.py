@@ -30,6 +30,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--vendors", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--via-tables", action="store_true", help="load both inputs into tables first")
+    p.add_argument("--sampling-ratio", type=float, default=1.0,
+                   help="fraction of the sales rows used to infer their types")
 
     p = jobs.add_parser("curate-employees", help="replay every staff load into the curated table")
     p.add_argument("--tables", required=True, help="folder holding staff_loads.parquet")
@@ -70,7 +72,7 @@ def run(spark: SparkSession, argv: Sequence[str]):
         if args.via_tables:
             ws = new_workspace(spark, "sales_report_tables")
             return sales.sales_report_tables_job(spark, args.sales, args.vendors, args.out, ws.database)
-        return sales.sales_report_job(spark, args.sales, args.vendors, args.out)
+        return sales.sales_report_job(spark, args.sales, args.vendors, args.out, args.sampling_ratio)
     if args.job == "curate-employees":
         curation = employees.EmployeeCuration(spark, new_workspace(spark, "curate_employees"))
         return curation.replay(employees.staff_loads(spark, args.tables), upto=args.upto)

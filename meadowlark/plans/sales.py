@@ -151,10 +151,13 @@ def product_name_variants(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def sales_report_job(spark: SparkSession, sales_csv: str, vendors_csv: str, output_dir: str) -> DataFrame:
+def sales_report_job(spark: SparkSession, sales_csv: str, vendors_csv: str, output_dir: str,
+                     sampling_ratio: float = 1.0) -> DataFrame:
     """Read both CSV inputs (header, inferred types), write the report as CSV replacing
-    ``output_dir``, and return the written report in order."""
-    report = sales_report(read_csv_inferred(spark, sales_csv), read_csv_inferred(spark, vendors_csv))
+    ``output_dir``, and return the written report in order. ``sampling_ratio`` below 1 infers
+    the sales types from a sample, shortening the extra pass over a large extract."""
+    report = sales_report(read_csv_inferred(spark, sales_csv, sampling_ratio=sampling_ratio),
+                          read_csv_inferred(spark, vendors_csv))
     csv_write(report, output_dir)
     return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales")
 
