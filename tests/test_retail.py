@@ -127,3 +127,21 @@ def test_first_run_before_any_file_lands(spark, sf):
     _land(spark, sf, ws)
     p.run(ws.path("landing", "customers"), ws.path("landing", "orders"))
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
+
+
+def test_large_customer_table_is_bucketed_not_broadcast(spark, sf):
+    ws = new_workspace(spark, "retail_bucketed")
+    _land(spark, sf, ws)
+    p = R.RetailPipeline(spark, ws, max_broadcast_rows=10)
+    p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
+    assert spark.catalog.tableExists(ws.table("customers_by_key"))
+    assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
+    # With broadcasting off (as for a large table), only the order side is exchanged.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = R.enrich_orders(spark.table(p.orders), spark.table(ws.table("customers_by_key")))
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
