@@ -8,6 +8,10 @@ A single key may hold a large share of all rows (NULL keys form one group too).
 * :func:`row_number_by_key` numbers rows in two phases: within (key, content-hash salt)
   sub-groups, then shifts each sub-group by the row count of the sub-groups before it. The
   shuffle is spread over the salts and only per-sub-group totals are combined per key.
+
+Two plan-shaping helpers used with them live here too: :func:`evaluate_once` keeps an expensive
+derived column from being recomputed in pushed-down filters, and :func:`spread_small_input`
+spreads an input with fewer splits than cores before CPU-heavy per-row work.
 """
 
 from __future__ import annotations
