@@ -71,3 +71,16 @@ def test_stream_ingest_restart_adds_nothing(spark, sf):
     assert second == again == records.count()
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {ws.table('readings')}").collect()}
     assert props["quality"] == "silver"
+
+
+def test_topic_reader_names_the_missing_connector(spark):
+    # Building the Kafka reader needs the connector on the class path; without it Spark says so
+    # when the source is resolved, before any connection is attempted.
+    from meadowlark.sources.topics import read_topic
+
+    try:
+        read_topic(spark, "broker.invalid:9092", "sensor_data_topic")
+    except Exception as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        pytest.skip("a Kafka connector is installed")
