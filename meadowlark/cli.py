@@ -98,6 +98,7 @@ def run(spark: SparkSession, argv: Sequence[str]):
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named on the command line in a session from the environment and show its result."""
     import sys
 
     spark = SparkSession.builder.appName("meadowlark").getOrCreate()

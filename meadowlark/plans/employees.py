@@ -38,6 +38,7 @@ CURATED_SCHEMA = "emp_no BIGINT, emp_name STRING, emp_age INT, batch_nbr INT, cr
 
 
 def staff_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staff load rows with the columns the curation uses."""
     return read_input(spark, tables_dir, "staff_loads").select(*STAFF_COLUMNS)
 
 
@@ -174,6 +175,7 @@ def dedup_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_rows_without_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff rows with no employee number, which an upsert can never match."""
     return staff_loads(spark, tables_dir).where(F.col("emp_no").isNull())
 
 

@@ -22,6 +22,7 @@ KEY = ["player_country"]
 
 
 def batting_columns(df: DataFrame) -> DataFrame:
+    """Extract rows with their columns typed (ids as BIGINT, counts as INT)."""
     return df.select(
         F.col("player_id").cast("bigint").alias("player_id"),
         F.col("player_name").cast("string").alias("player_name"),
@@ -32,14 +33,17 @@ def batting_columns(df: DataFrame) -> DataFrame:
 
 
 def matched_rows(new: DataFrame, base: DataFrame) -> DataFrame:
+    """New-extract rows once per base row of the same country."""
     return join_matched_rows(batting_columns(new), base.select(*KEY), KEY)
 
 
 def unmatched_rows(new: DataFrame, base: DataFrame) -> DataFrame:
+    """New-extract rows whose country occurs in no base row; NULL countries included."""
     return join_unmatched_rows(batting_columns(new), base.select(*KEY), KEY)
 
 
 def reconcile(new: DataFrame, base: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matched and unmatched rows of the new extract against the base."""
     return matched_rows(new, base), unmatched_rows(new, base)
 
 
@@ -59,10 +63,12 @@ def reconcile_job(spark: SparkSession, base_csv: str, new_csv: str, database: st
 
 
 def extract_matched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched rows of the stored batting extracts."""
     return matched_rows(read_input(spark, tables_dir, "batting_new"), read_input(spark, tables_dir, "batting_base"))
 
 
 def extract_unmatched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched rows of the stored batting extracts."""
     return unmatched_rows(read_input(spark, tables_dir, "batting_new"), read_input(spark, tables_dir, "batting_base"))
 
 

@@ -77,6 +77,7 @@ def file_manifest_full_paths(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landing folder as a table of relative paths, file names and sizes."""
     return file_manifest(spark, landing_dir)
 
 

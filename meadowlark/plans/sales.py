@@ -63,6 +63,7 @@ def rejected_amounts(sales: DataFrame) -> DataFrame:
 
 
 def vendor_columns(vendors: DataFrame) -> DataFrame:
+    """Vendor rows with their columns typed."""
     return vendors.select(
         F.col("product_id").cast("int").alias("product_id"),
         F.col("vendor_name").cast("string").alias("vendor_name"),
@@ -115,10 +116,12 @@ def top_products(report: DataFrame, k: int = 20) -> DataFrame:
 
 
 def vendor_status_counts(vendors: DataFrame) -> DataFrame:
+    """Vendor rows per status value as written; NULL forms its own row."""
     return value_counts(vendor_columns(vendors), "status", "vendor_rows")
 
 
 def vendor_duplicate_products(vendors: DataFrame) -> DataFrame:
+    """Products with several vendor rows, and how many distinct (name, status) pairs they hold."""
     return repeated_keys(vendor_columns(vendors), ["product_id"], ["vendor_name", "status"],
                          "vendor_rows", "distinct_rows", null_safe=True)
 
@@ -193,10 +196,12 @@ def top_selling_products(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 
 def sales_vendor_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored sale paired with each vendor row of its product."""
     return sales_vendor_pairs(read_input(spark, tables_dir, "sale_records"), read_input(spark, tables_dir, "vendor_catalog"))
 
 
 def sales_without_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selling products without a vendor row, from the stored tables."""
     return sales_without_vendor(read_input(spark, tables_dir, "sale_records"), read_input(spark, tables_dir, "vendor_catalog"))
 
 
@@ -236,18 +241,22 @@ def bucketed_sales_vendor_join(spark: SparkSession, tables_dir: str, buckets: in
 
 
 def vendor_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status counts of the stored vendor table."""
     return vendor_status_counts(read_input(spark, tables_dir, "vendor_catalog"))
 
 
 def vendor_duplicate_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated products of the stored vendor table."""
     return vendor_duplicate_products(read_input(spark, tables_dir, "vendor_catalog"))
 
 
 def vendor_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor name spellings of the stored vendor table."""
     return vendor_name_variants(read_input(spark, tables_dir, "vendor_catalog"))
 
 
 def product_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product name spellings of the stored sales table."""
     return product_name_variants(read_input(spark, tables_dir, "sale_records"))
 
 
@@ -269,6 +278,7 @@ def active_vendors(spark: SparkSession, tables_dir: str, export_dir: str | None
 
 
 def active_vendor_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active vendor rows counted, and whether any exist; one row even when empty."""
     return row_count(active_vendor_rows(read_input(spark, tables_dir, "vendor_catalog")))
 
 

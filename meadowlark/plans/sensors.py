@@ -110,6 +110,7 @@ def ingest_readings(spark: SparkSession, records: DataFrame, table: str, checkpo
 
 
 def sensor_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored message decoded, with its topic position."""
     return decode_readings(read_messages(spark, tables_dir))
 
 
@@ -121,18 +122,22 @@ def sensor_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per sensor and reading time from the stored messages."""
     return readings_dedup(read_messages(spark, tables_dir))
 
 
 def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest reading of every sensor from the stored messages."""
     return latest_readings(read_messages(spark, tables_dir))
 
 
 def sensor_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late readings per sensor and day from the stored messages."""
     return late_readings(read_messages(spark, tables_dir))
 
 
 def sensor_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics per sensor over the deduplicated stored readings."""
     return daily_stats(readings_dedup(read_messages(spark, tables_dir)))
 
 
