@@ -37,6 +37,8 @@ from meadowlark.sources.tables import read_input
 from meadowlark.workspace import new_workspace
 
 LOG = logging.getLogger(__name__)
+# Equal totals are ordered by the report key, so previews and written files are reproducible.
+REPORT_KEY = ("product_id", "product_name", "vendor_name")
 REPORT_SCHEMA = "product_id INT, product_name STRING, vendor_name STRING, total_sales DOUBLE"
 ACTIVE = "A"
 
@@ -96,7 +98,7 @@ def sales_report(sales: DataFrame, vendors: DataFrame, max_vendor_rows: int = DE
     vendor_names = vendor_columns(vendors).select("product_id", "vendor_name")
     paired = per_name.join(sized_broadcast(vendor_names, max_vendor_rows), ["product_id"], "inner")
     report = paired.groupBy("product_id", "product_name", "vendor_name").agg(F.sum("amount").alias("total_sales"))
-    return sort_desc(report, "total_sales")
+    return sort_desc(report, "total_sales", REPORT_KEY)
 
 
 def sales_without_vendor(sales: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def sales_without_vendor(sales: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def top_products(report: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest report rows (NaN above every number, NULL below)."""
-    return top_k(report, [F.col("total_sales").desc_nulls_last()], k)
+    return top_k(report, [F.col("total_sales").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in REPORT_KEY]], k)
 
 
 def vendor_status_counts(vendors: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def sales_report_job(spark: SparkSession, sales_csv: str, vendors_csv: str, outp
     report = sales_report(read_csv_inferred(spark, sales_csv, sampling_ratio=sampling_ratio),
                           read_csv_inferred(spark, vendors_csv))
     csv_write(report, output_dir)
-    return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales")
+    return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales", REPORT_KEY)
 
 
 def sales_report_tables_job(spark: SparkSession, sales_csv: str, vendors_csv: str, output_dir: str,
@@ -174,7 +176,7 @@ def sales_report_tables_job(spark: SparkSession, sales_csv: str, vendors_csv: st
     table_create_or_replace(spark, vendor_columns(read_csv_inferred(spark, vendors_csv)), vendor_table)
     report = sales_report(spark.table(sales_table), spark.table(vendor_table))
     csv_write(report, output_dir)
-    return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales")
+    return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales", REPORT_KEY)
 
 
 def sales_by_active_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,6 +351,11 @@ FROM s JOIN vendor_catalog v ON s.product_id = v.product_id
 GROUP BY s.product_id, s.product_name, v.vendor_name
 ORDER BY total_sales DESC NULLS LAST"""
 
+TOP_SELLING_PRODUCTS_SQL = f"""
+SELECT * FROM ({SALES_BY_PRODUCT_SQL})
+ORDER BY total_sales DESC NULLS LAST, product_id NULLS LAST, product_name NULLS LAST, vendor_name NULLS LAST
+LIMIT 20"""
+
 SALES_BY_ACTIVE_VENDOR_SQL = f"""
 WITH s AS ({_LENIENT_SALES})
 SELECT s.product_id, s.product_name, v.vendor_name, SUM(s.sale_amount) AS total_sales

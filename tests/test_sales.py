@@ -62,6 +62,7 @@ def test_sales_report_tables_job_is_rerunnable(spark, sf):
     (S.active_vendor_view, S.ACTIVE_VENDORS_SQL),
     (S.publish_vendors, "SELECT * FROM vendor_catalog"),
     (S.sales_table_profile, S.TABLE_PROFILE_SQL),
+    (S.top_selling_products, S.TOP_SELLING_PRODUCTS_SQL),
 ])
 def test_against_reference_sql(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), sql, tables)
