@@ -46,9 +46,13 @@ def test_unmatched_keeps_null_countries(spark):
     assert sorted(r.player_id for r in X.matched_rows(new, base).collect()) == [2, 2]
 
 
-def test_preview_is_bounded(spark, sf):
-    rows = X.extract_preview(spark, sf).collect()
-    assert len(rows) == min(20, read_input(spark, sf, "batting_base").count())
+def test_preview_is_bounded_and_made_of_base_rows(spark, tables):
+    from collections import Counter
+
+    rows = Counter(tuple(r) for r in X.extract_preview(spark, tables).collect())
+    base = Counter(tuple(r) for r in X.batting_columns(read_input(spark, tables, "batting_base")).collect())
+    assert sum(rows.values()) == min(20, sum(base.values()))
+    assert all(base[row] >= n for row, n in rows.items())
 
 
 def test_diamonds_round_trip_and_merge(spark, tables):
