@@ -43,7 +43,13 @@ from meadowlark.operators.sinks import (
     table_overwrite,
     truncate_reload,
 )
-from meadowlark.operators.windows import dedup_by_key, latest_by_key, row_number_by_key
+from meadowlark.operators.windows import (
+    dedup_by_key,
+    evaluate_once,
+    latest_by_key,
+    row_number_by_key,
+    spread_small_input,
+)
 
 __all__ = [
     "AmbiguousMergeError",
@@ -56,6 +62,7 @@ __all__ = [
     "current_load",
     "dedup_by_key",
     "drop_table",
+    "evaluate_once",
     "expect_or_drop",
     "fits_broadcast",
     "grouped_measures",
@@ -84,6 +91,7 @@ __all__ = [
     "rule_counts",
     "sized_broadcast",
     "sort_desc",
+    "spread_small_input",
     "table_annotations",
     "table_append",
     "table_create_or_replace",
