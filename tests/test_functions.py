@@ -61,3 +61,45 @@ def test_csv_fields(spark):
         csv_field_count("line").alias("n"), csv_field("line", 1).alias("f1"), csv_field("line", 2).alias("f2"))
     got = [tuple(r) for r in df.collect()]
     assert got[:6] == [(2, "1", "a"), (3, "2", "x, y"), (1, "3", None), (2, "4", ""), (2, "5", "q"), (2, "", "b")]
+
+
+def _python_lenient(text):
+    """The lenient reading written out in plain Python."""
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if t == "NaN":
+        return math.nan
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return None
+
+
+def test_lenient_double_matches_plain_python(spark):
+    import math
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from meadowlark.functions import lenient_double
+
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+-.eE ,$NaNinf", max_size=8)),
+                     min_size=50, max_size=200)
+
+    @settings(max_examples=8, deadline=None)
+    @given(values=texts)
+    def check(values):
+        got = [r[0] for r in _one_column(spark, values).select(lenient_double("v")).collect()]
+        for value, result in zip(values, got):
+            expected = _python_lenient(value)
+            if expected is None:
+                assert result is None, value
+            elif math.isnan(expected):
+                assert result is not None and math.isnan(result), value
+            else:
+                assert result == expected, value
+
+    check()
