@@ -103,3 +103,36 @@ def test_lenient_double_matches_plain_python(spark):
                 assert result == expected, value
 
     check()
+
+
+def test_csv_line_fields_match_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    plain = st.text(alphabet="0123456789+- ab", max_size=6)
+    quoted = st.text(alphabet="0123456789, ab", max_size=6).map(lambda t: f'"{t}"')
+    lines = st.lists(st.lists(st.one_of(plain, quoted), min_size=1, max_size=4).map(",".join),
+                     min_size=20, max_size=80)
+
+    def split(line):
+        fields, cur, inside = [], "", False
+        for ch in line:
+            if ch == '"':
+                inside = not inside
+            elif ch == "," and not inside:
+                fields.append(cur)
+                cur = ""
+            else:
+                cur += ch
+        return fields + [cur]
+
+    @settings(max_examples=6, deadline=None)
+    @given(values=lines)
+    def check(values):
+        got = _one_column(spark, values, "line STRING").select(
+            csv_field_count("line"), csv_field("line", 1), csv_field("line", 2)).collect()
+        for line, (n, f1, f2) in zip(values, got):
+            fields = split(line)
+            assert (n, f1, f2) == (len(fields), fields[0], fields[1] if len(fields) > 1 else None), line
+
+    check()
