@@ -84,3 +84,49 @@ def test_topic_reader_names_the_missing_connector(spark):
         assert "kafka" in str(exc).lower()
     else:
         pytest.skip("a Kafka connector is installed")
+
+
+def test_decoding_matches_plain_python(spark):
+    # Made-up payloads: each field is present with the right type, another type, JSON null or
+    # missing; some payloads are cut off.
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def field(good):
+        return st.sampled_from(["missing", "null", "string", "number", "bool"]).map(lambda k: (k, good))
+
+    payloads = st.lists(st.tuples(field("string"), field("number"), field("number"), field("string"),
+                                  st.integers(0, 4)), min_size=20, max_size=60)
+    values = {"string": "s-1", "number": 21.5, "bool": True, "null": None}
+    stamp = "2026-03-01T00:01:13.626Z"
+
+    def build(spec):
+        names = ["sensor_id", "temperature", "humidity", "timestamp"]
+        obj = {}
+        for name, (kind, _good) in zip(names, spec[:4]):
+            if kind != "missing":
+                obj[name] = stamp if (name == "timestamp" and kind == "string") else values[kind]
+        text = json.dumps(obj)
+        return text[: len(text) // 2] if spec[4] == 0 else text
+
+    def expected(text):
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            return (None, None, None, False)
+        num = lambda v: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+        sid = obj.get("sensor_id") if isinstance(obj.get("sensor_id"), str) else None
+        has_ts = isinstance(obj.get("timestamp"), str)
+        return (sid, num(obj.get("temperature")), num(obj.get("humidity")), has_ts)
+
+    @settings(max_examples=5, deadline=None)
+    @given(specs=payloads)
+    def check(specs):
+        texts = [build(s) for s in specs]
+        got = Z.decode_readings(_messages(spark, texts)).orderBy("msg_offset").collect()
+        for text, row in zip(texts, got):
+            assert (row.sensor_id, row.temperature, row.humidity, row.timestamp is not None) == expected(text), text
+
+    check()
