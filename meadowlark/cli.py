@@ -101,8 +101,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line in a session from the environment and show its result."""
     import sys
 
+    argv = sys.argv[1:] if argv is None else list(argv)
+    _parser().parse_args(argv)  # usage errors and --help end here, before a session starts
     spark = SparkSession.builder.appName("meadowlark").getOrCreate()
-    result = run(spark, sys.argv[1:] if argv is None else argv)
+    result = run(spark, argv)
     if result is not None:
         result.show(20, truncate=False)
 
