@@ -5,8 +5,9 @@ A text is its sequence of five-word shingles, a repeated one labelled with its o
 same parts in another order differ. Texts that share a sketch are candidates. A pair counts if the shingles that a
 banded alignment matches make up at least ``SIMILARITY`` of all shingles of both.
 
-Exact copies are one candidate. Candidates are first compared with the least document that shares a sketch
-with them, which settles nearly all; only sketches that still join different groups are compared pair by pair.
+Exact copies are one candidate. Each candidate is compared with one document that shares a sketch with it, drawn
+anew in each turn, until a turn links nothing more. So a large group of copies costs a few comparisons for each member.
+Only what then still shares a sketch across groups is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -145,6 +146,28 @@ def _linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_verified, "a long, b long")
 
 
+def _named(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` with the group that each belongs to so far, at first its own."""
+    if groups is None:
+        return members.select("key", "doc_id", F.col("doc_id").alias("component"))
+    return members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
+
+def _open(named: DataFrame, turn: int) -> DataFrame:
+    """Members whose sketch still joins different groups, and the ``leader`` that ``turn`` draws for the sketch."""
+    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id", "component")
+    keys = named.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min(drawn).alias("leader"))
+    return named.join(keys.where("low < high").select("key", "leader"), "key")
+
+
+def _asked(named: DataFrame, turn: int) -> DataFrame:
+    """One pair (``a``, ``b``) at most for each document: it and a leader of another group."""
+    return _open(named, turn).where("component != leader.component").groupBy(F.col("doc_id").alias("a")).agg(
+        F.min("leader").alias("leader")).select("a", F.col("leader.doc_id").alias("b"))
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, group_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -160,23 +183,23 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     distinct = sketched.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = distinct.select("doc_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    members = saved(keys.join(shared.select("key", "least"), "key"))
+    members = saved(keys.join(shared.select("key"), "key"))
     concerned = members.select("doc_id").distinct()
     parts = saved(plain.join(concerned, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles binary"))
 
-    nearest = members.where("doc_id > least").groupBy(F.col("doc_id").alias("a")).agg(F.min("least").alias("b"))
-    links = saved(_linked(nearest, parts))
-    groups = saved(components(links))
-    # What shares a sketch and isn't yet in one group.
-    named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed_keys = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = named.join(mixed_keys.select("key"), "key")
-    x, y = open_members.alias("x"), open_members.alias("y")
+    groups, links, turn, found = None, None, 0, True
+    while found:
+        asked = saved(_asked(_named(members, groups), turn))
+        new = saved(_linked(asked, parts))
+        found, turn = not new.isEmpty(), turn + 1
+        if found or links is None:
+            links = new if links is None else links.union(new)
+            groups = saved(components(links))
+    named = _open(_named(members, groups), 0)
+    x, y = named.alias("x"), named.alias("y")
     others = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") > F.col("y.component"))).select(
         F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = _linked(others.join(nearest, ["a", "b"], "left_anti"), parts)
-    groups = components(links.union(more))
+    groups = components(links.union(_linked(others, parts)))
 
     grouped = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("group_id")).distinct()
