@@ -6,8 +6,8 @@ same parts in another order differ. Texts that share a sketch are candidates. A
 banded alignment matches make up at least ``SIMILARITY`` of all shingles of both.
 
 Exact copies are one candidate. Each candidate is compared with one document that shares a sketch with it, drawn
-anew in each turn, until a turn links nothing more. So a large group of copies costs a few comparisons for each member.
-Only what then still shares a sketch across groups is compared pair by pair.
+anew in each turn, so a large group of copies costs a few comparisons for each member. Once the pairs that still
+share a sketch across groups are no more than the candidates, or a turn links nothing, they are compared one by one.
 """
 
 from __future__ import annotations
@@ -162,9 +162,16 @@ def _open(named: DataFrame, turn: int) -> DataFrame:
     return named.join(keys.where("low < high").select("key", "leader"), "key")
 
 
-def _asked(named: DataFrame, turn: int) -> DataFrame:
-    """One pair (``a``, ``b``) at most for each document: it and a leader of another group."""
-    return _open(named, turn).where("component != leader.component").groupBy(F.col("doc_id").alias("a")).agg(
+def _pairs_left(named: DataFrame) -> int:
+    """Pairs of open members that share a sketch and are in different groups."""
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    return sizes.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
+
+
+def _asked(named: DataFrame) -> DataFrame:
+    """One pair (``a``, ``b``) at most for each open member: it and a leader of another group."""
+    return named.where("component != leader.component").groupBy(F.col("doc_id").alias("a")).agg(
         F.min("leader").alias("leader")).select("a", F.col("leader.doc_id").alias("b"))
 
 
@@ -187,19 +194,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     concerned = members.select("doc_id").distinct()
     parts = saved(plain.join(concerned, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles binary"))
 
-    groups, links, turn, found = None, None, 0, True
-    while found:
-        asked = saved(_asked(_named(members, groups), turn))
-        new = saved(_linked(asked, parts))
+    links = saved(_linked(_asked(_open(_named(members, None), 0)), parts))
+    groups, turn, found = saved(components(links)), 1, True
+    named = saved(_open(_named(members, groups), turn))
+    few = concerned.count()
+    while found and _pairs_left(named) > few:
+        new = saved(_linked(_asked(named), parts))
         found, turn = not new.isEmpty(), turn + 1
-        if found or links is None:
-            links = new if links is None else links.union(new)
-            groups = saved(components(links))
-    named = _open(_named(members, groups), 0)
+        groups = saved(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)))
+        named = saved(_open(_named(members, groups), turn))
     x, y = named.alias("x"), named.alias("y")
     others = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") > F.col("y.component"))).select(
         F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-    groups = components(links.union(_linked(others, parts)))
+    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = components(stars.union(_linked(others, parts)))
 
     grouped = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("group_id")).distinct()
