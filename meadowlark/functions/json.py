@@ -15,12 +15,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+#: A date, a time and an offset; without them, a cast would fill in today or the session's zone.
+_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 _NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; malformed text gives NULL."""
-    return F.try_parse_json(text.cast("string"))
+    """Parse JSON text into a VARIANT; text that isn't exactly one JSON value gives NULL.
+
+    The parser stops behind the first value. As the first of two array elements, that value can have nothing
+    but the second behind it.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text.cast("string"), F.lit(',"end"]')))
+    checked = F.transform(F.array(framed), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull(),
+        F.variant_get(v, "$[0]", "variant")))
+    return F.element_at(checked, 1)
 
 
 def is_json_object(variant: Column) -> Column:
@@ -36,7 +46,8 @@ def typed_field(variant: Column, name: str, data_type: str) -> Column:
     if data_type == "string":
         return F.when(kind == "STRING", F.variant_get(raw, "$", "string"))
     if data_type == "timestamp":
-        return F.when(kind == "STRING", F.variant_get(raw, "$", "string").try_cast("timestamp"))
+        written = F.variant_get(raw, "$", "string")
+        return F.when((kind == "STRING") & written.rlike(_INSTANT), written.try_cast("timestamp"))
     if data_type in _NUMERIC_TYPES or data_type.startswith("decimal"):
         return F.when(kind.rlike(_NUMERIC_VARIANT), F.try_variant_get(raw, "$", data_type))
     if data_type == "boolean":

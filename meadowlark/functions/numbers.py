@@ -50,5 +50,8 @@ def lenient_long(c: Column | str) -> Column:
 
 
 def shortest_decimal_text(c: Column | str) -> Column:
-    """A double written as its shortest decimal text without a trailing ``.0``: 0.3 -> '0.3', 2.0 -> '2'."""
-    return F.regexp_replace(_col(c).cast("string"), r"\.0$", "")
+    """A double written as its shortest decimal text without a trailing ``.0``: 0.3 -> '0.3', 2.0 -> '2',
+    0.0005 -> '0.0005'."""
+    text = _col(c).cast("string")
+    plain = F.regexp_replace(_col(c).try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+    return F.regexp_replace(F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text), r"\.0?$", "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meadowlark.functions.numbers import lenient_long
 
 _SECONDS_PER_DAY = 86_400
+_CALENDAR = (-62_135_596_800, 253_402_300_799)
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -15,14 +16,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_range(seconds: Column | str) -> Column:
+    """Epoch seconds of the years 1 to 9999; any other number gives NULL rather than stopping the job."""
+    return F.when(_col(seconds).between(*_CALENDAR), _col(seconds))
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds (a number) to a TIMESTAMP instant."""
-    return F.timestamp_seconds(_col(seconds))
+    return F.timestamp_seconds(_in_range(seconds))
 
 
 def epoch_to_date(seconds: Column | str) -> Column:
     """Epoch seconds (a number) to the UTC calendar date."""
-    return F.date_from_unix_date(F.floor(_col(seconds) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(_in_range(seconds) / _SECONDS_PER_DAY).cast("int"))
 
 
 def epoch_text_to_timestamp(text: Column | str) -> Column:

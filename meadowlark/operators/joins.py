@@ -1,8 +1,7 @@
 """Equi-joins. NULL keys never match.
 
-Broadcasting is only ever requested behind a proven size bound: :func:`sized_broadcast` counts at
-most ``max_rows + 1`` rows of the candidate side (the count stops early) and hints a broadcast only
-when the side fits. Beyond the bound the join is left to the planner, where adaptive execution
+Broadcasting is only ever requested behind a proven size bound: :func:`sized_broadcast` counts
+the rows of the candidate side where they lie and hints a broadcast only when the side fits. Beyond the bound the join is left to the planner, where adaptive execution
 still converts it to a broadcast at run time if the side turns out small, or keeps the shuffled
 sort-merge join with skew splitting.
 """
@@ -20,8 +19,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; each task counts its own, so no rows are moved."""
+    return df.count() <= max_rows
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -52,7 +52,8 @@ def merge_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
     every other target column NULL. ``source`` must already carry the target's key types.
     """
     if check_unique:
-        assert_unique_keys(source, keys)
+        # Repeated changes are only ambiguous where they meet a target row.
+        assert_unique_keys(source.join(target, list(keys), "left_semi"), keys)
     payload = sorted((set(update.values()) | set(insert.values())) - set(keys))
     src = source.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in payload], F.lit(True).alias(_MATCHED))
     joined = target.join(sized_broadcast(src, max_source_rows), list(keys), "left")

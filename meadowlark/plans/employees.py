@@ -62,11 +62,11 @@ def stamp_audit(df: DataFrame, batch_nbr: int = 1, clock: Column | None = None)
 class EmployeeCuration:
     """Staging and curated tables of one deployment, and the runs that feed them."""
 
-    def __init__(self, spark: SparkSession, workspace: Workspace, curated_alias: str = "datalayer_to_curated",
+    def __init__(self, spark: SparkSession, workspace: Workspace, curated_alias: str = "staff_curated",
                  custom_schema: str | None = None, default_schema: str | None = None):
         self.spark = spark
         self.ws = workspace
-        self.staging = workspace.table("stg_file_datalayer")
+        self.staging = workspace.table("staff_staging")
         self.log = workspace.table("curation_log")
         self.source = workspace.table("curation_source")
         schema = resolve_schema_name(custom_schema, default_schema or workspace.database)
@@ -86,7 +86,7 @@ class EmployeeCuration:
             self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.curated}")
             .where(F.col("col_name") == "Location").first()["data_type"]
         )
-        found = re.search(r"/v(\d{6})-[0-9a-f]+/?$", location)
+        found = re.search(r"/v(\d{6,})-[0-9a-f]+/?$", location)
         return int(found.group(1)) if found else 0
 
     def run(self, load: DataFrame, load_no: int, batch_nbr: int = 1, clock: Column | None = None) -> DataFrame:
@@ -142,7 +142,7 @@ def _ddl(df: DataFrame) -> str:
 def staging_reload(spark: SparkSession, tables_dir: str, load_no: int = 2) -> DataFrame:
     """Reload a fresh staging table load by load up to ``load_no``; return what it holds."""
     ws = new_workspace(spark, "staging_reload")
-    staging = ws.table("stg_file_datalayer")
+    staging = ws.table("staff_staging")
     staff = staff_loads(spark, tables_dir)
     loads = [r[0] for r in staff.select("load_no").distinct().orderBy("load_no").collect()]
     for k in [n for n in loads if n <= load_no]:

@@ -50,7 +50,7 @@ ACTIVE = "A"
 def typed_sales(sales: DataFrame) -> DataFrame:
     """Sales with ``sale_amount`` read leniently as DOUBLE; no row is dropped."""
     return sales.select(
-        F.col("product_id").cast("int").alias("product_id"),
+        F.col("product_id").try_cast("int").alias("product_id"),
         F.col("product_name").cast("string").alias("product_name"),
         lenient_double("sale_amount").alias("sale_amount"),
     )
@@ -59,7 +59,7 @@ def typed_sales(sales: DataFrame) -> DataFrame:
 def rejected_amounts(sales: DataFrame) -> DataFrame:
     """Sales rows whose amount text is present but not a number, with the original text."""
     return sales.where(is_rejected_number("sale_amount")).select(
-        F.col("product_id").cast("int").alias("product_id"), "product_name",
+        F.col("product_id").try_cast("int").alias("product_id"), "product_name",
         F.col("sale_amount").cast("string").alias("sale_amount"),
     )
 
@@ -67,7 +67,7 @@ def rejected_amounts(sales: DataFrame) -> DataFrame:
 def vendor_columns(vendors: DataFrame) -> DataFrame:
     """Vendor rows with their columns typed."""
     return vendors.select(
-        F.col("product_id").cast("int").alias("product_id"),
+        F.col("product_id").try_cast("int").alias("product_id"),
         F.col("vendor_name").cast("string").alias("vendor_name"),
         F.col("status").cast("string").alias("status"),
     )
@@ -142,7 +142,7 @@ def vendor_name_variants(vendors: DataFrame) -> DataFrame:
 def product_name_variants(sales: DataFrame) -> DataFrame:
     """Products sold under names that agree once trimmed and lower-cased but are written several
     ways; each spelling becomes its own row of the sales report."""
-    rows = sales.select(F.col("product_id").cast("int").alias("product_id"), "product_name") \
+    rows = sales.select(F.col("product_id").try_cast("int").alias("product_id"), "product_name") \
         .where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
     return (
         rows.groupBy("product_id", F.lower(F.trim("product_name")).alias("normalized_name"))
@@ -156,12 +156,10 @@ def product_name_variants(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def sales_report_job(spark: SparkSession, sales_csv: str, vendors_csv: str, output_dir: str,
-                     sampling_ratio: float = 1.0) -> DataFrame:
+def sales_report_job(spark: SparkSession, sales_csv: str, vendors_csv: str, output_dir: str) -> DataFrame:
     """Read both CSV inputs (header, inferred types), write the report as CSV replacing
-    ``output_dir``, and return the written report in order. ``sampling_ratio`` below 1 infers
-    the sales types from a sample, shortening the extra pass over a large extract."""
-    report = sales_report(read_csv_inferred(spark, sales_csv, sampling_ratio=sampling_ratio),
+    ``output_dir``, and return the written report in order."""
+    report = sales_report(read_csv_inferred(spark, sales_csv),
                           read_csv_inferred(spark, vendors_csv))
     csv_write(report, output_dir)
     return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales", REPORT_KEY)

@@ -22,17 +22,16 @@ TEXT_PRESERVING = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None,
-                      sampling_ratio: float = 1.0) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header. Types are inferred unless ``schema`` is given.
 
-    Inference reads the files once before the job proper (a fraction ``sampling_ratio`` of the
-    rows); with a known schema pass it instead and the extra pass disappears.
+    Inference reads every row once before the job proper, since a type guessed from some rows can turn
+    later values into NULL; with a known schema pass it instead and the extra pass disappears.
     """
     reader = spark.read.options(header="true", **TEXT_PRESERVING)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.options(inferSchema="true", samplingRatio=str(sampling_ratio)).csv(path)
+    return reader.option("inferSchema", "true").csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str,

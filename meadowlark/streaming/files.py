@@ -45,10 +45,10 @@ def header_schema(spark: SparkSession, folder: str) -> StructType | None:
         return None
 
 
-def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, sampling_ratio: float = 1.0) -> StructType:
+def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, declared: StructType) -> StructType:
     """Schema of the landed JSON files, inferred once and kept as JSON text in ``schema_dir`` so
-    that restarts keep the same (nested) types. Inference reads a fraction ``sampling_ratio`` of
-    the records present at the first run."""
+    that restarts keep the same (nested) types. Fields of ``declared`` have their declared types, whatever
+    the first files hold; inference over every record present only adds further fields."""
     try:
         stored = spark.read.text(schema_dir).first()
     except AnalysisException:
@@ -56,12 +56,13 @@ def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, samp
     if stored is not None:
         return StructType.fromJson(json.loads(stored[0]))
     try:
-        schema = spark.read.options(recursiveFileLookup="true", samplingRatio=str(sampling_ratio)).json(folder).schema
+        schema = spark.read.options(recursiveFileLookup="true", mode="PERMISSIVE").json(folder).schema
     except AnalysisException:
         schema = StructType([])
     if not schema.fields:
         # Nothing has landed yet: report the empty schema and infer again on the next run.
         return schema
+    schema = StructType([*declared.fields, *[f for f in schema.fields if f.name not in declared.fieldNames()]])
     spark.createDataFrame([(schema.json(),)], "value STRING").coalesce(1).write.mode("errorifexists").text(schema_dir)
     return schema
 

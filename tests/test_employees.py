@@ -80,7 +80,7 @@ def test_curated_schema_is_configurable(spark, sf):
     custom = f" curated_{ws.database} "
     curation = E.EmployeeCuration(spark, ws, custom_schema=custom)
     curation.replay(E.staff_loads(spark, sf), upto=1)
-    assert spark.catalog.tableExists(f"{custom.strip()}.datalayer_to_curated")
+    assert spark.catalog.tableExists(f"{custom.strip()}.staff_curated")
 
 
 def test_upsert_is_idempotent_under_fixed_clock(spark, sf):
