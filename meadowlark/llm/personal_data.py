@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowlark.llm.inputs import documents, texts
+from meadowlark.operators.windows import evaluate_once
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -120,9 +121,9 @@ def _with_spans(rows: DataFrame) -> DataFrame:
     found = digits.select("row", "text", *[
         F.when(needs.get(k, F.col("digits")), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(none)
         .alias(f"{k}_hits") for k, p in PATTERNS.items()])
-    split = found.select("*", *[
+    split = evaluate_once(found).select("*", *[
         F.when(F.size(f"{k}_hits") > 0, F.split(text, p)).otherwise(none).alias(f"{k}_gaps") for k, p in PATTERNS.items()])
-    return split.select("row", "text", F.concat(*[_spans(k) for k in PATTERNS]).alias("spans"))
+    return evaluate_once(split).select("row", "text", F.concat(*[_spans(k) for k in PATTERNS]).alias("spans"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -144,8 +145,8 @@ def masked(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     text, spans, ends = F.col("text"), F.col("spans"), F.col("ends")
-    ordered = _with_spans(rows).select("row", "text", F.sort_array(F.transform(
-        spans, lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("spans"))
+    ordered = evaluate_once(_with_spans(rows).select("row", "text", F.sort_array(F.transform(
+        spans, lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("spans")))
     closed = ordered.select("row", "text", "spans", F.when(F.size(spans) > 0, F.concat(
         F.array(F.lit(0).cast("long")), _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)))).alias("ends"))
 
@@ -157,7 +158,7 @@ def masked(docs: DataFrame) -> DataFrame:
 
     rest = F.substring(text, (F.element_at(ends, -1) + 1).cast("int"), F.length(text))
     new = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, shown), ""), rest)).otherwise(F.col("row.text"))
-    done = closed.select("row", new.alias("new"))
+    done = evaluate_once(closed).select("row", new.alias("new"))
     changed = {"text": F.col("new"), "n_chars": F.length("new").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return done.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowlark.llm.inputs import documents, texts
+from meadowlark.operators.windows import evaluate_once
 
 #: Rules by bit: name, and when a document fails. A rule keeps its bit for good; new ones are added behind.
 RULES = (
@@ -50,23 +51,25 @@ def measured(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``MEASURES`` for every row of ``docs``; a null text has no words."""
     text, words, grams, places = (F.col(c) for c in ("text", "words", "grams", "places"))
     lines = F.filter(F.split(text, "\n"), lambda x: _removed(x, _SPACE) != "")
-    counted = texts(docs).select(
+    # Functions over array elements read other elements of ``words``, ``grams`` and ``places``: each array has to
+    # be there already, or it would be computed anew for every element.
+    counted = evaluate_once(texts(docs).select(
         "doc_id", F.filter(F.split(text, f"[{_SPACE}]+"), lambda w: w != "").alias("words"),
         lines.alias("lines"),
         F.length(_removed(text, _SPACE)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(_removed(text, "#*$%&|<>"))).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"))
+        F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals")))
     windows = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, words[i + 1], words[i + 2]).alias("h"), w.alias("a"),
                               words[i + 1].alias("b"), words[i + 2].alias("c"), i.alias("i")))
     others = ["doc_id", "word_chars", "n_symbols", "n_capitals"]
-    sized = counted.select(
+    sized = evaluate_once(counted.select(
         *others, F.size(words).cast("long").alias("n_words"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.sort_array(windows).alias("grams"))
+        F.sort_array(windows).alias("grams")))
     others += ["n_words", "n_lines", "n_dup_lines"]
-    placed = sized.select(*others, _repeated_places(grams).alias("places"))
+    placed = evaluate_once(sized.select(*others, _repeated_places(grams).alias("places")))
     # A window covers three words, or those up to the next repeated window.
     covered = F.zip_with(places, F.slice(places, F.lit(2), F.size(places)),
                          lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
