@@ -5,9 +5,10 @@ A text is its sequence of five-word shingles, a repeated one labelled with its o
 same parts in another order differ. Texts that share a sketch are candidates. A pair counts if the shingles that a
 banded alignment matches make up at least ``SIMILARITY`` of all shingles of both.
 
-Exact copies are one candidate. Each candidate is compared with one document that shares a sketch with it, drawn
-anew in each turn, so a large group of copies costs a few comparisons for each member. Once the pairs that still
-share a sketch across groups are no more than the candidates, or a turn links nothing, they are compared one by one.
+Exact copies are one candidate. In a large group of copies, most are nearest to the few with the fewest edits, and those
+share the most sketches with others. So each candidate is first compared with the most widely shared document of each of
+its sketches. Other pairs that share a sketch and are still in different groups are compared in blocks of bounded
+size, which return links only, so no row is made for each pair.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from meadowlark.llm.hashing import mixed, powers, prefix_hashes, stretch_hashes
 from meadowlark.llm.inputs import documents, saved, texts
 
 WORDS, SIMILARITY = 5, 0.8
-#: A pair at the least similarity shares one of 48 sketches of 8 minima with a chance of 0.9998.
-SKETCHES, MINIMA = 48, 8
+#: A pair at the least similarity shares one of 22 sketches of 5 minima with a chance of 0.9998.
+SKETCHES, MINIMA = 22, 5
+#: Documents and bytes of shingles that a block holds on average, at most.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 512, 1 << 25
 #: Bytes of a text hashed at a time against one hash function rather than all of them.
 _LONG = 1 << 15
 
@@ -53,7 +56,8 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(np.concatenate(([True], ~same)))
     occurrence = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
     told = hashes.copy()
-    told[order] = mixed(ordered + occurrence.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
+    told[order] = np.where(
+        occurrence > 0, mixed(ordered + occurrence.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019)), ordered)
     return told
 
 
@@ -71,6 +75,11 @@ def sketches(hashes: np.ndarray) -> np.ndarray:
     return mixed((values * powers(MINIMA + 1)[1:values.shape[1] + 1]).sum(axis=1, dtype=np.uint64) + factors)
 
 
+def _needed(total: int | np.ndarray, least: float) -> float | np.ndarray:
+    """Shingles that two texts of ``total`` shingles have in common at the similarity ``least``."""
+    return least * total / (1 + least)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """The share of the shingles of both that an alignment matches, or 0 where it is surely below ``least``.
 
@@ -82,7 +91,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
         return 0.0
     if np.array_equal(a, b):
         return 1.0
-    needed = least * total / (1 + least)
+    needed = _needed(total, least)
     if len(np.intersect1d(labelled(a), labelled(b), assume_unique=True)) < needed - 1e-9:
         return 0.0
     band = int(total - 2 * needed) + 1
@@ -111,12 +120,13 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[np.nda
 def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text with a word: its id, a hash of its shingle sequence, and its sketches."""
     for ids, parts in _read(batches):
-        rows = [(i, *_identity(h), sketches(h).view(np.int64)) for i, h in zip(ids, parts, strict=True) if len(h)]
+        rows = [(i, *_identity(h), len(h), sketches(h).view(np.int64)) for i, h in zip(ids, parts, strict=True) if len(h)]
         if rows:
-            ids, first, second, keys = zip(*rows, strict=True)
+            ids, first, second, size, keys = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "text_a", "text_b", "keys"])
+                 pa.array(size, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "text_a", "text_b", "size", "keys"])
 
 
 def _identity(hashes: np.ndarray) -> tuple[int, int]:
@@ -146,33 +156,63 @@ def _linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_verified, "a long, b long")
 
 
-def _named(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``members`` with the group that each belongs to so far, at first its own."""
-    if groups is None:
-        return members.select("key", "doc_id", F.col("doc_id").alias("component"))
-    return members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-
-
-def _open(named: DataFrame, turn: int) -> DataFrame:
-    """Members whose sketch still joins different groups, and the ``leader`` that ``turn`` draws for the sketch."""
-    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id", "component")
+def _led(members: DataFrame) -> DataFrame:
+    """``members`` with the ``leader`` of each sketch: the document that shares its sketches with the most others."""
+    spread = members.groupBy("doc_id").agg(F.sum("n").alias("spread"))
+    leaders = members.join(spread, "doc_id").groupBy("key").agg(
+        F.max(F.struct("spread", "doc_id")).getField("doc_id").alias("leader"))
+    return members.join(leaders, "key").where("doc_id != leader").select("key", "doc_id", "size", "leader")
+
+
+def common(parts: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``parts`` have in common, in any order."""
+    told = [labelled(p) for p in parts]
+    _, column, n = np.unique(np.concatenate(told), return_inverse=True, return_counts=True)
+    shared = n > 1
+    row, column = np.repeat(np.arange(len(parts)), [len(t) for t in told])[shared[column]], column[shared[column]]
+    column = (np.cumsum(shared) - 1)[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    counts = np.zeros((len(parts), len(parts)))
+    for start in range(0, int(shared.sum()), 2048):
+        low, high = np.searchsorted(column, [start, start + 2048])
+        held = np.zeros((len(parts), 2048), np.float32)
+        held[row[low:high], column[low:high] - start] = 1
+        counts += held @ held.T
+    return counts
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Near copies in a block that join its groups."""
+    ids, group = block["doc_id"].to_pylist(), block["component"].to_numpy().copy()
+    parts = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
+    sizes = np.array([len(p) for p in parts])
+    enough = common(parts) >= _needed(sizes[:, None] + sizes, SIMILARITY) - 1e-9
+    links = []
+    for i, j in np.argwhere(np.triu(enough & (group[:, None] != group), 1)).tolist():
+        if group[i] != group[j] and similarity(parts[i], parts[j]) >= SIMILARITY:
+            links.append((ids[i], ids[j]))
+            group[group == group[j]] = group[i]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_left(led: DataFrame, groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links between different ``groups`` among documents that share a sketch, its leader aside.
+
+    A sketch that many share is split into blocks by document, and each two blocks meet in one task.
+    """
+    named = led.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") * 8 / BLOCK_BYTES)).cast("int")
     keys = named.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min(drawn).alias("leader"))
-    return named.join(keys.where("low < high").select("key", "leader"), "key")
-
-
-def _pairs_left(named: DataFrame) -> int:
-    """Pairs of open members that share a sketch and are in different groups."""
-    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-    return sizes.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-
-
-def _asked(named: DataFrame) -> DataFrame:
-    """One pair (``a``, ``b``) at most for each open member: it and a leader of another group."""
-    return named.where("component != leader.component").groupBy(F.col("doc_id").alias("a")).agg(
-        F.min("leader").alias("leader")).select("a", F.col("leader.doc_id").alias("b"))
+        F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks")).where("low < high")
+    placed = named.join(keys.select("key", "blocks"), "key").withColumn("own", F.expr("pmod(hash(doc_id), blocks)"))
+    met = F.explode(F.expr("filter(sequence(0, blocks - 1), other -> other != own OR blocks = 1)"))
+    return placed.join(parts, "doc_id").select("*", met.alias("other")).select(
+        "key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+        "doc_id", "component", "shingles",
+    ).groupBy("key", "first", "second").applyInArrow(_block_links, "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -183,31 +223,22 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     each get their row; other columns are ignored; no rows give no rows.
     """
     plain = texts(docs)
-    sketched = saved(plain.mapInArrow(_sketched, "doc_id long, text_a long, text_b long, keys array<long>"))
+    sketched = saved(plain.mapInArrow(_sketched, "doc_id long, text_a long, text_b long, size long, keys array<long>"))
     # Copies of one text need one candidate; the aggregate reduces them before any shuffle.
     first = sketched.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first"))
     copies = sketched.select("doc_id", "text_a", "text_b").join(first, ["text_a", "text_b"]).select("doc_id", "first")
     distinct = sketched.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keys = distinct.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    members = saved(keys.join(shared.select("key"), "key"))
+    keys = distinct.select("doc_id", "size", F.explode(F.array_distinct("keys")).alias("key"))
+    members = saved(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     concerned = members.select("doc_id").distinct()
     parts = saved(plain.join(concerned, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles binary"))
 
-    links = saved(_linked(_asked(_open(_named(members, None), 0)), parts))
-    groups, turn, found = saved(components(links)), 1, True
-    named = saved(_open(_named(members, groups), turn))
-    few = concerned.count()
-    while found and _pairs_left(named) > few:
-        new = saved(_linked(_asked(named), parts))
-        found, turn = not new.isEmpty(), turn + 1
-        groups = saved(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)))
-        named = saved(_open(_named(members, groups), turn))
-    x, y = named.alias("x"), named.alias("y")
-    others = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") > F.col("y.component"))).select(
-        F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = components(stars.union(_linked(others, parts)))
+    led = saved(_led(members))
+    asked = led.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
+    groups = saved(components(_linked(asked, parts)))
+    left = saved(_links_left(led, groups, parts))
+    if not left.isEmpty():
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(left))
 
     grouped = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("group_id")).distinct()

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from meadowlark.llm import near_copies
 from meadowlark.llm.encoding import tokenizer_path
 from meadowlark.llm.license_notices import license_notices
 from meadowlark.llm.near_copies import near_copy_groups
@@ -127,6 +128,41 @@ def test_near_copies(docs):
     assert [got[i]["group_id"] for i in range(len(TEXTS))] == [0, 1, 2, 3, 4, 0, 0, 7, 8, 9, 10, 11, 12, 9]
 
 
+def _common_subsequence(a: list, b: list) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_near_copies_of_one_text_in_blocks(spark, monkeypatch):
+    """Copies with few to many edits, compared in blocks smaller than the group, group as all pairs do."""
+    monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", 6)
+    draw, base, copies = random.Random(4), _words(9, 120).split(), []
+    for i in range(40):
+        copy = list(base)
+        for place in draw.sample(range(120), i % 6):
+            copy[place] = f"edit{draw.randrange(9)}"
+        copies.append(copy)
+    parts = [[tuple(c[i:i + 5]) for i in range(116)] for c in copies]
+    group = list(range(40))
+    for i in range(40):
+        for j in range(i):
+            n = _common_subsequence(parts[i], parts[j])
+            if n >= 0.8 * (232 - n):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = _by_id(near_copy_groups(spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id LONG, text STRING")))
+    assert [got[i]["group_id"] for i in range(40)] == group and 1 < len(set(group)) < 40
+
+
+def test_common_shingles_count_repeats():
+    parts = [np.array(p, np.uint64) for p in ([1, 2, 2, 3], [2, 2, 2, 9], [7], [2, 1])]
+    assert near_copies.common(parts)[np.triu_indices(4, 1)].tolist() == [2, 0, 2, 0, 1, 0]
+
+
 def test_repeated_passages(docs):
     seen: dict[bytes, int] = {}
     got = _by_id(repeated_passages(docs))
