@@ -20,10 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meadowlark.llm.hashing import powers, prefix_hashes, stretch_hashes, window_hashes
 from meadowlark.llm.inputs import documents, texts
@@ -338,14 +340,19 @@ def _kept_rows(block: Block, removed: np.ndarray) -> pa.Table:
     return _table(rows, _KEPT)
 
 
+@F.pandas_udf(StringType())
+def _whole_characters(data: pd.Series) -> pd.Series:
+    return data.map(lambda x: bytes(x).decode("utf-8", "ignore"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; ``doc_id`` must be unique.
 
-    A character that is cut in part goes altogether. A null text stays null; ``n_chars``, if there, follows
+    What is left of a character that is cut in part goes too. A null text stays null; ``n_chars``, if there, follows
     the new text; a document of which nothing remains keeps its row with an empty text.
     """
     cut = repeated_passages(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.regexp_replace(F.decode("kept", "UTF-8"), "�", "").alias("cut_text"))
+        F.col("doc_id").alias("cut_id"), _whole_characters("kept").alias("cut_text"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = rows.join(cut, F.col("row.doc_id") == F.col("cut_id"), "left")
     new = F.coalesce("cut_text", "row.text")

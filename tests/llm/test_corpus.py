@@ -177,6 +177,14 @@ def test_repeated_passages(docs):
     assert cut[5]["text"] == "" and cut[5]["n_chars"] == 0 and cut[1]["text"] is None and cut[0]["text"] == TEXTS[0]
 
 
+def test_passage_that_starts_inside_a_character(spark):
+    """The last byte of both first characters is the same, so the repeated passage starts with it."""
+    shared = "".join(chr(97 + i % 26) + str(i) for i in range(40))
+    rows = [(1, "\u00e9" + shared), (2, "a\ufffdb \u00a9" + shared + " end")]
+    cut = _by_id(without_repeats(spark.createDataFrame(rows, "doc_id LONG, text STRING")))
+    assert [cut[i]["text"] for i in (1, 2)] == [rows[0][1], "a\ufffdb  end"]
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(40, 8))
