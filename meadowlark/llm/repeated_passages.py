@@ -20,12 +20,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from meadowlark.llm.hashing import powers, prefix_hashes, stretch_hashes, window_hashes
 from meadowlark.llm.inputs import documents, texts
@@ -108,7 +106,15 @@ class Block:
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return stretch_hashes(prefix_hashes(data), starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    """Hashes of stretches, ``starts`` and ``ends`` ascending, with the prefix sums of a part of ``data`` at a time."""
+    found, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(starts, begin + _CHUNK))
+        sums = prefix_hashes(data[begin:ends[last - 1]])
+        found[first:last] = stretch_hashes(sums, starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return found
 
 
 def _gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -228,6 +234,13 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return _table(rows, _ANSWERS)
 
 
+def _by_anchor(runs: np.ndarray, anchors: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
+    """``runs`` in parts of about ``_CHUNK`` bytes; those of one anchor, which are neighbours, stay together."""
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(runs)), bool), anchors[1:] != anchors[:-1])))
+    filled = (np.cumsum(widths) - widths)[first] // _CHUNK
+    return (part for part in np.split(runs, first[1:][filled[1:] != filled[:-1]]) if len(part))
+
+
 def _compared_runs(table: pa.Table) -> pa.Table:
     """For each block, the repeated strings of the runs that it sent, as bits."""
     sizes = [len(x) // 8 for x in table["anchors"].to_pylist()]
@@ -247,9 +260,9 @@ def _compared_runs(table: pa.Table) -> pa.Table:
     kept = order[new]
     alike = np.concatenate(([False], anchors[kept][1:] == anchors[kept][:-1], [False]))
     kept = kept[alike[1:] | alike[:-1]]
-    if len(kept):
-        widths = counts[kept] + LENGTH - 1
-        bits[kept] = repeated(data[_gathered(starts[kept], widths)], np.cumsum(widths) - widths, counts[kept], docs[kept], anchors[kept])
+    for part in _by_anchor(kept, anchors[kept], counts[kept] + LENGTH - 1):
+        widths = counts[part] + LENGTH - 1
+        bits[part] = repeated(data[_gathered(starts[part], widths)], np.cumsum(widths) - widths, counts[part], docs[part], anchors[part])
     ends = np.cumsum(sizes)
     rows = [(b, p, _binary(bits[e - n:e])) for b, p, e, n in zip(
         table["block"].to_pylist(), table["place"].to_pylist(), ends, sizes, strict=True)]
@@ -265,12 +278,13 @@ def _known_shared(block: Block, answers: pa.Table, places: int) -> np.ndarray:
     return anchors[shared]
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``kept`` holds the UTF-8 bytes that no earlier document repeats, in order. Texts are judged as they came, not as
     earlier removals leave them, and matches never cross documents. A null or short text loses nothing; rows
     that repeat a ``doc_id`` aren't earlier than one another; other columns are ignored; no rows give no rows.
+    With ``whole_characters``, what is left of a character that is cut in part goes too, so ``kept`` is valid UTF-8.
     """
     plain = texts(docs)
     total = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -308,13 +322,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         own = np.where(block.doc[runs] > block.doc[first][entry], _ALL, bits[entry]) if len(runs) else bits
         hit = own != 0
         runs, own = runs[hit], own[hit]
-        string, run = _gathered(block.start[runs], block.count[runs]), np.repeat(np.arange(len(runs)), block.count[runs])
-        nth = (string - block.start[runs][run]).astype(np.uint64)
-        string = string[(own[run] >> nth) & np.uint64(1) != 0]
-        edges = np.zeros(len(block.data) + 1, np.int32)
-        edges[string] += 1  # a string starts at a place once only
-        edges[string + LENGTH] -= 1
-        return _kept_rows(block, np.cumsum(edges[:-1]) > 0)
+        edges = np.zeros(len(block.data) + 1, np.int8)
+        for i in range(0, len(runs), _CHUNK // _RUN):
+            start, count, answer = (c[i:i + _CHUNK // _RUN] for c in (block.start[runs], block.count[runs], own))
+            string = _gathered(start, count)
+            nth = (string - np.repeat(start, count)).astype(np.uint64)
+            string = string[(np.repeat(answer, count) >> nth) & np.uint64(1) != 0]
+            edges[string] += 1  # a string starts at a place once only
+            edges[string + LENGTH] -= 1
+        return _kept_rows(block, np.cumsum(edges[:-1], dtype=np.int8) > 0, whole_characters)
 
     anchors = blocked.groupBy("block").applyInArrow(send_anchors, "place long, block long, anchors binary")
     flags = anchors.groupBy("place").applyInArrow(_shared_anchors, "block long, place long, bits binary")
@@ -329,30 +345,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
 
-def _kept_rows(block: Block, removed: np.ndarray) -> pa.Table:
+def _kept_rows(block: Block, removed: np.ndarray, whole_characters: bool) -> pa.Table:
     rows = []
     for doc_id, a, b in zip(block.ids.tolist(), block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True):
-        gone = removed[a:b]
+        gone, data = removed[a:b], block.data[a:b]
+        if whole_characters and gone.any():
+            first = np.flatnonzero(data & 0xC0 != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
         n = int(np.count_nonzero(gone))
         spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0]) if n else 0
-        data = block.data[a:b]
         rows.append((doc_id, b - a, n, spans, (data[~gone] if n else data).tobytes()))
     return _table(rows, _KEPT)
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(data: pd.Series) -> pd.Series:
-    return data.map(lambda x: bytes(x).decode("utf-8", "ignore"))
-
-
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; ``doc_id`` must be unique.
 
     What is left of a character that is cut in part goes too. A null text stays null; ``n_chars``, if there, follows
     the new text; a document of which nothing remains keeps its row with an empty text.
     """
-    cut = repeated_passages(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), _whole_characters("kept").alias("cut_text"))
+    cut = repeated_passages(docs, whole_characters=True).where("n_removed > 0").select(
+        F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("cut_text"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = rows.join(cut, F.col("row.doc_id") == F.col("cut_id"), "left")
     new = F.coalesce("cut_text", "row.text")
