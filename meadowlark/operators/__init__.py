@@ -16,14 +16,11 @@ from meadowlark.operators.catalog import (
     view_model,
 )
 from meadowlark.operators.joins import (
-    fits_broadcast,
-    join_broadcast,
     join_inner,
     join_left_composite,
     join_matched_rows,
     join_sql_hint,
     join_unmatched_rows,
-    sized_broadcast,
 )
 from meadowlark.operators.merge import AmbiguousMergeError, merge_columns, upsert_by_key
 from meadowlark.operators.ordering import limit_preview, sort_desc, top_k
@@ -64,10 +61,8 @@ __all__ = [
     "drop_table",
     "evaluate_once",
     "expect_or_drop",
-    "fits_broadcast",
     "grouped_measures",
     "grouped_sum",
-    "join_broadcast",
     "join_inner",
     "join_left_composite",
     "join_matched_rows",
@@ -89,7 +84,6 @@ __all__ = [
     "row_count",
     "row_number_by_key",
     "rule_counts",
-    "sized_broadcast",
     "sort_desc",
     "spread_small_input",
     "table_annotations",

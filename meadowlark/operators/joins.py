@@ -1,9 +1,8 @@
 """Equi-joins. NULL keys never match.
 
-Broadcasting is only ever requested behind a proven size bound: :func:`sized_broadcast` counts
-the rows of the candidate side where they lie and hints a broadcast only when the side fits. Beyond the bound the join is left to the planner, where adaptive execution
-still converts it to a broadcast at run time if the side turns out small, or keeps the shuffled
-sort-merge join with skew splitting.
+The planner picks the strategy from the sides' sizes: a small dimension is broadcast under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution still turns a shuffled join into a broadcast
+when a side comes out small, or splits its skewed partitions when not.
 """
 
 from __future__ import annotations
@@ -13,54 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides up to this many rows are broadcast; a few million narrow rows stay well
-# under the default broadcast memory budget of an executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; each task counts its own, so no rows are moved."""
-    return df.count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it provably fits, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def join_inner(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unhinted inner join on shared columns, each key output once; the planner picks the strategy."""
     return left.join(right, list(keys), "inner")
 
 
-def join_broadcast(fact: DataFrame, dim: DataFrame, keys: Sequence[str],
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Inner join that broadcasts the dimension when it is provably small.
+def join_sql_hint(fact: DataFrame, dim: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """SQL-style ``ON`` join with a broadcast hint on ``dim``, adding ``columns`` of ``dim`` to each fact row.
 
-    Repeated dimension keys multiply fact rows, as any inner join does.
+    The hint overrides every size limit: use it only for a ``dim`` whose size doesn't grow with the data.
     """
-    return fact.join(sized_broadcast(dim, max_rows), list(keys), "inner")
-
-
-def join_sql_hint(fact: DataFrame, dim: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """SQL-style ``ON`` join with a broadcast hint on ``dim``, adding ``columns`` of ``dim`` to each fact row."""
     f, d = fact.alias("f"), dim.hint("broadcast").alias("d")
     condition = [F.col(f"f.{k}") == F.col(f"d.{k}") for k in keys]
     return f.join(d, condition, "inner").select("f.*", *[F.col(f"d.{c}") for c in columns])
 
 
-def join_matched_rows(new: DataFrame, base: DataFrame, keys: Sequence[str],
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_matched_rows(new: DataFrame, base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``new`` row once per matching ``base`` row, with only ``new``'s columns (not a semi join)."""
-    base_keys = sized_broadcast(base.select(*keys), max_rows)
-    return new.join(base_keys, list(keys), "inner").select(*new.columns)
+    return new.join(base.select(*keys), list(keys), "inner").select(*new.columns)
 
 
-def join_unmatched_rows(new: DataFrame, base: DataFrame, keys: Sequence[str],
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_unmatched_rows(new: DataFrame, base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``new`` rows whose key equals no ``base`` key; rows with a NULL key are always kept."""
-    base_keys = sized_broadcast(base.select(*keys).distinct(), max_rows)
-    return new.join(base_keys, list(keys), "left_anti").select(*new.columns)
+    return new.join(base.select(*keys), list(keys), "left_anti").select(*new.columns)
 
 
 def join_left_composite(fact: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:

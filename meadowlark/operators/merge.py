@@ -12,8 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meadowlark.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
-
 _MATCHED = "__matched"
 
 
@@ -44,7 +42,7 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
 def merge_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
                   update: Mapping[str, str], insert: Mapping[str, str],
-                  max_source_rows: int = DEFAULT_BROADCAST_ROWS, check_unique: bool = True) -> DataFrame:
+                  check_unique: bool = True) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``.
 
     On a match, target column ``t`` takes source column ``update[t]`` (even a NULL). A source row
@@ -56,7 +54,7 @@ def merge_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
         assert_unique_keys(source.join(target, list(keys), "left_semi"), keys)
     payload = sorted((set(update.values()) | set(insert.values())) - set(keys))
     src = source.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in payload], F.lit(True).alias(_MATCHED))
-    joined = target.join(sized_broadcast(src, max_source_rows), list(keys), "left")
+    joined = target.join(src, list(keys), "left")
     matched = F.coalesce(F.col(_MATCHED), F.lit(False))
 
     def source_value(column: str):

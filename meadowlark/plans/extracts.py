@@ -1,8 +1,8 @@
 """Extract reconciliation: split a new batting extract into rows whose country occurs in the base
 extract (once per matching base row) and rows whose country occurs nowhere in it.
 
-The base extract is small and bounded; it is broadcast behind a row-count check, so the large new
-extract is never shuffled. Countries are compared exactly; a NULL country never matches, so such
+The base extract is small and bounded; the planner broadcasts it, so the large new extract
+isn't shuffled. Countries are compared exactly; a NULL country never matches, so such
 rows are always unmatched.
 """
 

@@ -8,8 +8,8 @@ part unless a variant filters on it.
 
 Plan shape of the report. Sales are first summed per ``(product_id, product_name)``; the map-side
 partial aggregate collapses even a product holding a large share of all rows before anything is
-shuffled. Only those per-name sums meet the vendor list, which is broadcast behind a row-count
-check, and a second small aggregate sums them per vendor name. Summing per name first and then
+shuffled. Only those per-name sums meet the vendor list, which the planner broadcasts
+while it is small, and a second small aggregate sums them per vendor name. Summing per name first and then
 once per vendor row gives the same total as summing every (sale, vendor row) pair.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meadowlark.functions.numbers import is_rejected_number, lenient_double
 from meadowlark.operators.aggregates import repeated_keys, row_count, value_counts
 from meadowlark.operators.catalog import CachedLookup, list_tables, namespace_publish, table_profile, view_model
-from meadowlark.operators.joins import DEFAULT_BROADCAST_ROWS, join_broadcast, sized_broadcast
+from meadowlark.operators.joins import join_inner
 from meadowlark.operators.ordering import sort_desc, top_k
 from meadowlark.operators.sinks import (
     bucketed_write,
@@ -78,15 +78,14 @@ def active_vendor_rows(vendors: DataFrame) -> DataFrame:
     return vendor_columns(vendors).where(F.col("status") == F.lit(ACTIVE))
 
 
-def sales_vendor_pairs(sales: DataFrame, vendors: DataFrame,
-                       max_vendor_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_vendor_pairs(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     """Every sale paired with each vendor row of its product (NULL ids never pair)."""
-    return join_broadcast(typed_sales(sales), vendor_columns(vendors), ["product_id"], max_vendor_rows).select(
+    return join_inner(typed_sales(sales), vendor_columns(vendors), ["product_id"]).select(
         "product_id", "product_name", "sale_amount", "vendor_name", "status"
     )
 
 
-def sales_report(sales: DataFrame, vendors: DataFrame, max_vendor_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_report(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     """Total sales per (product_id, product_name, vendor_name), largest first, NaN first, NULL last.
 
     ``total_sales`` skips NULL amounts, is NULL when no amount is numeric and NaN if any is NaN.
@@ -96,7 +95,7 @@ def sales_report(sales: DataFrame, vendors: DataFrame, max_vendor_rows: int = DE
         .groupBy("product_id", "product_name").agg(F.sum("sale_amount").alias("amount"))
     )
     vendor_names = vendor_columns(vendors).select("product_id", "vendor_name")
-    paired = per_name.join(sized_broadcast(vendor_names, max_vendor_rows), ["product_id"], "inner")
+    paired = join_inner(per_name, vendor_names, ["product_id"])
     report = paired.groupBy("product_id", "product_name", "vendor_name").agg(F.sum("amount").alias("total_sales"))
     return sort_desc(report, "total_sales", REPORT_KEY)
 

@@ -21,6 +21,9 @@ TEXT_PRESERVING = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A backslash is an ordinary character; a doubled quote inside a quoted field is one quote.
+QUOTES_ONLY = {"escape": '"'}
+
 
 def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header. Types are inferred unless ``schema`` is given.
@@ -44,7 +47,8 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
     """
     return (
         spark.read.schema(schema)
-        .options(header="true", enforceSchema="true", mode="PERMISSIVE", recursiveFileLookup=str(recursive).lower())
+        .options(header="true", enforceSchema="true", mode="PERMISSIVE", recursiveFileLookup=str(recursive).lower(),
+                 **QUOTES_ONLY)
         .csv(path)
     )
 

@@ -15,22 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meadowlark.sources.files import TEXT_PRESERVING
+from meadowlark.sources.files import QUOTES_ONLY, TEXT_PRESERVING
 
 
 def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
                      text_preserving: bool = True, archive_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, check_header: bool = False) -> DataFrame:
     """Stream CSV files with a header under ``folder`` (sub-folders included).
 
     With ``archive_dir`` each file is moved there (keeping its path) after its batch commits.
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is taken in steps.
+    Columns are bound by position; with ``check_header`` a file whose header names them otherwise stops the stream,
+    so no value is stored under a wrong name.
     """
-    reader = spark.readStream.schema(schema).options(header="true", recursiveFileLookup="true")
+    reader = spark.readStream.schema(schema).options(
+        header="true", recursiveFileLookup="true", enforceSchema=str(not check_header).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if text_preserving:
         reader = reader.options(**TEXT_PRESERVING)
+    else:
+        reader = reader.options(**QUOTES_ONLY)
     if archive_dir:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
     return reader.csv(folder)

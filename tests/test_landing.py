@@ -114,3 +114,11 @@ def test_append_from_an_empty_folder(spark, scratch):
     ws = new_workspace(spark, "append_empty_test")
     out = L.typed_csv_append(spark, os.path.join(scratch, "inbound"), ws.table("rows"), ws.table("files"))
     assert out.count() == 0 and out.columns == ["column1", "column2"]
+
+
+def test_backslash_before_a_quote_is_an_ordinary_character(spark):
+    folder = new_workspace(spark, "landing_quotes").path("landing")
+    lines = spark.createDataFrame([("column1,column2\n3,\"a\\\",z\n4,\"b,c\"",)], "value STRING")
+    lines.coalesce(1).write.text(folder)
+    rows = L.typed_csv_load(spark, folder).collect()
+    assert sorted(map(tuple, rows)) == [(3, "a\\"), (4, "b,c")]

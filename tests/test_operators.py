@@ -20,7 +20,6 @@ from meadowlark.operators import (
     temp_view_sql,
     violations,
 )
-from meadowlark.operators.joins import fits_broadcast
 from meadowlark.sources.tables import inline_rows
 
 FACT = "product_id INT, product_name STRING, sale_amount DOUBLE"
@@ -83,11 +82,6 @@ def test_quality_rule_counts_and_quarantine(spark):
     assert counts == {"has_product": (3, 1), "has_amount": (3, 1)}
 
 
-def test_broadcast_size_check(spark):
-    assert fits_broadcast(spark.range(10), 10)
-    assert not fits_broadcast(spark.range(11), 10)
-
-
 def test_scale_settings_grow_with_input():
     from meadowlark.session import scale_settings
 

@@ -1,5 +1,5 @@
 """Physical plans: filters reach the scan, unused columns are not read, aggregates combine map-side,
-broadcasts are size-checked and per-key selections avoid a single-task window."""
+small sides are broadcast by size and per-key selections avoid a single-task window."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def test_report_reads_only_needed_columns_and_combines_map_side(spark, sf):
     plan = _plan(S.sales_report(read_input(spark, sf, "sale_records"), read_input(spark, sf, "vendor_catalog")))
     assert "ReadSchema: struct<product_id:int,vendor_name:string>" in plan
     assert "partial_sum" in plan
-    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_amount_rejects_read_only_their_columns(spark, sf):

@@ -39,7 +39,7 @@ def test_upsert_matches_brute_force(spark, target, source):
 def test_merge_columns_matches_brute_force(spark, target, changes):
     got = merge_columns(
         spark.createDataFrame(target, SCHEMA), spark.createDataFrame(changes, SCHEMA), ["k"],
-        update={"name": "name"}, insert={"k": "k", "v": "v"}, max_source_rows=100,
+        update={"name": "name"}, insert={"k": "k", "v": "v"},
     )
     by_key = {c[0]: c for c in changes}
     expected = [(k, by_key[k][1], v) if k in by_key else (k, n, v) for k, n, v in target]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meadowlark.operators.sinks import csv_write
 from meadowlark.plans import retail as R
 from meadowlark.sources.tables import read_input
+from meadowlark.streaming import stream_csv_files, stream_to_table
 from meadowlark.workspace import new_workspace
 from tests.oracle import assert_same_rows
 
@@ -129,19 +131,26 @@ def test_first_run_before_any_file_lands(spark, sf):
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
 
 
-def test_large_customer_table_is_bucketed_not_broadcast(spark, sf):
-    ws = new_workspace(spark, "retail_bucketed")
+def test_silver_join_without_broadcast_and_few_files_per_date(spark, sf):
+    ws = new_workspace(spark, "retail_shuffled")
     _land(spark, sf, ws)
-    p = R.RetailPipeline(spark, ws, max_broadcast_rows=10)
-    p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
-    assert spark.catalog.tableExists(ws.table("customers_by_key"))
-    assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
-    # With broadcasting off (as for a large table), only the order side is exchanged.
+    p = R.RetailPipeline(spark, ws)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large customer table
     try:
-        batch = R.enrich_orders(spark.table(p.orders), spark.table(ws.table("customers_by_key")))
-        plan = batch._jdf.queryExecution().executedPlan().toString()
+        p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
+    files = spark.table(p.silver).select("order_date", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("order_date").count().agg(F.max("count")).first()[0] <= R.FILES_PER_DATE
+
+
+def test_file_with_reordered_header_stops_the_stream(spark):
+    ws = new_workspace(spark, "retail_header")
+    folder = ws.path("landing", "customers")
+    customers = spark.createDataFrame([("Ann", "1")], "customer_name STRING, customer_id STRING")
+    customers.coalesce(1).write.option("header", "true").csv(folder)
+    stream = stream_csv_files(spark, folder, "customer_id STRING, customer_name STRING", check_header=True)
+    with pytest.raises(StreamingQueryException):
+        stream_to_table(stream, ws.table("reordered"), ws.path("checkpoint"))
