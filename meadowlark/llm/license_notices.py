@@ -2,7 +2,9 @@
 
 Words that occur once in both a stretch of text and a wording are anchors. The longest run of anchors in
 the same order is kept, and the gaps between them are aligned in the same way. The share of the wording
-that finds its place is its coverage, so a notice with a changed name or year is still found.
+that finds its place is its coverage, so a notice with a changed name or year is still found. Words in braces
+tell versions and variants apart and must be there. Of notices that overlap, the one counts that has the most words
+of its wording, less those that it lacks.
 """
 
 from __future__ import annotations
@@ -18,31 +20,10 @@ from pyspark.sql import functions as F
 
 from meadowlark.llm.encoding import by_bytes
 from meadowlark.llm.inputs import documents, texts
+from meadowlark.llm.license_wordings import usual_notices
 
-#: Usual wordings of notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    "MIT": (
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files",
-    ),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
-    ),
-}
+#: Usual wordings of notices and whole licences, by SPDX identifier.
+NOTICES = usual_notices()
 LEAST_COVERAGE = 0.8
 _WORD = re.compile(r"\w+")
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -88,41 +69,81 @@ def align(text: Sequence[str], wording: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+class Wording:
+    """A licence's name, the words of one wording, and the places of its phrases in braces."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words, self.phrases = name, [], []
+        for i, part in enumerate(re.split("[{}]", text.lower())):
+            own = _WORD.findall(part)
+            if i % 2:
+                self.phrases.append(range(len(self.words), len(self.words) + len(own)))
+            self.words += own
+
+    def matched(self, text: Sequence[str], hit: int, after: int, least: float) -> list[tuple[int, int]]:
+        """Places in ``text`` and in the wording that belong together around ``hit``; none if too few do."""
+        n = len(self.words)
+        if not self.phrases:
+            first = max(after, hit - n)
+            found = [(first + a, b) for a, b in align(text[first:hit + n], self.words)]
+            return found if len(found) >= least * n else []
+        phrase = self.phrases[0]
+        start = hit - self.words[phrase.start:phrase.stop].index(text[hit])
+        end, first = start + len(phrase), max(after, start - n)
+        if start < after or text[start:end] != self.words[phrase.start:phrase.stop] or min(len(text), end + n) - first < least * n:
+            return []
+        found = [(first + a, b) for a, b in align(text[first:start], self.words[:phrase.start])]
+        found += zip(range(start, end), phrase, strict=True)
+        found += [(end + a, phrase.stop + b) for a, b in align(text[end:end + n], self.words[phrase.stop:])]
+        place = {b: a for a, b in found}
+        whole = all(b in place and place[b] - b == place.get(p.start, -1) - p.start for p in self.phrases for b in p)
+        return found if whole and len(found) >= least * n else []
+
+
 class NoticeFinder:
-    """Looks for wordings around their rarest words, which a covered notice can't all lack."""
+    """Looks for wordings around their first phrase in braces, or else their rarest words, which a covered notice can't all lack."""
 
     def __init__(self, notices: Mapping[str, Sequence[str]], least: float):
-        self.least, self.wordings = least, []
-        shared = Counter(w for group in notices.values() for text in group for w in set(_WORD.findall(text.lower())))
-        for name, group in notices.items():
-            for text in group:
-                words = _WORD.findall(text.lower())
+        self.least, self.seeds = least, {}
+        wordings = [Wording(name, text) for name, group in notices.items() for text in group]
+        shared = Counter(w for wording in wordings for w in set(wording.words))
+        for wording in wordings:
+            words = wording.words
+            if wording.phrases:
+                seeds = [max((words[i] for i in wording.phrases[0]), key=len)]
+            else:
                 by_length = sorted(set(words), key=lambda w: (-len(w), shared[w], w))
                 places, seeds = Counter(words), []
                 while by_length and sum(places[w] for w in seeds) <= (1 - least) * len(words):
                     seeds.append(by_length.pop(0))
-                self.wordings.append((name, words, frozenset(seeds)))
-        self.seeds = frozenset().union(*(s for _, _, s in self.wordings))
+            for seed in seeds:
+                self.seeds.setdefault(seed, []).append(wording)
 
     def find(self, text: str) -> list[dict]:
         lower = text.lower()
-        if not any(seed in lower for seed in self.seeds):
+        words = _WORD.findall(lower)
+        if self.seeds.keys().isdisjoint(words):
+            return []
+        hits: dict[Wording, list[int]] = {}
+        for i, word in enumerate(words):
+            for wording in self.seeds.get(word, ()):
+                hits.setdefault(wording, []).append(i)
+        found = []
+        for wording, places in hits.items():
+            after = 0
+            for hit in places:
+                matched = wording.matched(words, hit, after, self.least) if hit >= after else []
+                if matched:
+                    start, after = matched[0][0], matched[-1][0] + 1
+                    found.append((len(wording.words) - 2 * len(matched), after - start, start, wording.name, len(matched) / len(wording.words)))
+        if not found:
             return []
-        spans = [m.span() for m in _WORD.finditer(lower)]
-        words = [lower[a:b] for a, b in spans]
-        hits, found = [i for i, w in enumerate(words) if w in self.seeds], []
-        for name, wording, seeds in self.wordings:
-            after, n = 0, len(wording)
-            for hit in hits:
-                if hit < after or words[hit] not in seeds:
-                    continue
-                first = max(after, hit - n)
-                matched = align(words[first:hit + n], wording)
-                coverage = len(matched) / n
-                if coverage >= self.least:
-                    start, after = first + matched[0][0], first + matched[-1][0] + 1
-                    found.append({"license": name, "coverage": coverage, "start": spans[start][0], "end": spans[after - 1][1]})
-        return sorted(found, key=lambda x: (x["start"], x["license"]))
+        spans, taken, notices = [m.span() for m in _WORD.finditer(lower)], bytearray(len(words)), []
+        for _, size, start, name, coverage in sorted(found):
+            if not any(taken[start:start + size]):
+                taken[start:start + size] = b"\1" * size
+                notices.append({"license": name, "coverage": coverage, "start": spans[start][0], "end": spans[start + size - 1][1]})
+        return sorted(notices, key=lambda x: (x["start"], x["license"]))
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from meadowlark.llm import near_copies
 from meadowlark.llm.encoding import tokenizer_path
-from meadowlark.llm.license_notices import license_notices
+from meadowlark.llm.license_notices import LEAST_COVERAGE, NOTICES, NoticeFinder, license_notices
 from meadowlark.llm.near_copies import near_copy_groups
 from meadowlark.llm.packing import pack
 from meadowlark.llm.personal_data import masked, personal_data
@@ -123,6 +123,38 @@ def test_license_notices(docs):
     assert [n["license"] for n in got[12]["notices"]] == ["Apache-2.0"] and not got[0]["notices"]
 
 
+@pytest.mark.parametrize(("text", "licenses"), [
+    ("All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+    ("licensed under the GNU General Public License", ["LicenseRef-GPL"]),
+    ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC-BY-SA-3.0"]),
+    ("Released under the MIT License. Released under the BSD License.", ["MIT", "LicenseRef-BSD"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+    ("The unit has a version 3 and reserved seats", []),
+])
+def test_license_versions_and_variants(text, licenses):
+    """The notices are made up for the test."""
+    found = NoticeFinder(NOTICES, LEAST_COVERAGE).find(f"Some words before. {text} And after it")
+    assert [n["license"] for n in found] == licenses
+
+
+def test_whole_licenses():
+    finder = NoticeFinder(NOTICES, LEAST_COVERAGE)
+    for name, wordings in NOTICES.items():
+        whole = max(wordings, key=len).replace("{", "").replace("}", "")
+        if len(whole) > 600:
+            longest = max(finder.find(f"x = 1\n{whole}\ny = 2"), key=lambda n: n["end"] - n["start"])
+            assert (longest["license"], longest["coverage"]) == (name, 1.0)
+            assert longest["end"] - longest["start"] > 0.9 * len(whole)
+
+
 def test_near_copies(docs):
     got = _by_id(near_copy_groups(docs))
     assert [got[i]["group_id"] for i in range(len(TEXTS))] == [0, 1, 2, 3, 4, 0, 0, 7, 8, 9, 10, 11, 12, 9]
