@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meadowlark.llm.encoding import tokenizer_path
 from meadowlark.llm.inputs import documents
-from meadowlark.llm.near_copies import near_copy_groups
+from meadowlark.llm.near_copies import one_of_each_group
 from meadowlark.llm.packing import pack
 from meadowlark.llm.personal_data import masked
 from meadowlark.llm.quality import ledger, passes
@@ -25,7 +25,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
-    return docs.join(near_copy_groups(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

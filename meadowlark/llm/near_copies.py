@@ -247,6 +247,21 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         (F.coalesce("group_id", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, that with the least ``doc_id``; rows without one come last.
+
+    Rows that share a ``doc_id`` are judged by their own texts, each as a document.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.join(near_copy_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*columns)
+    # Numbers that ascend with the ids tell all rows apart; saved, as they could differ if they were given again.
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).select(F.struct(*columns).alias("row"))
+    numbered = saved(ordered.withColumn("doc_id", F.monotonically_increasing_id()))
+    kept = near_copy_groups(numbered.select("doc_id", "row.text")).where("kept").select("doc_id")
+    return numbered.join(kept, "doc_id", "left_semi").select("row.*")
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies in the documents table."""
     return near_copy_groups(documents(spark, tables_dir))

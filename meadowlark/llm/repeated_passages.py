@@ -17,7 +17,8 @@ Blocks reduce what they send to one entry for each anchor or run, however many d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -286,6 +287,12 @@ def repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFr
     that repeat a ``doc_id`` aren't earlier than one another; other columns are ignored; no rows give no rows.
     With ``whole_characters``, what is left of a character that is cut in part goes too, so ``kept`` is valid UTF-8.
     """
+    return _judged(docs, lambda block, removed: _kept_rows(block, removed, whole_characters), _KEPT,
+                   "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def _judged(docs: DataFrame, rows: Callable[[Block, np.ndarray], pa.Table], schema: pa.Schema, kinds: str) -> DataFrame:
+    """What ``rows`` makes of each block and a mark for each of its repeated bytes."""
     plain = texts(docs)
     total = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = blocks = max(8, -(-total // BLOCK_BYTES))
@@ -310,7 +317,7 @@ def repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFr
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _KEPT.empty_table()
+            return schema.empty_table()
         block = Block(table)
         flags = found.filter(pa.compute.equal(found["kind"], 0))
         answers = found.filter(pa.compute.equal(found["kind"], 1))
@@ -330,7 +337,7 @@ def repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFr
             string = string[(np.repeat(answer, count) >> nth) & np.uint64(1) != 0]
             edges[string] += 1  # a string starts at a place once only
             edges[string + LENGTH] -= 1
-        return _kept_rows(block, np.cumsum(edges[:-1], dtype=np.int8) > 0, whole_characters)
+        return rows(block, np.cumsum(edges[:-1], dtype=np.int8) > 0)
 
     anchors = blocked.groupBy("block").applyInArrow(send_anchors, "place long, block long, anchors binary")
     flags = anchors.groupBy("place").applyInArrow(_shared_anchors, "block long, place long, bits binary")
@@ -338,8 +345,7 @@ def repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFr
         send_runs, "place long, block long, anchors binary, docs binary, counts binary, text binary")
     answers = runs.groupBy("place").applyInArrow(_compared_runs, "block long, place long, bits binary")
     found = flags.withColumn("kind", F.lit(0)).union(answers.withColumn("kind", F.lit(1)))
-    return blocked.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocked.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(remove, kinds)
 
 
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
@@ -358,18 +364,30 @@ def _kept_rows(block: Block, removed: np.ndarray, whole_characters: bool) -> pa.
     return _table(rows, _KEPT)
 
 
+_CUT = pa.schema([("cut_id", pa.int64()), ("cut_from", pa.string()), ("cut_text", pa.string())])
+
+
+def _cut_rows(block: Block, removed: np.ndarray) -> pa.Table:
+    """What is left of the texts that lose something, with the MD5 of the whole text; equal rows have one."""
+    rows = {}
+    kept = _kept_rows(block, removed, whole_characters=True)
+    for i in np.flatnonzero(kept["n_removed"].to_numpy()).tolist():
+        key = kept["doc_id"][i].as_py(), hashlib.md5(block.data[block.bounds[i]:block.bounds[i + 1]]).hexdigest()
+        rows[key] = (*key, kept["kept"][i].as_py().decode())
+    return _table(list(rows.values()), _CUT)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``; ``doc_id`` must be unique.
+    """``docs`` with repeated passages cut from ``text``; rows that repeat a ``doc_id`` each lose their own.
 
     What is left of a character that is cut in part goes too. A null text stays null; ``n_chars``, if there, follows
     the new text; a document of which nothing remains keeps its row with an empty text.
     """
-    cut = repeated_passages(docs, whole_characters=True).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("cut_text"))
+    cut = _judged(docs, _cut_rows, _CUT, "cut_id long, cut_from string, cut_text string")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = rows.join(cut, F.col("row.doc_id") == F.col("cut_id"), "left")
+    joined = rows.join(cut, (F.col("row.doc_id") == F.col("cut_id")) & (F.md5("row.text") == F.col("cut_from")), "left")
     new = F.coalesce("cut_text", "row.text")
-    changed = {"text": new, "n_chars": F.when(F.col("cut_id").isNull(), F.col("row.n_chars")).otherwise(F.length(new))} \
+    changed = {"text": new, "n_chars": F.when(F.col("cut_from").isNull(), F.col("row.n_chars")).otherwise(F.length(new))} \
         if "n_chars" in docs.columns else {"text": new}
     return joined.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 

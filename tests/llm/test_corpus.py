@@ -217,6 +217,18 @@ def test_passage_that_starts_inside_a_character(spark):
     assert [cut[i]["text"] for i in (1, 2)] == [rows[0][1], "a\ufffdb  end"]
 
 
+def test_repeated_rows_stay_one_document(spark):
+    """Three equal rows share a passage with an earlier document, and another text has their id."""
+    shared = _words(20, 40)
+    rows = [(1, f"{_words(21, 90)} {shared}"), *[(2, f"{shared} {_words(22, 90)}")] * 3, (2, f"{_words(23, 90)} {shared}")]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    cut = [r["text"] for r in without_repeats(docs).where("doc_id = 2").collect()]
+    assert len(cut) == 4 and len(set(cut)) == 2 and not any(shared in t for t in cut)
+    one = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(map(tuple, one.collect())) == sorted(set(rows))
+    assert corpus_pipeline.cut_repeated_passages(spark, one, "").count() == 3
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(40, 8))
