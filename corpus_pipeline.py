@@ -13,14 +13,14 @@ from meadowlark.llm.inputs import documents
 from meadowlark.llm.near_copies import one_of_each_group
 from meadowlark.llm.packing import pack
 from meadowlark.llm.personal_data import masked
-from meadowlark.llm.quality import ledger, passes
+from meadowlark.llm.quality import good_texts
 from meadowlark.llm.repeated_passages import without_repeats
 from meadowlark.workspace import new_workspace
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return docs.join(ledger(docs).where(passes("v1")).select("doc_id").distinct(), "doc_id", "left_semi")
+    return good_texts(docs, "v1")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -92,6 +92,12 @@ def passes(policy: str, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def good_texts(docs: DataFrame, policy: str) -> DataFrame:
+    """Rows of ``docs`` whose own text passes ``policy``, whatever their ``doc_id``."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
+    return ledger(rows).where(passes(policy)).select("doc_id.*")
+
+
 def ablations(rows: DataFrame, policy: str) -> DataFrame:
     """What each rule of ``policy`` does over a ledger: ``rule, failed, failed_alone``.
 

@@ -36,6 +36,8 @@ BLOCK_BYTES = 6 << 20
 _RUN = 64
 _CHUNK = 1 << 19
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Where documents without an id stand.
+_LAST = np.iinfo(np.int64).max
 
 
 class Block:
@@ -44,7 +46,8 @@ class Block:
     def __init__(self, table: pa.Table):
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         raw = [t.encode() for t in table["text"].to_pylist()]
-        self.ids = np.array(table["doc_id"].to_pylist(), np.int64)
+        self.names = table["doc_id"].to_pylist()
+        self.ids = np.array([_LAST if i is None else i for i in self.names], np.int64)
         self.data = np.frombuffer(b"".join(raw), np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(t) for t in raw], dtype=np.int64)))
         found = [self._runs(a, b) for a, b in self._chunks()]
@@ -284,7 +287,8 @@ def repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFr
 
     ``kept`` holds the UTF-8 bytes that no earlier document repeats, in order. Texts are judged as they came, not as
     earlier removals leave them, and matches never cross documents. A null or short text loses nothing; rows
-    that repeat a ``doc_id`` aren't earlier than one another; other columns are ignored; no rows give no rows.
+    that repeat a ``doc_id`` aren't earlier than one another; those without one come after all others and aren't
+    earlier than one another either; other columns are ignored; no rows give no rows.
     With ``whole_characters``, what is left of a character that is cut in part goes too, so ``kept`` is valid UTF-8.
     """
     return _judged(docs, lambda block, removed: _kept_rows(block, removed, whole_characters), _KEPT,
@@ -296,7 +300,9 @@ def _judged(docs: DataFrame, rows: Callable[[Block, np.ndarray], pa.Table], sche
     plain = texts(docs)
     total = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = blocks = max(8, -(-total // BLOCK_BYTES))
-    blocked = plain.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    # Texts without an id are dealt out by themselves.
+    dealt = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    blocked = plain.withColumn("block", F.pmod(dealt, F.lit(blocks)))
 
     def send_anchors(table: pa.Table) -> pa.Table:
         anchors, _ = Block(table).anchors()
@@ -353,7 +359,7 @@ _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed"
 
 def _kept_rows(block: Block, removed: np.ndarray, whole_characters: bool) -> pa.Table:
     rows = []
-    for doc_id, a, b in zip(block.ids.tolist(), block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True):
+    for doc_id, a, b in zip(block.names, block.bounds[:-1].tolist(), block.bounds[1:].tolist(), strict=True):
         gone, data = removed[a:b], block.data[a:b]
         if whole_characters and gone.any():
             first = np.flatnonzero(data & 0xC0 != 0x80)
@@ -385,7 +391,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     cut = _judged(docs, _cut_rows, _CUT, "cut_id long, cut_from string, cut_text string")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = rows.join(cut, (F.col("row.doc_id") == F.col("cut_id")) & (F.md5("row.text") == F.col("cut_from")), "left")
+    joined = rows.join(cut, F.col("row.doc_id").eqNullSafe(F.col("cut_id")) & (F.md5("row.text") == F.col("cut_from")), "left")
     new = F.coalesce("cut_text", "row.text")
     changed = {"text": new, "n_chars": F.when(F.col("cut_from").isNull(), F.col("row.n_chars")).otherwise(F.length(new))} \
         if "n_chars" in docs.columns else {"text": new}

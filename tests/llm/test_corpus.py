@@ -229,6 +229,18 @@ def test_repeated_rows_stay_one_document(spark):
     assert corpus_pipeline.cut_repeated_passages(spark, one, "").count() == 3
 
 
+def test_documents_without_an_id(spark):
+    shared = _words(30, 40)
+    rows = [(None, f"{shared} {_words(31, 90)}"), (None, f"{_words(32, 90)} {shared}"), (7, f"{_words(33, 90)} {shared}")]
+    kept = docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        kept = stage(spark, kept, "")
+        assert sorted(r["text"] for r in kept.collect()) == sorted(t for _, t in rows)
+    cut = {(r["doc_id"], shared in r["text"]) for r in without_repeats(kept).collect()}
+    assert cut == {(None, False), (7, True)}
+    assert [r["n_removed"] > 0 for r in repeated_passages(docs).orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(40, 8))
