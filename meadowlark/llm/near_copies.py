@@ -25,8 +25,10 @@ from meadowlark.llm.hashing import mixed, powers, prefix_hashes, stretch_hashes
 from meadowlark.llm.inputs import documents, saved, texts
 
 WORDS, SIMILARITY = 5, 0.8
-#: A pair at the least similarity shares one of 22 sketches of 5 minima with a chance of 0.9998.
+#: A pair at the least similarity shares one of 22 sketches of 5 minima with a chance of 0.9998, with 20 shingles 0.999.
 SKETCHES, MINIMA = 22, 5
+#: Texts of fewer shingles share stretches too. They can only differ at their ends, as a word inside is in five shingles.
+SHORT = 20
 #: Documents and bytes of shingles that a block holds on average, at most.
 BLOCK_DOCUMENTS, BLOCK_BYTES = 512, 1 << 25
 #: Bytes of a text hashed at a time against one hash function rather than all of them.
@@ -61,18 +63,24 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
     return told
 
 
+def stretches(hashes: np.ndarray) -> np.ndarray:
+    """A key for the sequence, and for each without as many shingles at its ends as a near copy can lack."""
+    n, most = len(hashes), int(len(hashes) * (1 - SIMILARITY) + 1e-9)
+    parts = [hashes[i:n - j] for i in range(most + 1) for j in range(most + 1 - i)]
+    return mixed(np.array([(p * powers(len(p) + 1)[1:]).sum(dtype=np.uint64) for p in parts], np.uint64))
+
+
 def sketches(hashes: np.ndarray) -> np.ndarray:
-    """One key for each hash function: its smallest shingles in the order of the text."""
+    """One key for each hash function, its smallest shingles in the order of the text; those of stretches for short texts."""
+    if len(hashes) <= MINIMA:
+        return stretches(hashes)
     told, factors = labelled(hashes), mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
-    if len(told) > MINIMA:
-        step = SKETCHES if len(told) < _LONG else 1
-        picked = np.concatenate([
-            np.sort(np.argpartition(told * factors[i:i + step, None], MINIMA, axis=1)[:, :MINIMA], axis=1)
-            for i in range(0, SKETCHES, step)])
-        values = told[picked]
-    else:
-        values = np.broadcast_to(told, (SKETCHES, len(told)))
-    return mixed((values * powers(MINIMA + 1)[1:values.shape[1] + 1]).sum(axis=1, dtype=np.uint64) + factors)
+    step = SKETCHES if len(told) < _LONG else 1
+    picked = np.concatenate([
+        np.sort(np.argpartition(told * factors[i:i + step, None], MINIMA, axis=1)[:, :MINIMA], axis=1)
+        for i in range(0, SKETCHES, step)])
+    keys = mixed((told[picked] * powers(MINIMA + 1)[1:]).sum(axis=1, dtype=np.uint64) + factors)
+    return np.concatenate((keys, stretches(hashes))) if len(hashes) < SHORT else keys
 
 
 def _needed(total: int | np.ndarray, least: float) -> float | np.ndarray:

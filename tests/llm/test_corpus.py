@@ -190,6 +190,16 @@ def test_near_copies_of_one_text_in_blocks(spark, monkeypatch):
     assert [got[i]["group_id"] for i in range(40)] == group and 1 < len(set(group)) < 40
 
 
+def test_short_texts_with_a_word_added_share_a_key():
+    for n in range(8, 24):
+        for seed in range(200):
+            words = _words(1000 * n + seed, n + 1).split()
+            whole, first, last = (near_copies.shingles(" ".join(w)) for w in (words, words[1:], words[:-1]))
+            for part in (first, last):
+                assert near_copies.similarity(whole, part) >= 0.8
+                assert np.intersect1d(near_copies.sketches(whole), near_copies.sketches(part)).size
+
+
 def test_common_shingles_count_repeats():
     parts = [np.array(p, np.uint64) for p in ([1, 2, 2, 3], [2, 2, 2, 9], [7], [2, 1])]
     assert near_copies.common(parts)[np.triu_indices(4, 1)].tolist() == [2, 0, 2, 0, 1, 0]
