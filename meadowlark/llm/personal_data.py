@@ -28,7 +28,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "credential": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|[0-9a-f]{16,64}+)(?![A-Za-z0-9])",
+    "credential": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|[0-9A-Fa-f]{16,64}+)(?![A-Za-z0-9])",
 }
 #: The kinds whose every confirmed match is reported, whatever its score.
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -110,6 +110,14 @@ def test_personal_data(docs):
     assert hidden[1]["text"] is None and hidden[0] == _by_id(docs)[0]
 
 
+def test_credentials_in_capitals(spark):
+    """The tokens are made up for the test."""
+    texts = ['TOKEN = "9233A8EC5F0B4D7E9233A8EC5F0B4D7E01234567"', "token: 9233a8ec5f0b4d7e", "ORDER 9233A8EC5F0B4D7E"]
+    got = _by_id(personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")))
+    assert [[(s["kind"], s["start"], s["end"]) for s in got[i]["spans"]] for i in range(3)] == [
+        [("credential", 9, 49)], [("credential", 7, 23)], []]
+
+
 def test_quality_ledger(docs):
     rows = ledger(docs)
     kept = {r["doc_id"] for r in rows.where(passes("v1")).collect()}
