@@ -35,7 +35,7 @@ RANGE_CHARS = 1 << 16
 #: Fragments that one join takes.
 JOINED_FRAGMENTS = 16
 #: Links whose distinct pairs are counted together, and distinct words that a worker keeps.
-BLOCK_LINKS, KEPT_WORDS = 4_000_000, 400_000
+BLOCK_LINKS, KEPT_WORDS = 3_000_000, 250_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 _VOID = 1 << 62
