@@ -41,3 +41,21 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], distinct_of: Sequence[str]
         .agg(F.count(F.lit(1)).alias(rows_alias), F.count_distinct(*tuple_col).alias(distinct_alias))
         .where(F.col(rows_alias) >= 2)
     )
+
+
+def key_tests(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Two rows on the key of table ``name``: ``not_null`` counts the rows that lack a key column, ``unique`` the
+    complete key values that several rows hold. A test without failures, as on an empty table, is passed.
+
+    One aggregation per key value serves both tests.
+    """
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    values = df.select(*keys, complete.alias("__complete")).groupBy(*keys, "__complete").agg(F.count(F.lit(1)).alias("__rows"))
+    missing = F.coalesce(F.sum(F.when(~F.col("__complete"), F.col("__rows"))), F.lit(0))
+    repeated = F.count_if(F.col("__complete") & (F.col("__rows") > 1))
+    tests = F.array(F.struct(F.lit("not_null").alias("test"), missing.alias("failures")),
+                    F.struct(F.lit("unique").alias("test"), repeated.alias("failures")))
+    return values.agg(tests.alias("tests")).select(F.inline("tests")).select(
+        F.lit(name).alias("table_name"), "test", "failures", (F.col("failures") == 0).alias("passed"))

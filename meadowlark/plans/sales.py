@@ -85,17 +85,21 @@ def sales_vendor_pairs(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_name(sales: DataFrame) -> DataFrame:
+    """The summed ``amount`` of each product name; sales without a product are left out."""
+    return (
+        typed_sales(sales).where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "product_name").agg(F.sum("sale_amount").alias("amount"))
+    )
+
+
 def sales_report(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     """Total sales per (product_id, product_name, vendor_name), largest first, NaN first, NULL last.
 
     ``total_sales`` skips NULL amounts, is NULL when no amount is numeric and NaN if any is NaN.
     """
-    per_name = (
-        typed_sales(sales).where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "product_name").agg(F.sum("sale_amount").alias("amount"))
-    )
     vendor_names = vendor_columns(vendors).select("product_id", "vendor_name")
-    paired = join_inner(per_name, vendor_names, ["product_id"])
+    paired = join_inner(sales_by_name(sales), vendor_names, ["product_id"])
     report = paired.groupBy("product_id", "product_name", "vendor_name").agg(F.sum("amount").alias("total_sales"))
     return sort_desc(report, "total_sales", REPORT_KEY)
 

@@ -13,7 +13,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meadowlark.functions.json import is_json_object, parse_payload, typed_field
@@ -98,6 +98,27 @@ def late_readings(messages: DataFrame, threshold_seconds: int = 600) -> DataFram
         F.count(F.lit(1)).alias("late_readings"), F.max("delay_seconds").alias("max_delay_seconds"))
 
 
+def outages(messages: DataFrame, silence_seconds: float = 6 * 3600) -> DataFrame:
+    """Periods of more than ``silence_seconds`` without a reading of a sensor; the last one is open
+    (``silent_to`` NULL) where the sensor had fallen silent before the newest reading of all sensors.
+
+    Time is cut into slots of just that length. Readings in one slot can't be too far apart, so a slot
+    keeps only its first and last one, and gaps lie between neighbouring slots. The slots of a busy sensor are
+    reduced inside every task; copies of a reading change nothing.
+    """
+    longest = int(silence_seconds * 1_000_000)
+    at = F.unix_micros("timestamp")
+    slots = complete_readings(messages).groupBy("sensor_id", F.floor(at / F.lit(longest)).alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"))
+    newest = slots.agg(F.max("last")).scalar()
+    following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    gaps = slots.select("sensor_id", "last", following.alias("next"), newest.alias("newest"))
+    silent = F.coalesce("next", "newest") - F.col("last")
+    return gaps.where(silent > longest).select(
+        "sensor_id", F.timestamp_micros("last").alias("silent_from"), F.timestamp_micros("next").alias("silent_to"),
+        (silent / 1_000_000).alias("silent_seconds"))
+
+
 def ingest_readings(spark: SparkSession, records: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Land a stream of topic records (``value`` holding the JSON payload) in a typed silver table."""
     return stream_json_messages(
@@ -136,6 +157,11 @@ def sensor_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_readings(read_messages(spark, tables_dir))
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str, silence_seconds: float = 6 * 3600) -> DataFrame:
+    """Silent periods of every sensor in the stored messages."""
+    return outages(read_messages(spark, tables_dir), silence_seconds)
+
+
 def sensor_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily statistics per sensor over the deduplicated stored readings."""
     return daily_stats(readings_dedup(read_messages(spark, tables_dir)))
@@ -185,6 +211,13 @@ SELECT sensor_id, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date, COUN
        MAX(temperature) AS max_temperature, AVG(humidity) AS avg_humidity
 FROM ({_DEDUP}) GROUP BY 1, 2"""
 
+SENSOR_OUTAGES_SQL = f"""
+SELECT sensor_id, timestamp AS silent_from, silent_to,
+       (epoch_us(coalesce(silent_to, newest)) - epoch_us(timestamp)) / 1000000.0 AS silent_seconds
+FROM (SELECT sensor_id, timestamp, lead(timestamp) OVER (PARTITION BY sensor_id ORDER BY timestamp) AS silent_to,
+             max(timestamp) OVER () AS newest FROM ({_DEDUP}))
+WHERE epoch_us(coalesce(silent_to, newest)) - epoch_us(timestamp) > 21600000000"""
+
 SENSOR_LATE_READINGS_SQL = f"""
 SELECT sensor_id, CAST(timezone('UTC', timestamp) AS DATE) AS reading_date, COUNT(*) AS late_readings,
        MAX(delay_seconds) AS max_delay_seconds
