@@ -74,6 +74,18 @@ def partitioned_write(df: DataFrame, target: str, columns: Sequence[str], mode:
         writer.save(target)
 
 
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Write ``df`` to a partitioned table, replacing just the partitions that its rows belong to."""
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def truncate_reload(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Empty a table and load ``df`` into it, keeping its definition; create it on the first run."""
     if spark.catalog.tableExists(name):

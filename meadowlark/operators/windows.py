@@ -5,9 +5,9 @@ A single key may hold a large share of all rows (NULL keys form one group too).
 
 * :func:`dedup_by_key` keeps one whole row per key with an aggregate (``min`` of a struct),
   whose map-side partial step reduces a hot key to one row per task before the shuffle.
-* :func:`row_number_by_key` numbers rows in two phases: within (key, content-hash salt)
-  sub-groups, then shifts each sub-group by the row count of the sub-groups before it. The
-  shuffle is spread over the salts and only per-sub-group totals are combined per key.
+* :func:`row_number_by_key` sorts rows into ranges, so that a hot key spans several of them. It numbers
+  rows within each range and shifts them by the key's rows in the ranges before. Only the ranges'
+  totals are combined per key.
 
 Two plan-shaping helpers used with them live here too: :func:`evaluate_once` keeps an expensive
 derived column from being recomputed in pushed-down filters, and :func:`spread_small_input`
@@ -21,8 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meadowlark.workspace import written_once
+
 _KEY = "__key"
-_SALT = "__salt"
+_RANGE = "__range"
 _COPIES = "__copies"
 _END = "__end"
 _ROWS = "__rows"
@@ -37,38 +39,28 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
 
 
 def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (),
-                      alias: str = "row_num", salts: int | None = None,
-                      chunk_rows: int = 1_000_000) -> DataFrame:
-    """Number the rows of each key group 1..n. NULL keys form one group.
-
-    Rows are numbered by ``order`` and then the remaining columns within salted sub-groups, and
-    sub-groups follow one another in salt order, so ``order`` ranks rows only within a sub-group.
-    Every step depends on row contents alone, so any recomputation gives the same numbers.
+                      alias: str = "row_num", chunk_rows: int = 1_000_000) -> DataFrame:
+    """Number the rows of each key group 1..n, by ``order`` and then by the remaining columns. NULL keys form
+    one group.
 
     1. Identical rows collapse into one row with a multiplicity (map-side, so a hot run of copies
        costs nothing to shuffle).
-    2. Distinct rows are salted by a hash of their contents into ``salts`` sub-groups per key
-       (default: the input's partition count, which grows with the data) and numbered there.
-    3. Per-sub-group totals, at most ``salts`` per key, give each sub-group its offset.
+    2. Distinct rows are sorted into ranges over key and order, written once, and numbered per key and range.
+    3. A key's totals, at most one for each range, give each range its offset.
     4. Each distinct row expands back into its copies; runs longer than ``chunk_rows`` are cut
        into chunks spread over tasks before rows are generated.
     """
     columns = df.columns
-    others = [c for c in columns if c not in keys]
-    salts = salts or max(1, _partition_count(df) or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    distinct = (
-        df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
-        .withColumn(_KEY, F.struct(*keys))
-        .withColumn(_SALT, F.pmod(F.xxhash64(*columns), F.lit(salts)))
-    )
-    local_order = [*_cols(order), *[F.col(c) for c in others]]
-    running = Window.partitionBy(_KEY, _SALT).orderBy(*local_order).rowsBetween(Window.unboundedPreceding, 0)
+    by = [*_cols(order), *[F.col(c) for c in columns if c not in keys]]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES)).withColumn(_KEY, F.struct(*keys))
+    distinct = written_once(counted.repartitionByRange(_KEY, *by).withColumn(_RANGE, F.spark_partition_id()))
+    running = Window.partitionBy(_KEY, _RANGE).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
     ranged = distinct.withColumn(_END, F.sum(_COPIES).over(running))
-    totals = distinct.groupBy(_KEY, _SALT).agg(F.sum(_COPIES).alias(_ROWS))
-    before = Window.partitionBy(_KEY).orderBy(_SALT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_KEY, _SALT, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
+    totals = distinct.groupBy(_KEY, _RANGE).agg(F.sum(_COPIES).alias(_ROWS))
+    before = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_KEY, _RANGE, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
     first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + 1
-    placed = ranged.join(offsets, [_KEY, _SALT], "inner").select(*columns, _COPIES, first.alias(_FIRST))
+    placed = ranged.join(offsets, [_KEY, _RANGE], "inner").select(*columns, _COPIES, first.alias(_FIRST))
     chunked = placed.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0), F.floor((F.col(_COPIES) - 1) / chunk_rows))))
     spread = chunked.repartition(F.col(_CHUNK), *[F.col(c) for c in columns])
     low = F.col(_FIRST) + F.col(_CHUNK) * chunk_rows

@@ -9,17 +9,14 @@ Every load is a full staging file of ``emp_no``, ``emp_name``, ``emp_age`` plus
 4. upserts into the curated table: matching keys are replaced, new keys inserted, nothing
    deleted; NULL keys never match, so each run's NULL-key row is added again.
 
-Without a transactional table format the curated table is copy-on-write: each run writes a new
-version folder and then points the table at it (``ALTER TABLE ... SET LOCATION``); that change is
-the commit. A failed run leaves the previous version in place, and the current location tells which
-load was applied last, so a stopped replay resumes at the first load not yet applied. A small log
-table keeps an audit trail of the runs.
+The curated table is partitioned by a hash of the employee number, and a run rewrites only the parts that its
+employees fall into. Rows without a number, which nothing can match, have a part for each load. Writing a load
+again therefore gives the same table: a run that dies half-way is repeated, since the log of applied loads is
+written last.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,13 +24,15 @@ from pyspark.sql import functions as F
 
 from meadowlark.operators.catalog import create_schema, resolve_schema_name
 from meadowlark.operators.merge import upsert_by_key
-from meadowlark.operators.sinks import append_load, current_load, load_history, truncate_reload
+from meadowlark.operators.sinks import append_load, current_load, load_history, replace_partitions, truncate_reload
 from meadowlark.operators.windows import dedup_by_key, row_number_by_key
 from meadowlark.sources.tables import read_input
 from meadowlark.workspace import Workspace, new_workspace
 
 STAFF_COLUMNS = ["emp_no", "emp_name", "emp_age", "load_no", "loaded_at"]
 CURATED_COLUMNS = ["emp_no", "emp_name", "emp_age", "batch_nbr", "created_at", "updated_at"]
+#: Column that names a curated row's part of the table, and the number of parts.
+PART, PARTS = "emp_part", 16
 CURATED_SCHEMA = "emp_no BIGINT, emp_name STRING, emp_age INT, batch_nbr INT, created_at TIMESTAMP, updated_at TIMESTAMP"
 
 
@@ -63,8 +62,9 @@ class EmployeeCuration:
     """Staging and curated tables of one deployment, and the runs that feed them."""
 
     def __init__(self, spark: SparkSession, workspace: Workspace, curated_alias: str = "staff_curated",
-                 custom_schema: str | None = None, default_schema: str | None = None):
+                 custom_schema: str | None = None, default_schema: str | None = None, parts: int = PARTS):
         self.spark = spark
+        self.parts = parts
         self.ws = workspace
         self.staging = workspace.table("staff_staging")
         self.log = workspace.table("curation_log")
@@ -74,44 +74,33 @@ class EmployeeCuration:
         self.curated = f"{schema}.{curated_alias}"
 
     def applied_loads(self) -> int:
-        """Largest load number already applied (0 before the first run).
-
-        The curated table's location names the version folder of the last applied load, so the
-        location change is the one commit point of a run: a run that dies before it leaves the
-        previous version current, and a rerun writes a fresh folder instead of the one being read.
-        """
-        if not self.spark.catalog.tableExists(self.curated):
+        """Largest load number already applied (0 before the first run)."""
+        if not self.spark.catalog.tableExists(self.log):
             return 0
-        location = (
-            self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.curated}")
-            .where(F.col("col_name") == "Location").first()["data_type"]
-        )
-        found = re.search(r"/v(\d{6,})-[0-9a-f]+/?$", location)
-        return int(found.group(1)) if found else 0
+        return self.spark.table(self.log).agg(F.max("load_no")).first()[0] or 0
 
     def run(self, load: DataFrame, load_no: int, batch_nbr: int = 1, clock: Column | None = None) -> DataFrame:
         """Stage ``load``, dedup, stamp and upsert it; return the curated table afterwards."""
         truncate_reload(self.spark, load.select(*STAFF_COLUMNS), self.staging)
-        # Stored once: the upsert reads it twice (keys and rows), a lost executor must not change
+        # Stored once: the upsert reads it several times, a lost executor must not change
         # it half-way, and the audit clock must hold one value for the whole run.
         stamped = stamp_audit(one_row_per_employee(self.spark.table(self.staging)), batch_nbr, clock)
-        stamped.write.mode("overwrite").saveAsTable(self.source)
+        part = F.pmod(F.xxhash64("emp_no"), F.lit(self.parts)).cast("int")
+        stamped.withColumn(PART, F.when(F.col("emp_no").isNull(), -1 - load_no).otherwise(part)) \
+            .write.mode("overwrite").saveAsTable(self.source)
         source = self.spark.table(self.source)
-        version = self.ws.path("curated", f"v{load_no:06d}-{uuid.uuid4().hex[:8]}")
-        if self.spark.catalog.tableExists(self.curated):
-            merged = upsert_by_key(self.spark.table(self.curated), source, ["emp_no"])
-            merged.write.mode("overwrite").parquet(version)
-            self.spark.sql(f"ALTER TABLE {self.curated} SET LOCATION '{version}'")
-            self.spark.catalog.refreshTable(self.curated)
-        else:
-            source.write.mode("overwrite").parquet(version)
-            self.spark.sql(
-                f"CREATE TABLE {self.curated} ({_ddl(source)}) USING parquet LOCATION '{version}'"
-            )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.curated} ({CURATED_SCHEMA}, {PART} INT) USING parquet PARTITIONED BY ({PART})")
+        touched = [r[0] for r in source.where("emp_no IS NOT NULL").select(PART).distinct().collect()]  # numbers of parts
+        target = self.spark.table(self.curated).where(F.col(PART).isin(touched))
+        replace_partitions(upsert_by_key(target, source, ["emp_no"]).hint("rebalance", PART), self.curated)
         self.spark.createDataFrame([(load_no,)], "load_no INT").withColumn(
             "applied_at", F.current_timestamp()
         ).write.mode("append").saveAsTable(self.log)
-        return self.spark.table(self.curated)
+        return self.curated_rows()
+
+    def curated_rows(self) -> DataFrame:
+        """The curated table without the column that names its parts."""
+        return self.spark.table(self.curated).select(*CURATED_COLUMNS)
 
     def replay(self, staff: DataFrame, upto: int | None = None, batch_nbr: int = 1) -> DataFrame:
         """Apply every load in load order up to ``upto``, each stamped with its own ``loaded_at``,
@@ -124,16 +113,12 @@ class EmployeeCuration:
             self.run(staff.where(F.col("load_no") == load_no), load_no, batch_nbr, clock=F.col("loaded_at"))
         if not self.spark.catalog.tableExists(self.curated):
             return self.spark.createDataFrame([], CURATED_SCHEMA)
-        return self.spark.table(self.curated)
+        return self.curated_rows()
 
     def staging_rows(self) -> DataFrame:
         return self.spark.table(self.staging)
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
 # ---------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------

@@ -41,6 +41,8 @@ LOG = logging.getLogger(__name__)
 REPORT_KEY = ("product_id", "product_name", "vendor_name")
 REPORT_SCHEMA = "product_id INT, product_name STRING, vendor_name STRING, total_sales DOUBLE"
 ACTIVE = "A"
+#: Text in both inputs, even where every value looks like a number.
+NAMES = ("product_name", "vendor_name", "status")
 
 # ---------------------------------------------------------------------------------------------
 # Transforms
@@ -162,8 +164,8 @@ def product_name_variants(sales: DataFrame) -> DataFrame:
 def sales_report_job(spark: SparkSession, sales_csv: str, vendors_csv: str, output_dir: str) -> DataFrame:
     """Read both CSV inputs (header, inferred types), write the report as CSV replacing
     ``output_dir``, and return the written report in order."""
-    report = sales_report(read_csv_inferred(spark, sales_csv),
-                          read_csv_inferred(spark, vendors_csv))
+    report = sales_report(read_csv_inferred(spark, sales_csv, text_columns=NAMES),
+                          read_csv_inferred(spark, vendors_csv, text_columns=NAMES))
     csv_write(report, output_dir)
     return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales", REPORT_KEY)
 
@@ -173,8 +175,8 @@ def sales_report_tables_job(spark: SparkSession, sales_csv: str, vendors_csv: st
     """Load both CSV inputs into zstd tables ``sales_bucket`` and ``vendor_bucket`` (replacing
     them), then report from the stored tables only and write the report as CSV."""
     sales_table, vendor_table = f"{database}.sales_bucket", f"{database}.vendor_bucket"
-    table_create_or_replace(spark, typed_sales(read_csv_inferred(spark, sales_csv)), sales_table)
-    table_create_or_replace(spark, vendor_columns(read_csv_inferred(spark, vendors_csv)), vendor_table)
+    table_create_or_replace(spark, typed_sales(read_csv_inferred(spark, sales_csv, text_columns=NAMES)), sales_table)
+    table_create_or_replace(spark, vendor_columns(read_csv_inferred(spark, vendors_csv, text_columns=NAMES)), vendor_table)
     report = sales_report(spark.table(sales_table), spark.table(vendor_table))
     csv_write(report, output_dir)
     return sort_desc(read_csv_back(spark, output_dir, REPORT_SCHEMA), "total_sales", REPORT_KEY)

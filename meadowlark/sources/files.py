@@ -9,10 +9,11 @@ fields (and a literal ``\\N``) are NULL. No reader trims white space.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Reader options that keep text exactly as written (see module docstring).
 TEXT_PRESERVING = {
@@ -25,8 +26,10 @@ TEXT_PRESERVING = {
 QUOTES_ONLY = {"escape": '"'}
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header. Types are inferred unless ``schema`` is given.
+def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                      text_columns: Collection[str] = ()) -> DataFrame:
+    """CSV with a header. Types are inferred unless ``schema`` is given; ``text_columns`` stay text in any case, so
+    that a name such as ``007`` keeps its zeros.
 
     Inference reads every row once before the job proper, since a type guessed from some rows can turn
     later values into NULL; with a known schema pass it instead and the extra pass disappears.
@@ -34,7 +37,11 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str |
     reader = spark.read.options(header="true", **TEXT_PRESERVING)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    inferred = reader.option("inferSchema", "true").csv(path)
+    if not text_columns:
+        return inferred
+    fields = [StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred.schema]
+    return reader.option("inferSchema", "false").schema(StructType(fields)).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str,
@@ -70,16 +77,18 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     column is selected; hidden files (``.`` or ``_`` prefixes) and empty files are skipped.
     """
     root = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    base = folder.rstrip("/")
-    # Spark reports fully qualified URIs (file:/..., hdfs://...); strip everything up to the folder.
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(_strip_scheme(base)) + "/", "")
     return root.select(
-        relative.alias("path"),
+        relative_path(F.col("path"), folder).alias("path"),
         F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
         F.col("length").cast("bigint").alias("size"),
     )
 
 
+def relative_path(path: Column, folder: str) -> Column:
+    """``path``, fully qualified as Spark reports it (``file:/...``, ``hdfs://...``), from ``folder`` on."""
+    return F.regexp_replace(path, r"^.*?" + re.escape(_strip_scheme(folder.rstrip("/"))) + "/", "")
+
+
 def _strip_scheme(path: str) -> str:
     if "://" in path:
         path = path.split("://", 1)[1]

@@ -9,21 +9,24 @@ scheduled jobs; a long-running deployment would use a processing-time trigger in
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meadowlark.sources.files import QUOTES_ONLY, TEXT_PRESERVING
+from meadowlark.sources.files import QUOTES_ONLY, TEXT_PRESERVING, file_manifest, relative_path
 
+LOG = logging.getLogger(__name__)
 
-def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
-                     text_preserving: bool = True, archive_dir: str | None = None,
+
+def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str, text_preserving: bool = True,
                      max_files_per_trigger: int | None = None, check_header: bool = False) -> DataFrame:
     """Stream CSV files with a header under ``folder`` (sub-folders included).
 
-    With ``archive_dir`` each file is moved there (keeping its path) after its batch commits.
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is taken in steps.
     Columns are bound by position; with ``check_header`` a file whose header names them otherwise stops the stream,
     so no value is stored under a wrong name.
@@ -36,8 +39,6 @@ def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
         reader = reader.options(**TEXT_PRESERVING)
     else:
         reader = reader.options(**QUOTES_ONLY)
-    if archive_dir:
-        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
     return reader.csv(folder)
 
 
@@ -94,3 +95,41 @@ def stream_to_table(stream: DataFrame, table: str, checkpoint: str, partition_by
     if available_now:
         query.awaitTermination()
     return query
+
+
+def stream_in_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Give every micro-batch present, with its number, to ``store``, and wait until done. After a failure the last
+    batch may come again with the same number and rows."""
+    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def archive_ingested(spark: SparkSession, folder: str, archive_dir: str, checkpoint: str) -> int:
+    """Move every file of ``folder`` that the stream of ``checkpoint`` has committed to the same relative path
+    under ``archive_dir``; return how many were moved.
+
+    The stream's own log says which files it took and in which batch. Files of a batch that isn't committed stay,
+    as do files that have landed since; a run that stops midway leaves the rest to the next one. A move is one
+    rename in the file system. No file is replaced: one whose name is taken in the archive stays where it is.
+    """
+    committed = [int(r.name) for r in file_manifest(spark, f"{checkpoint}/commits").collect() if r.name.isdigit()]
+    if not committed:
+        return 0
+    entry = F.from_json("value", "path STRING, batchId LONG")
+    taken = spark.read.option("recursiveFileLookup", "true").text(f"{checkpoint}/sources/0").select(entry.alias("e")) \
+        .where(F.col("e.batchId") <= max(committed))
+    name = F.url_decode(F.replace(F.col("e.path"), F.lit("+"), F.lit("%2B")))
+    here = file_manifest(spark, folder).select("path")
+    names = here.join(taken.select(relative_path(name, folder).alias("path")), "path", "left_semi").toLocalIterator()
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path_of = jvm.org.apache.hadoop.fs.Path
+    files, moved = path_of(folder).getFileSystem(settings), 0
+    for (path,) in names:
+        target = path_of(f"{archive_dir.rstrip('/')}/{path}")
+        files.mkdirs(target.getParent())
+        if not files.exists(target) and files.rename(path_of(f"{folder.rstrip('/')}/{path}"), target):
+            moved += 1
+        else:
+            LOG.warning("%s stays in %s: the archive has a file of that name", path, folder)
+    return moved

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meadowlark.operators.catalog import replace_annotated_table
 
 
-def stream_from_table(spark: SparkSession, name: str) -> DataFrame:
-    """Rows newly appended to an upstream table, as a stream."""
-    return spark.readStream.table(name)
+def stream_from_table(spark: SparkSession, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows newly appended to an upstream table, as a stream; ``max_files_per_trigger`` bounds each micro-batch."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.table(name)
 
 
 def stream_static_join(stream: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -73,3 +73,11 @@ def named_workspace(spark: SparkSession, name: str, root: str | None = None) ->
     database = f"ml_{_slug(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
     return Workspace(root=folder, database=database)
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` stored under the shared checkpoint folder and read from there: every later use sees the same rows in
+    the same place, also after an executor is lost."""
+    path = f"{checkpoint_root(df.sparkSession)}/meadowlark/written-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -105,8 +105,10 @@ def test_resume_after_a_run_died_before_its_log_entry(spark, sf):
     staff = E.staff_loads(spark, sf)
     curation = E.EmployeeCuration(spark, ws)
     curation.replay(staff, upto=2)
-    # Simulate a run that committed its version but died before writing its audit entry.
-    spark.sql(f"TRUNCATE TABLE {curation.log}")
+    # Simulate a run that stored its rows but died before its log entry.
+    curation.run(staff.where("load_no = 3"), 3, clock=F.col("loaded_at"))
+    applied = spark.createDataFrame([(1,), (2,)], "load_no INT").withColumn("applied_at", F.current_timestamp())
+    applied.write.mode("overwrite").saveAsTable(curation.log)
     assert curation.applied_loads() == 2
     final = E.EmployeeCuration(spark, ws).replay(staff)
     assert_same_rows(final, E.CURATE_EMPLOYEES_REPLAY_SQL, sf)
@@ -126,3 +128,19 @@ def test_current_load_view_follows_new_loads(spark, sf):
     current = spark.table(f"{ws.database}.staff_current")
     assert current.count() == staff.where(F.col("load_no") == newest).count()
     assert {r.load_no for r in current.select("load_no").distinct().collect()} == {newest}
+
+
+def test_a_small_load_leaves_other_parts_alone(spark, sf):
+    curation = E.EmployeeCuration(spark, new_workspace(spark, "parts_test"))
+    staff = E.staff_loads(spark, sf)
+    curation.replay(staff, upto=1)
+
+    def files():
+        rows = spark.table(curation.curated).select(E.PART, F.input_file_name().alias("file")).distinct().collect()
+        return {r[0]: r.file for r in rows}
+
+    before = files()
+    curation.run(staff.where("load_no = 2 AND emp_no IS NOT NULL").orderBy("emp_no").limit(1), 2)
+    after = files()
+    assert len(before) > 8
+    assert len(before.items() - after.items()) == 1

@@ -103,6 +103,29 @@ def test_stream_archives_and_takes_late_file(spark, scratch):
     assert L.landing_stream(spark, *args).count() == second
 
 
+def _files(folder: str) -> set[str]:
+    return {os.path.relpath(os.path.join(d, f), folder) for d, _, names in os.walk(folder) for f in names if not f.startswith(".")}
+
+
+def test_every_ingested_file_is_archived_at_its_relative_path(spark, scratch):
+    landing_dir, archive = os.path.join(scratch, "in"), os.path.join(scratch, "kept", "archive")
+    names = {"a.csv", "day 1/b+c.csv", "day%201/ü.csv"}
+    for name in (*names, "taken.csv"):
+        os.makedirs(os.path.dirname(os.path.join(landing_dir, name)), exist_ok=True)
+        with open(os.path.join(landing_dir, name), "w", encoding="utf-8") as fh:
+            fh.write("column1,column2\n1,x\n")
+    os.makedirs(archive)
+    with open(os.path.join(archive, "taken.csv"), "w", encoding="utf-8") as fh:
+        fh.write("an earlier file of that name")
+    ws = new_workspace(spark, "archive_test")
+    for _ in range(2):
+        assert L.landing_stream(spark, landing_dir, archive, ws.table("rows"), ws.path("checkpoint")).count() == 4
+        assert _files(archive) == names | {"taken.csv"}
+        assert _files(landing_dir) == {"taken.csv"}
+    with open(os.path.join(archive, "taken.csv"), encoding="utf-8") as fh:
+        assert fh.read() == "an earlier file of that name"
+
+
 def test_bad_lines_match_reference_sql(spark, sf, odd):
     for tables in (sf, odd):
         got = normalize(L.bad_lines(spark.read.parquet(f"{tables}/landed_lines.parquet")).collect())

@@ -7,6 +7,8 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from meadowlark.operators.aggregates import row_count
 from meadowlark.operators.merge import merge_columns, upsert_by_key
 from meadowlark.operators.windows import dedup_by_key, latest_by_key, row_number_by_key
@@ -79,6 +81,23 @@ def test_latest_and_row_numbers(spark, data):
     assert Counter((r.k, r.name, r.v) for r in numbered) == Counter(data)
 
 
+@SETTINGS
+@given(data=rows)
+def test_row_numbers_follow_the_given_order(spark, data):
+    numbered = row_number_by_key(spark.createDataFrame(data, SCHEMA).repartition(3), ["k"], order=[F.col("v").desc_nulls_last()]).collect()
+    for key in {r.k for r in numbered}:
+        values = [r.v for r in sorted((r for r in numbered if r.k == key), key=lambda r: r.row_num)]
+        assert values == sorted(values, key=lambda v: (v is None, -(v or 0)))
+    assert Counter((r.k, r.name, r.v) for r in numbered) == Counter(data)
+
+
+def test_row_numbers_follow_the_order_over_a_whole_hot_key(spark):
+    ids = spark.range(4000, numPartitions=8).select(F.when(F.col("id") % 9 > 0, 1).alias("k"), F.pmod(F.xxhash64("id"), F.lit(10_000)).alias("v"))
+    numbered = [(r.row_num, r.v) for r in row_number_by_key(ids, ["k"], order=["v"]).collect() if r.k == 1]
+    assert [v for _, v in sorted(numbered)] == sorted(v for _, v in numbered)
+    assert sorted(n for n, _ in numbered) == list(range(1, len(numbered) + 1))
+
+
 def test_row_count_on_empty_input(spark):
     out = row_count(spark.createDataFrame([], SCHEMA)).collect()
     assert [(r.n, r.has_data) for r in out] == [(0, False)]

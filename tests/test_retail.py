@@ -95,10 +95,31 @@ def test_small_micro_batches_give_the_same_tables(spark, sf):
     _land(spark, sf, ws)
     p = R.RetailPipeline(spark, ws, max_files_per_trigger=5)
     p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
+    assert p.spark.table(p.silver).agg(F.count_distinct(R.BATCH)).first()[0] > 1
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
     assert_same_rows(p.expectation_counts(), R.ORDER_EXPECTATION_COUNTS_SQL, sf)
 
 
+def test_a_repeated_batch_changes_neither_rows_nor_counts(spark, odd):
+    ws = new_workspace(spark, "retail_repeated")
+    _land(spark, odd, ws)
+    p = R.RetailPipeline(spark, ws)
+    p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
+    orders = spark.table(p.orders)
+
+    def state():
+        return p.silver_rows().count(), p.expectation_counts().collect()
+
+    first = state()
+    p.store_batch(orders, 0)  # as after a failure between storing a batch and its checkpoint
+    assert state() == first
+    p.store_batch(orders.limit(10), 1)
+    second = state()
+    assert second != first
+    p.store_batch(orders.limit(10), 1)
+    assert state() == second
+
+
 def test_rerun_adds_nothing_and_new_file_adds_its_rows(spark, sf):
     ws = new_workspace(spark, "retail_incremental")
     cutoff = dt.date(2026, 4, 1)
@@ -131,7 +152,7 @@ def test_first_run_before_any_file_lands(spark, sf):
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
 
 
-def test_silver_join_without_broadcast_and_few_files_per_date(spark, sf):
+def test_silver_join_without_broadcast_and_one_file_per_small_date(spark, sf):
     ws = new_workspace(spark, "retail_shuffled")
     _land(spark, sf, ws)
     p = R.RetailPipeline(spark, ws)
@@ -143,7 +164,7 @@ def test_silver_join_without_broadcast_and_few_files_per_date(spark, sf):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
     files = spark.table(p.silver).select("order_date", F.input_file_name().alias("file")).distinct()
-    assert files.groupBy("order_date").count().agg(F.max("count")).first()[0] <= R.FILES_PER_DATE
+    assert files.groupBy("order_date").count().agg(F.max("count")).first()[0] == 1
 
 
 def test_file_with_reordered_header_stops_the_stream(spark):

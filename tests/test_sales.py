@@ -134,3 +134,10 @@ def test_active_vendor_lookup_refresh_and_export(spark, sf):
     exported = lookup.export_json().first()[0]
     assert exported.startswith("{") and '"status":"A"' in exported
     assert lookup.refresh().count() == n
+
+
+def test_names_made_of_digits_stay_text(spark, scratch):
+    csv_write(spark.createDataFrame([(1, "007", "2.5")], "product_id INT, product_name STRING, sale_amount STRING"), f"{scratch}/sales")
+    csv_write(spark.createDataFrame([(1, "0010", "A")], "product_id INT, vendor_name STRING, status STRING"), f"{scratch}/vendors")
+    report = S.sales_report_job(spark, f"{scratch}/sales", f"{scratch}/vendors", f"{scratch}/report")
+    assert [tuple(r) for r in report.collect()] == [(1, "007", "0010", 2.5)]
