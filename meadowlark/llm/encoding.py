@@ -22,8 +22,6 @@ from functools import lru_cache
 #: Distinct pieces a worker keeps; beyond that it starts anew.
 KEPT_PIECES = 700_000
 _PUNCTUATION = ".,;:!?"
-#: Runs of white space whose tokens depend on more than the next character.
-_WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 _CUT = re.compile(r"(?<=\S)(?=\s)")
 #: Latin letters and marks whose lower-casing, composition and white space need no context.
 _PLAIN = re.compile("[\t-\r -~\u00a1-\u012f\u0131-\u024f\u2010-\u2027\u20ac]*")
@@ -50,13 +48,15 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = self.tokenizer.normalizer is None
+        #: Runs of white space whose tokens depend on more than the next character. A special string ends a text.
+        self.wide_space = re.compile("|".join([r"\s\s(?:\s|\Z", *map(re.escape, self.special)]) + ")")
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """The parts of ``text`` that are tokenized independently of one another."""
         if self.keeps_space:
-            if "\x1f" in text or _WIDE_SPACE.search(text):
+            if "\x1f" in text or self.wide_space.search(text):
                 return _CUT.split(text)
             return text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
         if _PLAIN.fullmatch(text):

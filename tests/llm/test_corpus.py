@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meadowlark.llm import near_copies
-from meadowlark.llm.encoding import tokenizer_path
+from meadowlark.llm.encoding import text_encoder, tokenizer_path
 from meadowlark.llm.license_notices import LEAST_COVERAGE, NOTICES, NoticeFinder, license_notices
 from meadowlark.llm.near_copies import near_copy_groups
 from meadowlark.llm.packing import pack
@@ -58,6 +58,14 @@ def test_token_counts(docs):
     assert [got[i]["n_tokens"] for i in range(len(TEXTS))] == [len(_ids("byte_bpe_50k.json", t)) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_texts_with_white_space_and_special_strings(name):
+    own, library, draw = text_encoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name)), random.Random(7)
+    parts = ["a", " b", "\n", " ", "  ", "\t", "<|endoftext|>", "<|startoftext|>", "é", "\u3000", ".", "İ", "1", "'s", " The", "\r"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 7))) for _ in range(30_000)]
+    assert own.count(texts) == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_places_every_token_once(docs):
     rows = pack(docs, tokenizer_path("word_bpe_49k.json"), capacity=256).collect()
     whole = {i: _ids("word_bpe_49k.json", t) + [0] for i, t in enumerate(TEXTS)}
@@ -84,21 +92,35 @@ def test_token_files_give_ids_back(docs, scratch):
 
 
 def test_unigram_equals_the_library(docs, scratch):
-    """The vocabulary's scores are raised to at least -40000, where the library's single precision is exact."""
+    """The library gets the same pieces with the same log scores, as a unigram model. It adds up scores in single
+    precision, which tells close sums apart only in short texts, and equal ones by chance: `g gg` is as good as `gg g`."""
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-    assert all(r["round_trip"] for r in encode_pieces(docs, tokenizer_path("piece_bpe_32k.model")).collect())
+    path = tokenizer_path("piece_bpe_32k.model")
+    assert all(r["round_trip"] for r in encode_pieces(docs, path, ranked=True).collect())
+    own = unigram_model(path, ranked=True)
     model = sentencepiece_model_pb2.ModelProto()
-    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+    with open(path, "rb") as file:
         model.ParseFromString(file.read())
     model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
-    for piece in model.pieces:
-        piece.score = max(piece.score, -40000.0)
+    for i, score in zip(own.ids, own.scores, strict=True):
+        model.pieces[i].score = score
     with open(f"{scratch}/unigram.model", "wb") as file:
         file.write(model.SerializeToString())
-    library, own = SentencePieceProcessor(model_file=f"{scratch}/unigram.model"), unigram_model(f"{scratch}/unigram.model")
-    for text in [t for t in TEXTS if t and "▁" not in t]:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text)
+    library = SentencePieceProcessor(model_file=f"{scratch}/unigram.model")
+    for text in {" ".join(words[i:i + 3]) for t in TEXTS if t for words in [t.replace("▁", "").split(" ")] for i in range(len(words))}:
+        if len(text) < 100:
+            assert sorted(np.frombuffer(own.encode(text), "<u4").tolist()) == sorted(library.encode(text))
+
+
+def test_words_solved_together_equal_single_ones():
+    model = unigram_model(tokenizer_path("piece_bpe_32k.model"), ranked=True)
+    draw = random.Random(4)
+    words = {"".join(draw.choices("▁aeinrst日é😀\udc00 \n", k=draw.randint(1, 12))) for _ in range(3000)}
+    model.known.clear()
+    model.learn(words)
+    for word in words:
+        assert np.frombuffer(model.known[word], "<u4").tolist() == model.segment(word)
 
 
 def test_personal_data(docs):
