@@ -1,10 +1,13 @@
 """Vectors that point nearly the same way, linked over one small-world graph for each shard.
 
-Vectors are dealt to shards of about ``SHARD_VECTORS`` by a hash of their id. Each shard gets a hierarchical navigable
-small-world graph. Every shard is then searched with the vectors of every shard: a pair of shards is one task, which
-searches both ways. Beams are widened for vectors whose whole beam is similar enough, and for all of them until a
-brute-force audit of some finds ``AUDIT_RECALL`` of the links. Found pairs count after their cosine is
-computed in double precision.
+Vectors are dealt to shards of about ``SHARD_VECTORS`` by their length and a hash of their id. Each shard gets a
+hierarchical navigable small-world graph. Every shard is then searched with the vectors of every shard of that length: a
+pair of shards is one task, which searches both ways. Beams are widened for vectors whose whole beam is similar enough.
+
+An audit sets the beam of a search. It takes some of the search's own vectors, and probes made from nodes of the graph
+by turning them until they are barely similar enough, so there is always something to find. Brute force says what that
+is, and the beam widens until ``AUDIT_RECALL`` of it is found; if even the widest beam fails, the search itself goes by
+brute force. Found pairs count after their cosine is computed in double precision.
 
 A task returns how many links each vector has and links that join the same vectors together, not all pairs, so a large
 group of similar vectors costs no more rows than its members.
@@ -24,10 +27,10 @@ from meadowlark.llm.inputs import saved
 from meadowlark.workspace import table_path
 
 COSINE = 0.9
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 16384
 #: Neighbours of a node, twice as many on the lowest layer; beam while building and at first while searching.
 NEIGHBOURS, BUILD_BEAM, BEAM = 12, 48, 24
-#: Vectors searched in step, and how many of each search are checked by brute force.
+#: Vectors searched in step, and how many of each search, and as many probes, are checked by brute force.
 TOGETHER, AUDITED, AUDIT_RECALL = 512, 64, 0.99
 
 
@@ -130,19 +133,40 @@ class SmallWorld:
 
     def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a node of at least ``least`` similarity, as two arrays."""
-        audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        truth = self.vectors @ queries[audited].T >= least
+        width = self.audited_beam(queries, least)
+        pairs = []
+        for i in range(0, len(queries), TOGETHER):
+            some = queries[i:i + TOGETHER]
+            if width:
+                pairs.append(self._pairs(some, i, width, least))
+            else:
+                query, node = np.nonzero(some @ self.vectors.T >= least)
+                pairs.append((i + query, node))
+        return tuple(np.concatenate(c) for c in zip(*pairs, strict=True))
+
+    def probes(self, least: float) -> np.ndarray:
+        """Vectors whose similarity to some node is just ``least``."""
+        rng = np.random.default_rng(len(self.vectors))
+        nodes = self.vectors[rng.integers(0, len(self.vectors), AUDITED)]
+        aside = rng.normal(size=nodes.shape)
+        aside -= np.einsum("ij,ij->i", aside, nodes)[:, None] * nodes
+        length = np.linalg.norm(aside, axis=1, keepdims=True)
+        turned = least * nodes + (1 - least ** 2) ** 0.5 * aside / np.maximum(length, 1e-9)
+        return np.where(length > 1e-6, turned, nodes).astype(np.float32)  # a single number can't be turned
+
+    def audited_beam(self, queries: np.ndarray, least: float) -> int:
+        """The first beam that finds enough; 0 if none does."""
+        some = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
+        tests = np.concatenate([queries[some], self.probes(least + 1e-4)])
+        truth = tests @ self.vectors.T >= least
         width = BEAM
         while True:
-            pairs = [self._pairs(queries[i:i + TOGETHER], i, width, least) for i in range(0, len(queries), TOGETHER)]
-            query, node = (np.concatenate(c) for c in zip(*pairs, strict=True))
             found = np.zeros(truth.shape, bool)
-            place = np.full(len(queries), -1)
-            place[audited] = np.arange(len(audited))
-            known = place[query] >= 0
-            found[node[known], place[query[known]]] = True
-            if width >= len(self.vectors) or (found & truth).sum() >= AUDIT_RECALL * truth.sum():
-                return query, node
+            found[self._pairs(tests, 0, width, least)] = True
+            if (found & truth).sum() >= AUDIT_RECALL * truth.sum():
+                return width
+            if width >= len(self.vectors):
+                return 0
             width *= 4
 
     def _pairs(self, queries: np.ndarray, first: int, width: int, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -155,15 +179,6 @@ class SmallWorld:
             rows, width = rows[full], 2 * width
         return tuple(np.concatenate(c) for c in zip(*out, strict=True))
 
-    def to_bytes(self) -> tuple[bytes, list[bytes]]:
-        return self.vectors.tobytes(), [layer.tobytes() for layer in self.layers]
-
-    @classmethod
-    def from_bytes(cls, size: int, vectors: bytes, layers: list[bytes]) -> SmallWorld:
-        tables = [np.frombuffer(x, np.int32).reshape(size, -1) for x in layers]
-        return cls(np.frombuffer(vectors, np.float32).reshape(size, -1), tables)
-
-
 def _joining(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Places of links that join the same nodes as all links from ``a`` to ``b`` do, without circles."""
     top: dict[int, int] = {}
@@ -193,22 +208,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _build(table: pa.Table) -> pa.Table:
     table = table.sort_by("first")
     exact = np.array(table["vector"].to_pylist(), np.float64)
-    vectors, layers = SmallWorld(_unit(exact).astype(np.float32)).to_bytes()
-    return pa.table({"shard": table["shard"][:1], "ids": [np.array(table["first"].to_pylist(), np.int64).tobytes()],
-                     "copies": [np.array(table["copies"].to_pylist(), np.int64).tobytes()],
-                     "exact": [exact.tobytes()], "vectors": [vectors], "layers": [layers]})
+    graph = SmallWorld(_unit(exact).astype(np.float32))
+    single = exact.astype(np.float32)
+    as_given = single if (single == exact).all() else exact  # half the bytes where the input has single precision
+    return pa.table({**{c: table[c][:1] for c in ("length", "shard", "shards")},
+                     "ids": [table["first"].to_numpy().tobytes()], "copies": [table["copies"].to_numpy().tobytes()],
+                     "vectors": [as_given.tobytes()], "layers": [[layer.tobytes() for layer in graph.layers]]})
+
+
+def _side(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, SmallWorld]:
+    """Ids, copies, exact unit vectors and graph of a shard."""
+    ids, copies = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64)
+    kind = np.float32 if len(row["vectors"]) == 4 * len(ids) * row["length"] else np.float64
+    exact = _unit(np.frombuffer(row["vectors"], kind).reshape(len(ids), -1).astype(np.float64))
+    layers = [np.frombuffer(x, np.int32).reshape(len(ids), -1) for x in row["layers"]]
+    return ids, copies, exact, SmallWorld(exact.astype(np.float32), layers)
 
 
 def _search(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Links between two shards: rows (vector, null, links) and rows (vector, vector, 0) that join groups."""
     for batch in batches:
         for row in batch.to_pylist():
-            sides = []
-            for side in (row["x"], row["y"]):
-                ids, copies = np.frombuffer(side["ids"], np.int64), np.frombuffer(side["copies"], np.int64)
-                graph = SmallWorld.from_bytes(len(ids), side["vectors"], side["layers"])
-                sides.append((ids, copies, _unit(np.frombuffer(side["exact"]).reshape(len(ids), -1)), graph))
-            (ids, copies, exact, graph), (ids2, copies2, exact2, graph2) = sides
+            (ids, copies, exact, graph), (ids2, copies2, exact2, graph2) = _side(row["x"]), _side(row["y"])
             # Single precision finds candidates slightly below the bound too; double precision decides.
             b, a = graph.within(graph2.vectors, least - 1e-5)
             pairs = [np.stack((a, b), axis=1)]
@@ -237,34 +258,36 @@ def similar_vectors(table: DataFrame, least: float = COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (``vec_id``, ``embedding``).
 
     ``n_links`` counts the other vectors of at least ``least`` cosine, ``component_id`` is the least ``vec_id`` that links
-    reach, and ``kept`` marks that one. Vectors that are null, empty or zero, hold a null or a number that isn't finite,
-    or have another length than most link with nothing. ``vec_id`` must be unique; other columns are ignored.
+    reach, and ``kept`` marks that one. Vectors of different lengths have no cosine. Vectors that are null, empty or
+    zero, or hold a null or a number that isn't finite, link with nothing. Rows that repeat a ``vec_id`` are compared
+    like others and have one result, with the most links and the least component; other columns are ignored; no rows
+    give no rows.
     """
     vector = F.col("vector")
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where((F.size("vector") > 0) & finite & F.exists(vector, lambda x: x != 0))
-    length = usable.select(F.mode(F.size("vector"))).first()[0]
-    usable = usable.where(F.size("vector") == F.lit(length or 0))
     # Equal vectors are searched once; the aggregate reduces them before any shuffle.
-    classes = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-    shards = -(-classes.count() // SHARD_VECTORS)
-    if not shards:
-        return table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    graphs = saved(classes.withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards))).groupBy("shard").applyInArrow(
-        _build, "shard long, ids binary, copies binary, exact binary, vectors binary, layers array<binary>"))
+    classes = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+                    .withColumn("length", F.size("vector")))
+    shards = classes.groupBy("length").agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("shards"))
+    graphs = saved(
+        classes.join(shards, "length").withColumn("shard", F.pmod(F.xxhash64("first"), "shards"))
+        .groupBy("length", "shard").applyInArrow(
+            _build, "length int, shard long, shards long, ids binary, copies binary, vectors binary, layers array<binary>"))
     side = F.struct(*graphs.columns)
     # Each shard travels to the tasks of its pairs with the shards from itself on, and before.
-    x = graphs.select(F.col("shard").alias("i"), side.alias("x"), F.explode(F.sequence("shard", F.lit(shards - 1))).alias("j"))
-    y = graphs.select(F.col("shard").alias("j"), side.alias("y"), F.explode(F.sequence(F.lit(0).cast("long"), "shard")).alias("i"))
-    pairs = x.join(y.hint("shuffle_hash"), ["i", "j"]).select("x", "y")
+    later, earlier = F.sequence("shard", F.col("shards") - 1), F.sequence(F.lit(0).cast("long"), "shard")
+    x = graphs.select("length", F.col("shard").alias("i"), side.alias("x"), F.explode(later).alias("j"))
+    y = graphs.select("length", F.col("shard").alias("j"), side.alias("y"), F.explode(earlier).alias("i"))
+    pairs = x.join(y.hint("shuffle_hash"), ["length", "i", "j"]).select("x", "y")
     links = saved(pairs.mapInArrow(lambda batches: _search(batches, least), "a long, b long, n long"))
 
     counts = links.where("b IS NULL").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     groups = components(links.where("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "first")
     linked = classes.join(counts, "first", "left").join(groups, "first", "left").select(
         "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    found = usable.join(linked, "vector").select("vec_id", "n_links", "component_id")
+    found = usable.join(linked, "vector").groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return table.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

@@ -293,8 +293,31 @@ def test_similar_vectors(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (100, 101, 102))
 
 
+def test_similar_vectors_of_two_lengths_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr("meadowlark.llm.similar_vectors.SHARD_VECTORS", 60)
+    draw = np.random.default_rng(8)
+    vectors = []
+    for size in (12, 5):
+        base = draw.normal(size=(110, size))
+        vectors += [*base, *(base[:70] + 0.15 * draw.normal(size=(70, size))), *(2 * base[:9]), *base[:4]]
+    vectors += [np.ones(1), -np.ones(1), 3 * np.ones(1)]
+    draw.shuffle(vectors := np.array(vectors, object))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    near = np.array([[len(a) == len(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b) for b in vectors] for a in vectors])
+    reach = near
+    while ((wider := (reach.astype(int) @ reach) > 0) != reach).any():
+        reach = wider
+    expected = {i: (near[i].sum() - 1, reach[i].argmax(), reach[i].argmax() == i) for i in range(len(vectors))}
+    found = similar_vectors(spark.createDataFrame([*rows, (0, None)], "vec_id LONG, embedding ARRAY<DOUBLE>")).collect()
+    assert len(found) == len(rows) + 1
+    assert {r[0]: tuple(r[1:]) for r in found} == expected
+
+
 @pytest.mark.parametrize("job", [personal_data, ledger, license_notices, near_copy_groups, repeated_passages,
-                                 lambda d: pack(d, tokenizer_path("word_bpe_49k.json"))])
+                                 lambda d: pack(d, tokenizer_path("word_bpe_49k.json")),
+                                 lambda d: token_counts(d, tokenizer_path("byte_bpe_50k.json")),
+                                 lambda d: encode_pieces(d, tokenizer_path("piece_bpe_32k.model"), ranked=True),
+                                 lambda d: similar_vectors(d.selectExpr("doc_id AS vec_id", "array(1.0D) AS embedding"))])
 def test_no_rows(docs, job):
     assert job(docs.limit(0)).count() == 0
 
