@@ -35,7 +35,7 @@ RANGE_CHARS = 1 << 16
 #: Fragments that one join takes.
 JOINED_FRAGMENTS = 16
 #: Links whose distinct pairs are counted together, and distinct words that a worker keeps.
-BLOCK_LINKS, KEPT_WORDS = 3_000_000, 250_000
+BLOCK_LINKS, KEPT_WORDS = 1_500_000, 100_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 _VOID = 1 << 62
@@ -296,8 +296,9 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(path_a, path_b)
         for batch in batches:
-            for ids, held in by_bytes(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                yield _batch(ids, list(own.align(held)))
+            for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):  # few texts are Python strings at a time
+                for ids, held in by_bytes(some["doc_id"].to_pylist(), some["text"].to_pylist()):
+                    yield _batch(ids, list(own.align(held)))
 
     rows = texts(docs)
     long = F.length("text") > RANGE_CHARS
