@@ -12,6 +12,7 @@ puts the text together.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -35,7 +36,7 @@ RANGE_CHARS = 1 << 16
 #: Fragments that one join takes.
 JOINED_FRAGMENTS = 16
 #: Links whose distinct pairs are counted together, and distinct words that a worker keeps.
-BLOCK_LINKS, KEPT_WORDS = 1_500_000, 100_000
+BLOCK_LINKS, KEPT_WORDS = 1_500_000, 150_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 _VOID = 1 << 62
@@ -284,6 +285,19 @@ def _long_texts(long: DataFrame, path_a: str, path_b: str) -> DataFrame:
         groups.alias("groups"), F.when(F.col("void"), F.lit(b"")).otherwise(F.col("links")).alias("links"))
 
 
+def _aligned(batches: Iterable[pa.RecordBatch], path_a: str, path_b: str) -> Iterator[pa.RecordBatch]:
+    own = aligner(path_a, path_b)
+    for batch in batches:
+        for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):  # few texts are Python strings at a time
+            for ids, held in by_bytes(some["doc_id"].to_pylist(), some["text"].to_pylist()):
+                yield _batch(ids, list(own.align(held)))
+
+
+def _short_and_long(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows, long = texts(docs), F.length("text") > RANGE_CHARS
+    return rows.where(~long), rows.where(long)
+
+
 def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, groups, links`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -292,70 +306,74 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     one that the pieces of B don't spell byte by byte, has no tokens. Special strings are ordinary text. Repeated
     rows each get their row; other columns are ignored; no rows give no rows.
     """
+    short, long = _short_and_long(docs)
+    return short.mapInArrow(lambda batches: _aligned(batches, path_a, path_b), _ALIGNED).union(_long_texts(long, path_a, path_b))
 
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = aligner(path_a, path_b)
-        for batch in batches:
-            for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):  # few texts are Python strings at a time
-                for ids, held in by_bytes(some["doc_id"].to_pylist(), some["text"].to_pylist()):
-                    yield _batch(ids, list(own.align(held)))
 
-    rows = texts(docs)
-    long = F.length("text") > RANGE_CHARS
-    return rows.where(~long).mapInArrow(align, _ALIGNED).union(_long_texts(rows.where(long), path_a, path_b))
+_COUNTED = ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")
+_OWN = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
 
 
-def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_links``; ``count_sum``, how often the pair of each link is linked in all texts; and
-    ``n_best``, the links whose pair is the most frequent one of its B token. ``links`` is left out.
+def _block(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+    """Texts with their links as places in the block's list of pairs, which the first row carries."""
+    table = pa.Table.from_batches(held)
+    links = [np.frombuffer(x, np.int64) for x in table["links"].to_pylist()]
+    places, pairs = pd.factorize(np.concatenate(links))
+    times = np.bincount(places, minlength=len(pairs))
+    order = np.argsort(-times, kind="stable")  # frequent pairs get small numbers, which compress well
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    data, ends = rank[places].tobytes(), [0, *accumulate(4 * len(x) for x in links)]
+    rest = [None] * (len(links) - 1)
+    return pa.RecordBatch.from_arrays(
+        [*[table[c].combine_chunks() for c in _COUNTED], pa.array([number] * len(links), pa.int64()),
+         pa.array([data[i:j] for i, j in zip(ends, ends[1:], strict=False)], pa.binary()),
+         pa.array([pairs[order], *rest], pa.list_(pa.int64())), pa.array([times[order], *rest], pa.list_(pa.int64()))],
+        names=[*_COUNTED, "block", "places", "pairs", "times"])
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligned texts in blocks, with a hash in place of their groups."""
+    held, size, number = [], 0, TaskContext.get().partitionId() << 32
+    for batch in batches:
+        hashes = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in batch["groups"].to_pylist()]
+        held.append(pa.RecordBatch.from_arrays([*[batch[c] for c in _COUNTED[:-1]], pa.array(hashes, pa.string()), batch["links"]],
+                                               names=[*_COUNTED, "links"]))
+        size += batch["links"].nbytes // 8
+        if size >= BLOCK_LINKS:
+            yield _block(held, number)
+            held, size, number = [], 0, number + 1
+    if sum(map(len, held)):
+        yield _block(held, number)
+
+
+def _totals(rows: pa.Table, pairs: pa.Table) -> pa.Table:
+    """A block's texts with the sums of their links' figures."""
+    counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
+    place = pairs["place"].to_numpy()
+    counts[place], best[place] = pairs["n"].to_numpy(), pairs["best"].to_numpy()
+    places = rows["places"].to_pylist()
+    ends = np.array([0, *accumulate(len(x) // 4 for x in places)])
+    flat = np.frombuffer(b"".join(places), np.uint32)
+    sums = [np.diff(np.concatenate([[0], np.cumsum(v[flat])])[ends]) for v in (best, counts)]
+    for name, values in zip(("n_links", "n_best", "count_sum"), (np.diff(ends), *sums), strict=True):
+        rows = rows.append_column(name, pa.array(values, pa.int64()))
+    return rows.drop_columns(["block", "places"])
+
+
+def link_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """What :func:`aligned_tokens` finds, in figures: ``doc_id, n_a, n_b, n_groups``, ``groups_sha256`` (empty
+    without tokens), ``n_links``; ``count_sum``, how often the pair of each link is linked in all texts; and
+    ``n_best``, the links whose pair is the most frequent one of its B token.
 
     Pairs are counted per block of texts first. A block then gets the totals of its own distinct pairs, so
-    what moves grows with the blocks' vocabularies and not with single links.
+    what moves grows with the blocks' vocabularies and not with single links. Each stage has one Python function,
+    since every further one would keep workers, and their tokenizers, in memory.
     """
-    kept = [f for f in aligned.schema.fields if f.name != "links"]
-    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, n = [], 0, TaskContext.get().partitionId() << 32
-
-        def block() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks()
-            links = [np.frombuffer(x, np.int64) for x in table["links"].to_pylist()]
-            places, pairs = pd.factorize(np.concatenate(links))
-            times = np.bincount(places, minlength=len(pairs))
-            order = np.argsort(-times, kind="stable")  # frequent pairs get small numbers, which compress well
-            rank = np.empty(len(order), np.uint32)
-            rank[order] = np.arange(len(order))
-            data, ends = rank[places].tobytes(), [0, *accumulate(4 * len(x) for x in links)]
-            rest = [None] * (len(links) - 1)
-            return pa.RecordBatch.from_arrays(
-                [*[table[f.name].combine_chunks() for f in kept], pa.array([n] * len(links), pa.int64()),
-                 pa.array([data[i:j] for i, j in zip(ends, ends[1:], strict=False)], pa.binary()),
-                 pa.array([pairs[order], *rest], pa.list_(pa.int64())), pa.array([times[order], *rest], pa.list_(pa.int64()))],
-                names=[*[f.name for f in kept], "block", "places", "pairs", "times"])
-
-        for batch in batches:
-            held.append(batch)
-            size += batch["links"].nbytes // 8
-            if size >= BLOCK_LINKS:
-                yield block()
-                held, size, n = [], 0, n + 1
-        if sum(map(len, held)):
-            yield block()
-
-    def total(texts_of: pa.Table, pairs: pa.Table) -> pa.Table:
-        counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
-        place = pairs["place"].to_numpy()
-        counts[place], best[place] = pairs["n"].to_numpy(), pairs["best"].to_numpy()
-        places = texts_of["places"].to_pylist()
-        ends = np.array([0, *accumulate(len(x) // 4 for x in places)])
-        flat = np.frombuffer(b"".join(places), np.uint32)
-        sums = [np.diff(np.concatenate([[0], np.cumsum(v[flat])])[ends]) for v in (best, counts)]
-        for name, values in zip(("n_links", "n_best", "count_sum"), (np.diff(ends), *sums), strict=True):
-            texts_of = texts_of.append_column(name, pa.array(values, pa.int64()))
-        return texts_of.drop_columns(["block", "places"])
-
-    blocks = stored(aligned.mapInArrow(count, f"{own}, block long, places binary, pairs array<long>, times array<long>"))
+    short, long = _short_and_long(docs)
+    block = f"{_OWN}, block long, places binary, pairs array<long>, times array<long>"
+    blocks = stored(short.mapInArrow(lambda batches: _blocks(_aligned(batches, path_a, path_b)), block)
+                    .union(saved(_long_texts(long, path_a, path_b)).mapInArrow(_blocks, block)))
     pairs = blocks.where("pairs IS NOT NULL").select(
         F.col("block").alias("of_block"), F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "found")
     ).select("of_block", "place", F.col("found.pairs").alias("pair"), F.col("found.times").alias("times"))
@@ -364,12 +382,10 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     best = counts.withColumn("best", (F.col("n") == F.max("n").over(of_b)).cast("long"))
     totals = pairs.drop("times").join(best, "pair").select("of_block", "place", "n", "best")
     return blocks.drop("pairs", "times").groupBy("block").cogroup(totals.groupBy("of_block")).applyInArrow(
-        total, f"{own}, n_links long, n_best long, count_sum long")
+        _totals, f"{_OWN}, n_links long, n_best long, count_sum long")
 
 
 def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the byte-level and the piece vocabulary divide the documents table, and how firmly their tokens pair up."""
-    aligned = aligned_tokens(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
-    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    counted = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    found = link_counts(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from meadowlark.llm.encoding import tokenizer_path
-from meadowlark.llm.token_alignment import RANGE_CHARS, aligned_tokens, document_token_alignment, fragment, joined, with_link_counts
+from meadowlark.llm.token_alignment import RANGE_CHARS, aligned_tokens, document_token_alignment, fragment, joined, link_counts
 
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
@@ -116,4 +116,14 @@ def test_fragments_join_in_any_order(seed):
 
 def test_no_rows_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id LONG, text STRING")
-    assert with_link_counts(aligned_tokens(empty, *map(tokenizer_path, FILES))).count() == 0
+    for job in (aligned_tokens, link_counts):
+        assert job(empty, *map(tokenizer_path, FILES)).count() == 0
+
+
+def test_groups_and_links_are_given_as_well(spark):
+    rows = [(1, "Grüße\n an alle"), (2, None), (3, "w " * RANGE_CHARS)]
+    found = {r.doc_id: r for r in aligned_tokens(spark.createDataFrame(rows, "doc_id LONG, text STRING"), *map(tokenizer_path, FILES)).collect()}
+    for doc_id, text in rows:
+        groups, links = grouped(*Plain().tokens(text))
+        assert found[doc_id].groups == ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
+        assert np.frombuffer(found[doc_id].links, np.int64).tolist() == [a << 32 | b for a, b in links]
