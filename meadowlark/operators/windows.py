@@ -52,15 +52,8 @@ def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     columns = df.columns
     by = [*_cols(order), *[F.col(c) for c in columns if c not in keys]]
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES)).withColumn(_KEY, F.struct(*keys))
-    distinct = written_once(counted.repartitionByRange(_KEY, *by).withColumn(_RANGE, F.spark_partition_id()))
-    running = Window.partitionBy(_KEY, _RANGE).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = distinct.withColumn(_END, F.sum(_COPIES).over(running))
-    totals = distinct.groupBy(_KEY, _RANGE).agg(F.sum(_COPIES).alias(_ROWS))
-    before = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_KEY, _RANGE, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
-    first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + 1
-    placed = ranged.join(offsets, [_KEY, _RANGE], "inner").select(*columns, _COPIES, first.alias(_FIRST))
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    placed = running_total(distinct, keys, by, _COPIES, _END).withColumn(_FIRST, F.col(_END) - F.col(_COPIES) + 1)
     chunked = placed.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0), F.floor((F.col(_COPIES) - 1) / chunk_rows))))
     spread = chunked.repartition(F.col(_CHUNK), *[F.col(c) for c in columns])
     low = F.col(_FIRST) + F.col(_CHUNK) * chunk_rows
@@ -69,6 +62,20 @@ def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return numbered.withColumn(alias, F.col(alias).cast("int"))
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str, alias: str) -> DataFrame:
+    """``df`` with the sum of ``column`` over the key's rows up to each one by ``order``, which tells a key's rows
+    apart. Rows are sorted into ranges that are summed on their own, so a hot key is shared by many tasks."""
+    by = _cols(order)
+    keyed = df.withColumn(_KEY, F.struct(*keys)).repartitionByRange(_KEY, *by).withColumn(_RANGE, F.spark_partition_id())
+    ranged = written_once(keyed)
+    within = Window.partitionBy(_KEY, _RANGE).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(_KEY, _RANGE).agg(F.sum(column).alias(_ROWS))
+    offsets = totals.select(_KEY, _RANGE, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
+    return ranged.withColumn(alias, F.sum(column).over(within)).join(offsets, [_KEY, _RANGE]).select(
+        *df.columns, (F.col(_OFFSET) + F.col(alias)).alias(alias))
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
     """One whole row per key; NULL keys form one group.
 

@@ -1,4 +1,4 @@
-"""How customers behave over time, from the silver orders: who comes back, and what is bought together.
+"""How customers behave over time: who comes back, what is bought together, and whom to reward or win back.
 
 Repeated orders, resent files and repeated customer rows don't change any figure here: months, items and orders
 are counted once each.
@@ -6,9 +6,11 @@ are counted once each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meadowlark.functions.time import epoch_text_to_date
+from meadowlark.operators.windows import running_total
 from meadowlark.plans.retail import CLEAN_ORDERS_SQL
 from meadowlark.sources.tables import read_input
 
@@ -71,6 +73,45 @@ def bought_together(orders: DataFrame) -> DataFrame:
     return pairs.select("item_a", "item_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def order_amounts(orders: DataFrame) -> DataFrame:
+    """Each order's date and its amount per currency. An order written or sent several times counts once, with
+    its earliest date and its greatest amount; NULL prices count 0."""
+    dated = orders.select("customer_id", "order_number", epoch_text_to_date("order_datetime").alias("order_date"), "ordered_products") \
+        .where("customer_id IS NOT NULL AND order_number IS NOT NULL AND order_date IS NOT NULL")
+    each = dated.withColumn("curr", F.explode_outer(F.expr("filter(array_distinct(ordered_products.curr), c -> c IS NOT NULL)")))
+    amount = F.expr("aggregate(filter(ordered_products, x -> x.curr = curr), 0L, (a, x) -> a + coalesce(x.price, 0L))")
+    key = ["customer_id", "order_number"]
+    found = each.withColumn("amount", amount).groupBy(*key, "curr").agg(F.min("order_date").alias("order_date"), F.max("amount").alias("amount"))
+    return found.withColumn("order_date", F.min("order_date").over(Window.partitionBy(*key))).where("curr IS NOT NULL")
+
+
+def value_scores(orders: DataFrame) -> DataFrame:
+    """Customers per currency with their last order date, number of orders and sales, each rated from 1 to 5 by the
+    share of customers with a smaller value.
+
+    Customers are counted per value first, and running totals over the values give the shares: a currency that
+    most customers use isn't ranked by one task.
+    """
+    figures = {"recency": F.unix_date("last_order_date"), "frequency": F.col("orders"), "sales": F.col("sales")}
+    customers = order_amounts(orders).groupBy("customer_id", "curr").agg(
+        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("sales"))
+    rated = F.inline(F.array(*[F.struct(F.lit(k).alias("figure"), v.cast("long").alias("value")) for k, v in figures.items()]))
+    counts = customers.select("curr", rated).groupBy("curr", "figure", "value").agg(F.count(F.lit(1)).alias("n"))
+    smaller = running_total(counts, ["curr", "figure"], ["value"], "n", "upto")
+    sizes = customers.groupBy("curr").agg(F.count(F.lit(1)).alias("size"))
+    score = (1 + F.floor(5 * (F.col("upto") - F.col("n")) / F.col("size"))).cast("int")
+    scores = smaller.join(sizes, "curr").select("curr", "figure", "value", score.alias("score"))
+    for name, value in figures.items():
+        of_figure = scores.where(F.col("figure") == name).select("curr", F.col("value").alias("__value"), F.col("score").alias(f"{name}_score"))
+        customers = customers.withColumn("__value", value.cast("long")).join(of_figure, ["curr", "__value"]).drop("__value")
+    return customers.select("customer_id", "curr", "last_order_date", "orders", "sales", *[f"{k}_score" for k in figures])
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of the stored order drops, scored by how recently, how often and for how much they order."""
+    return value_scores(read_input(spark, tables_dir, "order_drops"))
+
+
 def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items bought together in the stored order drops."""
     return bought_together(read_input(spark, tables_dir, "order_drops"))
@@ -94,3 +135,20 @@ p AS (SELECT a.item AS item_a, b.item AS item_b, count(*) AS n
 SELECT item_a, item_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
        p.n * (SELECT count(DISTINCT order_number) FROM i) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM p JOIN h a ON a.item = item_a JOIN h b ON b.item = item_b"""
+
+CUSTOMER_VALUE_SCORES_SQL = r"""
+WITH d AS (SELECT row_number() OVER () AS row_no, customer_id, order_number, ordered_products,
+                  CAST(timezone('UTC', to_timestamp(CAST(regexp_extract(order_datetime, '^([0-9]+)', 1) AS BIGINT))) AS DATE) AS day
+           FROM order_drops
+           WHERE customer_id IS NOT NULL AND order_number IS NOT NULL AND regexp_full_match(order_datetime, '[0-9]+(\.[0-9]+)?')),
+t AS (SELECT customer_id, order_number, min(day) AS day FROM d GROUP BY ALL),
+i AS (SELECT row_no, customer_id, order_number, item.curr AS curr, sum(coalesce(item.price, 0)) AS amount
+      FROM (SELECT *, unnest(ordered_products) AS item FROM d) WHERE item.curr IS NOT NULL GROUP BY ALL),
+o AS (SELECT customer_id, order_number, curr, max(amount) AS amount FROM i GROUP BY ALL),
+c AS (SELECT customer_id, curr, max(day) AS last_order_date, count(*) AS orders, CAST(sum(amount) AS BIGINT) AS sales
+      FROM o JOIN t USING (customer_id, order_number) GROUP BY ALL)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (PARTITION BY curr ORDER BY last_order_date) - 1) // count(*) OVER (PARTITION BY curr) AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (PARTITION BY curr ORDER BY orders) - 1) // count(*) OVER (PARTITION BY curr) AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (PARTITION BY curr ORDER BY sales) - 1) // count(*) OVER (PARTITION BY curr) AS INTEGER) AS sales_score
+FROM c"""

@@ -24,6 +24,7 @@ DAY = dt.datetime(2026, 1, 1)
     (V.vendor_status_history, V.VENDOR_STATUS_HISTORY_SQL),
     (V.sales_report_by_vendor_load, V.SALES_REPORT_BY_VENDOR_LOAD_SQL),
     (C.items_bought_together, C.ITEMS_BOUGHT_TOGETHER_SQL),
+    (C.customer_value_scores, C.CUSTOMER_VALUE_SCORES_SQL),
     (Z.sensor_outages, Z.SENSOR_OUTAGES_SQL),
     (K.table_key_tests, K.TABLE_KEY_TESTS_SQL),
 ])
