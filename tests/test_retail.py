@@ -93,7 +93,7 @@ def test_raw_table_jobs(spark, sf, odd, job, sql):
 def test_small_micro_batches_give_the_same_tables(spark, sf):
     ws = new_workspace(spark, "retail_batches")
     _land(spark, sf, ws)
-    p = R.RetailPipeline(spark, ws, max_files_per_trigger=5)
+    p = R.RetailPipeline(spark, ws, max_files_per_trigger=12)
     p.run(ws.path("landing", "customers"), ws.path("landing", "orders"), gold=False)
     assert p.spark.table(p.silver).agg(F.count_distinct(R.BATCH)).first()[0] > 1
     assert_same_rows(p.silver_rows(), R.CLEAN_ORDERS_SQL, sf)
