@@ -105,6 +105,14 @@ def stream_in_batches(stream: DataFrame, store: Callable[[DataFrame, int], None]
     return query
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """Number of the newest micro-batch that the stream of ``checkpoint`` has finished; None before the first."""
+    try:
+        return max((int(r.name) for r in file_manifest(spark, f"{checkpoint}/commits").collect() if r.name.isdigit()), default=None)
+    except AnalysisException:
+        return None
+
+
 def archive_ingested(spark: SparkSession, folder: str, archive_dir: str, checkpoint: str) -> int:
     """Move every file of ``folder`` that the stream of ``checkpoint`` has committed to the same relative path
     under ``archive_dir``; return how many were moved.
@@ -113,12 +121,12 @@ def archive_ingested(spark: SparkSession, folder: str, archive_dir: str, checkpo
     as do files that have landed since; a run that stops midway leaves the rest to the next one. A move is one
     rename in the file system. No file is replaced: one whose name is taken in the archive stays where it is.
     """
-    committed = [int(r.name) for r in file_manifest(spark, f"{checkpoint}/commits").collect() if r.name.isdigit()]
-    if not committed:
+    committed = last_committed_batch(spark, checkpoint)
+    if committed is None:
         return 0
     entry = F.from_json("value", "path STRING, batchId LONG")
     taken = spark.read.option("recursiveFileLookup", "true").text(f"{checkpoint}/sources/0").select(entry.alias("e")) \
-        .where(F.col("e.batchId") <= max(committed))
+        .where(F.col("e.batchId") <= committed)
     name = F.url_decode(F.replace(F.col("e.path"), F.lit("+"), F.lit("%2B")))
     here = file_manifest(spark, folder).select("path")
     names = here.join(taken.select(relative_path(name, folder).alias("path")), "path", "left_semi").toLocalIterator()
