@@ -13,6 +13,7 @@ size, which return links only, so no row is made for each pair.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -91,8 +92,8 @@ def _needed(total: int | np.ndarray, least: float) -> float | np.ndarray:
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """The share of the shingles of both that an alignment matches, or 0 where it is surely below ``least``.
 
-    The alignment is a longest common subsequence, kept as one bit for each place of ``a``. Places further
-    apart than a pair of the least similarity can have shifted are outside the band and never match.
+    The alignment is a longest common subsequence. Places further apart than a pair of the least similarity can
+    have shifted are outside the band and never match.
     """
     total = len(a) + len(b)
     if min(len(a), len(b)) < least * max(len(a), len(b)) or not total:
@@ -103,6 +104,37 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     if len(np.intersect1d(labelled(a), labelled(b), assume_unique=True)) < needed - 1e-9:
         return 0.0
     band = int(total - 2 * needed) + 1
+    # Equal ends always match.
+    short = min(len(a), len(b))
+    differ = np.flatnonzero(a[:short] != b[:short])
+    start = int(differ[0]) if len(differ) else short
+    differ = np.flatnonzero(a[len(a) - short + start:][::-1] != b[len(b) - short + start:][::-1])
+    end = int(differ[0]) if len(differ) else short - start
+    matched = start + end + _aligned(a[start:len(a) - end], b[start:len(b) - end], band)
+    return matched / (total - matched)
+
+
+def _aligned(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """The length of the longest common subsequence of ``a`` and ``b`` over places at most ``band`` apart."""
+    order = np.argsort(a, kind="stable")
+    first, last = np.searchsorted(a[order], b, "left"), np.searchsorted(a[order], b, "right")
+    n = last - first
+    if n.sum() > 4 * (len(a) + len(b)):
+        return _aligned_by_bits(a, b, band)
+    # Equal places as points: for each place of b those of a, the last first, so that only one of them can count.
+    j = np.repeat(np.arange(len(b)), n)
+    i = order[np.repeat(last, n) - 1 - (np.arange(len(j)) - np.repeat(np.cumsum(n) - n, n))]
+    ends: list[int] = []
+    for place in i[np.abs(i - j) <= band].tolist():
+        if not ends or place > ends[-1]:
+            ends.append(place)
+        else:
+            ends[bisect_left(ends, place)] = place
+    return len(ends)
+
+
+def _aligned_by_bits(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """:func:`_aligned` for texts that repeat much, with one bit for each place of ``a``."""
     places: dict[int, int] = {}
     for i, x in enumerate(a.tolist()):
         places[x] = places.get(x, 0) | 1 << i
@@ -114,8 +146,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
             here &= window << j - band if j >= band else window >> band - j
             met = state & here
             state = (state + met | state - met) & full
-    matched = len(a) - state.bit_count()
-    return matched / (total - matched)
+    return len(a) - state.bit_count()
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadowlark.llm.inputs import documents, texts
+from meadowlark.llm.inputs import documents, stored, texts
 from meadowlark.operators.windows import evaluate_once
 
 #: Rules by bit: name, and when a document fails. A rule keeps its bit for good; new ones are added behind.
@@ -29,6 +29,10 @@ POLICIES = {
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 _SPACE = " \t\n\x0b\f\r"
+#: Bytes up to which a text is measured in one piece. The words of a longer one are rows, spread over the tasks.
+WHOLE_BYTES = 1 << 20
+#: Words or lines of a long text that are split at a time, at least two.
+PART = 1 << 15
 
 
 def policy_mask(policy: str) -> int:
@@ -47,18 +51,72 @@ def _repeated_places(grams: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
 
 
+def _plain_measures(text: Column) -> list[Column]:
+    """The measures that need no list of words."""
+    return [F.length(_removed(text, _SPACE)).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(_removed(text, "#*$%&|<>"))).cast("long").alias("n_symbols"),
+            F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals")]
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, f"[{_SPACE}]+"), lambda w: w != "")
+
+
+def _lines(text: Column) -> Column:
+    """Lines with a word."""
+    return F.filter(F.split(text, "\n"), lambda x: _removed(x, _SPACE) != "")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``MEASURES`` for every row of ``docs``; a null text has no words."""
+    rows, size = texts(docs), F.octet_length("text")
+    whole = _measured_whole(rows.where(size <= WHOLE_BYTES))
+    # Stored with a number, which tells repeated rows apart however often a task is repeated.
+    long = stored(rows.where(size > WHOLE_BYTES).withColumn("row_no", F.monotonically_increasing_id()))
+    return whole if long.isEmpty() else whole.union(_measured_in_parts(long))
+
+
+def _measured_in_parts(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``MEASURES`` of long texts (``row_no``, ``doc_id``, ``text``)."""
+    # Possessive patterns take exactly PART words or lines at a time, but for the last, and never go back.
+    word = f"(?:[^{_SPACE}]++[{_SPACE}]*+)"
+    parts = evaluate_once(rows.select("row_no", F.regexp_extract_all(
+        "text", F.lit(f"{word}{{1,{PART}}}+"), F.lit(0)).alias("parts")))
+    # Windows that start in a part end at most two words into the next.
+    reached = F.zip_with("parts", F.slice("parts", F.lit(2), F.size("parts")), lambda part, after: F.concat(
+        part, F.coalesce(F.regexp_extract(after, f"^{word}{{1,2}}+", 0), F.lit(""))))
+    split = evaluate_once(parts.select("row_no", F.posexplode(reached).alias("part", "text")).select(
+        "row_no", "part", _words(F.col("text")).alias("words")))
+    words = F.col("words")
+    grams = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
+                        lambda w, i: F.concat_ws(" ", w, words[i + 1], words[i + 2]))
+    windows = split.select("row_no", "part", F.posexplode(grams).alias("i", "gram")).select(
+        "row_no", "gram", (F.col("part").cast("long") * PART + F.col("i")).alias("place"))
+    repeated = windows.groupBy("row_no", "gram").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    covered = windows.join(repeated, ["row_no", "gram"], "left_semi").select(
+        "row_no", F.explode(F.expr("sequence(place, place + 2)")).alias("place")).distinct()
+
+    lines = rows.select("row_no", F.explode(F.regexp_extract_all(
+        "text", F.lit(f"(?:[^\n]*+\n|[^\n]++){{1,{PART}}}+"), F.lit(0))).alias("part")).select(
+        "row_no", F.explode(_lines(F.col("part"))).alias("line")).groupBy("row_no", "line").count()
+    counts = [
+        split.groupBy("row_no").agg(F.sum(F.least(F.size("words"), F.lit(PART))).alias("n_words")),
+        covered.groupBy("row_no").agg(F.count("*").alias("n_repeat_words")),
+        lines.groupBy("row_no").agg(F.sum("count").alias("n_lines"), F.sum(F.col("count") - 1).alias("n_dup_lines"))]
+    found = rows.select("row_no", "doc_id", *_plain_measures(F.col("text")))
+    for count in counts:
+        found = found.join(count, "row_no", "left")
+    return found.na.fill(0, list(MEASURES)).select("doc_id", *MEASURES)
+
+
+def _measured_whole(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``MEASURES`` of texts (``doc_id``, ``text``), each in one piece."""
     text, words, grams, places = (F.col(c) for c in ("text", "words", "grams", "places"))
-    lines = F.filter(F.split(text, "\n"), lambda x: _removed(x, _SPACE) != "")
     # Functions over array elements read other elements of ``words``, ``grams`` and ``places``: each array has to
     # be there already, or it would be computed anew for every element.
-    counted = evaluate_once(texts(docs).select(
-        "doc_id", F.filter(F.split(text, f"[{_SPACE}]+"), lambda w: w != "").alias("words"),
-        lines.alias("lines"),
-        F.length(_removed(text, _SPACE)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(_removed(text, "#*$%&|<>"))).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals")))
+    counted = evaluate_once(rows.select(
+        "doc_id", _words(text).alias("words"), _lines(text).alias("lines"), *_plain_measures(text)))
     windows = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, words[i + 1], words[i + 2]).alias("h"), w.alias("a"),
@@ -80,7 +138,7 @@ def measured(docs: DataFrame) -> DataFrame:
 def ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``MEASURES`` and ``failures`` (a bit for each failed rule) for every row of ``docs``.
 
-    A null or empty text has no words and fails ``few_words``. Repeated rows each get their row; other
+    A null or empty text has no words and fails ``few_words``. Texts may be of any length. Repeated rows each get their row; other
     columns are ignored; no rows give no rows.
     """
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, rule) in enumerate(RULES)]
