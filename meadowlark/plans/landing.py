@@ -22,7 +22,7 @@ from meadowlark.functions.numbers import INTEGER_TEXT
 from meadowlark.operators.sinks import table_append, table_overwrite
 from meadowlark.sources.files import file_manifest, read_csv_typed
 from meadowlark.sources.tables import read_input
-from meadowlark.streaming.files import archive_ingested, stream_csv_files, stream_to_table
+from meadowlark.streaming.files import archive_ingested, stream_csv_typed, stream_to_table
 from meadowlark.workspace import new_workspace
 
 DECLARED_SCHEMA = "column1 INT, column2 STRING"
@@ -84,7 +84,7 @@ def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
 def landing_stream(spark: SparkSession, landing_dir: str, archive_dir: str, table: str, checkpoint: str) -> DataFrame:
     """Ingest each new landed file once with the declared schema and append its rows to ``table``; then move the
     ingested files to ``archive_dir``, each to its own relative path. Return the table."""
-    stream = stream_csv_files(spark, landing_dir, DECLARED_SCHEMA, text_preserving=False)
+    stream = stream_csv_typed(spark, landing_dir, DECLARED_SCHEMA)
     typed = stream.select("column1", F.when(F.col("column2") != "", F.col("column2")).alias("column2"))
     stream_to_table(typed, table, checkpoint)
     archive_ingested(spark, landing_dir, archive_dir, checkpoint)

@@ -7,6 +7,7 @@ from meadowlark.sources.files import (
     read_csv_strings,
     read_csv_typed,
     read_path_table,
+    typed_lines,
 )
 from meadowlark.sources.tables import inline_rows, read_input, table_scan
 from meadowlark.sources.topics import TOPIC_RECORD_SCHEMA, read_topic, read_topic_dump
@@ -24,4 +25,5 @@ __all__ = [
     "read_topic",
     "read_topic_dump",
     "table_scan",
+    "typed_lines",
 ]

@@ -9,8 +9,10 @@ fields (and a literal ``\\N``) are NULL. No reader trims white space.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,20 +46,33 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | str |
     return reader.option("inferSchema", "false").schema(StructType(fields)).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str,
-                   recursive: bool = True) -> DataFrame:
-    """CSV bound to a declared schema by position.
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: str, recursive: bool = True) -> DataFrame:
+    """CSV bound to a declared schema by position, by the rules of :func:`typed_lines`."""
+    return typed_lines(spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path), schema)
 
-    The first line of every file is a header and is skipped whatever its names say; empty lines are
+
+def typed_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Lines of CSV files, as the text source reads or streams them, bound to a declared schema by position.
+
+    The first line of every file is a header and is skipped whatever it says, even if it is empty; other empty lines are
     skipped; a value that does not fit its type becomes NULL without failing the load; fields beyond
     the schema are ignored and missing ones are NULL.
     """
-    return (
-        spark.read.schema(schema)
-        .options(header="true", enforceSchema="true", mode="PERMISSIVE", recursiveFileLookup=str(recursive).lower(),
-                 **QUOTES_ONLY)
-        .csv(path)
-    )
+    # Spark's CSV source drops empty lines before it takes the header, and so would lose a row after an empty first line.
+    starts = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    data = lines.select("value", starts.alias("file")).mapInArrow(_without_first_lines, "value STRING")
+    return data.where(F.col("value") != "").select(F.from_csv("value", schema, QUOTES_ONLY).alias("fields")).select("fields.*")
+
+
+def _without_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first of each run of rows with one ``file``, which names a file in its first split and is 0 in others."""
+    before = 0
+    for batch in batches:
+        if batch.num_rows:
+            file = batch["file"].to_numpy()
+            header = (np.diff(file, prepend=before) != 0) & (file != 0)
+            before = file[-1]
+            yield batch.select(["value"]).filter(pa.array(~header))
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from meadowlark.streaming.files import (
     header_schema,
     inferred_json_schema,
     stream_csv_files,
+    stream_csv_typed,
     stream_in_batches,
     stream_json_files,
     stream_to_table,
@@ -19,6 +20,7 @@ __all__ = [
     "inferred_json_schema",
     "materialized_refresh",
     "stream_csv_files",
+    "stream_csv_typed",
     "stream_from_table",
     "stream_in_batches",
     "stream_json_files",

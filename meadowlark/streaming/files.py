@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meadowlark.sources.files import QUOTES_ONLY, TEXT_PRESERVING, file_manifest, relative_path
+from meadowlark.sources.files import TEXT_PRESERVING, file_manifest, relative_path, typed_lines
 
 LOG = logging.getLogger(__name__)
 
 
-def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str, text_preserving: bool = True,
+def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
                      max_files_per_trigger: int | None = None, check_header: bool = False) -> DataFrame:
     """Stream CSV files with a header under ``folder`` (sub-folders included).
 
@@ -32,16 +32,17 @@ def stream_csv_files(spark: SparkSession, folder: str, schema: StructType | str,
     so no value is stored under a wrong name.
     """
     reader = spark.readStream.schema(schema).options(
-        header="true", recursiveFileLookup="true", enforceSchema=str(not check_header).lower())
+        header="true", recursiveFileLookup="true", enforceSchema=str(not check_header).lower(), **TEXT_PRESERVING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if text_preserving:
-        reader = reader.options(**TEXT_PRESERVING)
-    else:
-        reader = reader.options(**QUOTES_ONLY)
     return reader.csv(folder)
 
 
+def stream_csv_typed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Stream CSV files under ``folder`` bound to a declared schema, by the rules of :func:`typed_lines`."""
+    return typed_lines(spark.readStream.option("recursiveFileLookup", "true").text(folder), schema)
+
+
 def header_schema(spark: SparkSession, folder: str) -> StructType | None:
     """All-text schema named by the header of the landed CSV files (no type inference); None while
     the folder holds no file."""

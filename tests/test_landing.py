@@ -16,6 +16,7 @@ FILES = {
                                  ",blank"],
     "inbound/2026-03-01/b.csv": ["id,label", "10,h"],
     "inbound/2026-03-01/c.csv": ["column1,column2"],
+    "inbound/2026-03-01/empty_first_line.csv": ["", "20,kept", "", "   ", "21,kept"],
 }
 
 
@@ -58,6 +59,18 @@ def test_typed_load_matches_brute_force(spark, scratch):
     assert got == _expected_rows()
 
 
+def test_only_the_first_line_of_a_file_in_many_splits_is_skipped(spark, scratch):
+    with open(os.path.join(scratch, "long.csv"), "w", encoding="utf-8") as fh:
+        fh.write("column1,column2\n" + "".join(f"{i},row\n" for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = L.typed_csv_load(spark, scratch)
+        assert rows.rdd.getNumPartitions() > 4
+        assert sorted(r.column1 for r in rows.collect()) == list(range(5000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_append_each_file_once(spark, scratch):
     _build(scratch)
     ws = new_workspace(spark, "append_test")
