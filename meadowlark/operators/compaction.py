@@ -19,12 +19,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meadowlark.operators.sinks import replace_partitions
+from meadowlark.operators.sinks import drop_partitions, replace_partitions
 from meadowlark.workspace import written_once
 
 TARGET_BYTES = 128 * 1024 * 1024
-#: Partitions that one statement drops.
-DROPPED_TOGETHER = 200
 _DAY = "__day"
 
 
@@ -102,8 +100,6 @@ class FileMerger:
             F.greatest(F.lit(1), F.floor(F.sum("bytes") / target_bytes)).alias("files"))
         spread = F.pmod(F.xxhash64(*merged.columns), F.col("files"))
         replace_partitions(merged.join(sizes, self._same_group(F.col(_DAY))).repartition(self.group, spread), self.table)
-        replaced = self._plans().where((F.col("run") == run) & (F.col("batch") != F.col("into"))).select(_DAY, "batch").collect()
-        parts = [f"PARTITION ({self.group} = {'NULL' if day is None else f'DATE {day.isoformat()!r}'}, {self.batch} = {batch})"
-                 for day, batch in replaced]
-        for i in range(0, len(parts), DROPPED_TOGETHER):
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(parts[i:i + DROPPED_TOGETHER])}")
+        replaced = self._plans().where((F.col("run") == run) & (F.col("batch") != F.col("into"))).select(
+            F.col(_DAY).alias(self.group), F.col("batch").alias(self.batch))
+        drop_partitions(self.spark, self.table, replaced.collect())

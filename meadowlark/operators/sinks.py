@@ -3,10 +3,11 @@ JSON exports and per-load history."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meadowlark.sources.files import TEXT_PRESERVING
@@ -14,6 +15,8 @@ from meadowlark.sources.files import TEXT_PRESERVING
 # CSV written so that TEXT_PRESERVING readers get every value back: no trimming, NULL as an
 # unquoted empty field, an empty string as "".
 CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Partitions that one statement drops.
+DROPPED_TOGETHER = 200
 
 
 def csv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -86,6 +89,16 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         spark.conf.set(setting, before)
 
 
+def drop_partitions(spark: SparkSession, table: str, partitions: Sequence[Row]) -> None:
+    """Drop the given partitions (rows of dates and numbers, NULL included) of ``table``; absent ones are passed over."""
+    def value(v: object) -> str:
+        return "NULL" if v is None else f"DATE '{v.isoformat()}'" if isinstance(v, dt.date) else str(v)
+
+    parts = [f"PARTITION ({', '.join(f'{c} = {value(v)}' for c, v in row.asDict().items())})" for row in partitions]
+    for i in range(0, len(parts), DROPPED_TOGETHER):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(parts[i:i + DROPPED_TOGETHER])}")
+
+
 def truncate_reload(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Empty a table and load ``df`` into it, keeping its definition; create it on the first run."""
     if spark.catalog.tableExists(name):

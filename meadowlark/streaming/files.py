@@ -106,14 +106,23 @@ def stream_in_batches(stream: DataFrame, store: Callable[[DataFrame, int], None]
     return query
 
 
-def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """Number of the newest micro-batch that the stream of ``checkpoint`` has finished; None before the first."""
+def _last_batch(spark: SparkSession, log: str) -> int | None:
     try:
-        return max((int(r.name) for r in file_manifest(spark, f"{checkpoint}/commits").collect() if r.name.isdigit()), default=None)
+        return max((int(r.name) for r in file_manifest(spark, log).collect() if r.name.isdigit()), default=None)
     except AnalysisException:
         return None
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """Number of the newest micro-batch that the stream of ``checkpoint`` has finished; None before the first."""
+    return _last_batch(spark, f"{checkpoint}/commits")
+
+
+def unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the stream of ``checkpoint`` stopped within a micro-batch, which its next run will repeat."""
+    return _last_batch(spark, f"{checkpoint}/offsets") != _last_batch(spark, f"{checkpoint}/commits")
+
+
 def archive_ingested(spark: SparkSession, folder: str, archive_dir: str, checkpoint: str) -> int:
     """Move every file of ``folder`` that the stream of ``checkpoint`` has committed to the same relative path
     under ``archive_dir``; return how many were moved.
