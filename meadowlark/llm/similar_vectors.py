@@ -1,16 +1,16 @@
-"""Vectors that point nearly the same way, linked over one small-world graph for each shard.
+"""Vectors that point nearly the same way, found through a small-world graph of pivots.
 
-Vectors are dealt to shards of about ``SHARD_VECTORS`` by their length and a hash of their id. Each shard gets a
-hierarchical navigable small-world graph. Every shard is then searched with the vectors of every shard of that length: a
-pair of shards is one task, which searches both ways. Beams are widened for vectors whose whole beam is similar enough.
+Some of the vectors, about one for each ``SHARD_VECTORS``, are pivots. They stand in a hierarchical navigable small-world
+graph, in which every vector searches its nearest pivots and joins their shards. Vectors that share a pivot are compared,
+and those of one shard lie near one another, so the work grows with the number of vectors and not with its square.
 
-An audit sets the beam of a search. It takes some of the search's own vectors, and probes made from nodes of the graph
-by turning them until they are barely similar enough, so there is always something to find. Brute force says what that
-is, and the beam widens until ``AUDIT_RECALL`` of it is found; if even the widest beam fails, the search itself goes by
-brute force. Found pairs count after their cosine is computed in double precision.
+An audit sets how many pivots a vector joins. It takes links within a sample, and probes made from its vectors by turning
+them until they are barely similar enough, so there is always something to find. The number grows until
+``AUDIT_RECALL`` of each kind share a pivot; where too many pivots would be needed, all vectors are compared. No two
+pivots are similar, so a large group of similar vectors has the same pivots and stays together.
 
-A task returns how many links each vector has and links that join the same vectors together, not all pairs, so a large
-group of similar vectors costs no more rows than its members.
+A task returns how many links each vector has and one link to the group it belongs to, not all pairs, so a large
+group of similar vectors costs no more rows than its members. A pair that shares several pivots counts at the first.
 """
 
 from __future__ import annotations
@@ -27,18 +27,21 @@ from meadowlark.llm.inputs import saved
 from meadowlark.workspace import table_path
 
 COSINE = 0.9
-SHARD_VECTORS = 16384
-#: Neighbours of a node, twice as many on the lowest layer; beam while building and at first while searching.
+#: Vectors for each pivot, and pivots at most: one task builds their graph, and every task holds it.
+SHARD_VECTORS, MOST_PIVOTS = 2048, 16384
+#: Neighbours of a node, twice as many on the lowest layer; beam while building, and at least while searching.
 NEIGHBOURS, BUILD_BEAM, BEAM = 12, 48, 24
-#: Vectors searched in step, and how many of each search, and as many probes, are checked by brute force.
-TOGETHER, AUDITED, AUDIT_RECALL = 512, 64, 0.99
+#: Vectors searched in step; vectors that the audit takes, and the share of links that it has to find.
+TOGETHER, AUDITED, AUDIT_RECALL = 512, 1024, 0.998
+#: Vectors of a shard that one task compares with one another or with as many others, and pairs compared at a time.
+BLOCK, PAIRS = 32768, 1 << 21
 
 
 class SmallWorld:
     """A hierarchical navigable small-world graph over unit vectors; ``layers`` holds neighbours, -1 for none."""
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None, entry: int = 0):
-        self.vectors, self.entry = vectors, entry
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None):
+        self.vectors, self.entry = vectors, 0
         if layers is not None:
             self.layers = layers
             return
@@ -131,127 +134,146 @@ class SmallWorld:
             starts, _ = self._beam(queries, level, 1, starts)
         return self._beam(queries, 0, min(width, len(self.vectors)), starts)
 
-    def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a node of at least ``least`` similarity, as two arrays."""
-        width = self.audited_beam(queries, least)
-        pairs = []
-        for i in range(0, len(queries), TOGETHER):
-            some = queries[i:i + TOGETHER]
-            if width:
-                pairs.append(self._pairs(some, i, width, least))
-            else:
-                query, node = np.nonzero(some @ self.vectors.T >= least)
-                pairs.append((i + query, node))
-        return tuple(np.concatenate(c) for c in zip(*pairs, strict=True))
-
-    def probes(self, least: float) -> np.ndarray:
-        """Vectors whose similarity to some node is just ``least``."""
-        rng = np.random.default_rng(len(self.vectors))
-        nodes = self.vectors[rng.integers(0, len(self.vectors), AUDITED)]
-        aside = rng.normal(size=nodes.shape)
-        aside -= np.einsum("ij,ij->i", aside, nodes)[:, None] * nodes
-        length = np.linalg.norm(aside, axis=1, keepdims=True)
-        turned = least * nodes + (1 - least ** 2) ** 0.5 * aside / np.maximum(length, 1e-9)
-        return np.where(length > 1e-6, turned, nodes).astype(np.float32)  # a single number can't be turned
-
-    def audited_beam(self, queries: np.ndarray, least: float) -> int:
-        """The first beam that finds enough; 0 if none does."""
-        some = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        tests = np.concatenate([queries[some], self.probes(least + 1e-4)])
-        truth = tests @ self.vectors.T >= least
-        width = BEAM
-        while True:
-            found = np.zeros(truth.shape, bool)
-            found[self._pairs(tests, 0, width, least)] = True
-            if (found & truth).sum() >= AUDIT_RECALL * truth.sum():
-                return width
-            if width >= len(self.vectors):
-                return 0
-            width *= 4
-
-    def _pairs(self, queries: np.ndarray, first: int, width: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        out, rows = [], np.arange(len(queries))
-        while len(rows):
-            ids, sims = self.search(queries[rows], width)
-            full = (sims[:, -1] >= least) & (ids.shape[1] < len(self.vectors))  # there may be more than the beam holds
-            query, at = np.nonzero((sims >= least) & ~full[:, None])
-            out.append((first + rows[query], ids[query, at]))
-            rows, width = rows[full], 2 * width
-        return tuple(np.concatenate(c) for c in zip(*out, strict=True))
-
-def _joining(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Places of links that join the same nodes as all links from ``a`` to ``b`` do, without circles."""
-    top: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := top.setdefault(x, x)) != x:
-            top[x] = top[up]
-            x = up
-        return x
-
-    kept = []
-    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-        x, y = root(x), root(y)
-        if x != y:
-            top[x] = y
-            kept.append(i)
-    return np.array(kept, np.int64)
-
-
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
+    def nearest(self, queries: np.ndarray, n: int) -> np.ndarray:
+        """The ``n`` nearest nodes found for each query, best first; the best again where fewer are found."""
+        found = [self.search(queries[i:i + TOGETHER], max(BEAM, 2 * n))[0][:, :n] for i in range(0, len(queries), TOGETHER)]
+        found = np.concatenate([np.zeros((0, n), int), *found])
+        return np.where(found < 0, found[:, :1], found)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build(table: pa.Table) -> pa.Table:
+def _apart(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Those of ``vectors`` that aren't similar to one kept before them."""
+    kept = vectors[:0]
+    for i in range(0, len(vectors), TOGETHER):
+        some = vectors[i:i + TOGETHER]
+        some = some[(some @ kept.T < least).all(axis=1)]
+        similar, left = some @ some.T >= least, np.ones(len(some), bool)
+        for j in range(len(some)):
+            if left[j]:
+                left[j + 1:] &= ~similar[j, j + 1:]
+        kept = np.concatenate((kept, some[left]))
+    return kept
+
+
+def _turned(vectors: np.ndarray, towards: np.ndarray, least: float) -> np.ndarray:
+    """``vectors`` turned until their similarity to what they were is just ``least``."""
+    aside = towards - np.einsum("ij,ij->i", towards, vectors)[:, None] * vectors
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    turned = least * vectors + (1 - least ** 2) ** 0.5 * aside / np.maximum(length, 1e-9)
+    return np.where(length > 1e-6, turned, vectors).astype(np.float32)  # a single number can't be turned
+
+
+def _audited(graph: SmallWorld, tests: np.ndarray, least: float) -> int:
+    """How many pivots each vector has to join so that similar ones share one; 0 if comparing all costs less."""
+    a, b = np.nonzero(np.triu(tests @ tests.T >= least, 1))
+    some = np.linspace(0, len(a) - 1, min(len(a), AUDITED)).astype(int)
+    noise = np.random.default_rng(len(tests)).normal(size=tests.shape)
+    pairs = [(tests[a[some]], tests[b[some]]), (tests, _turned(tests, noise, least)),
+             (tests, _turned(tests, np.roll(tests, 1, axis=0), least))]
+    joined, pivots = 4, len(graph.vectors)
+    while joined < pivots and joined ** 2 <= 4 * pivots:
+        if all(_share(graph.nearest(x, joined), graph.nearest(y, joined)).sum() >= AUDIT_RECALL * len(x) for x, y in pairs):
+            return joined
+        joined += joined // 2 if joined.bit_count() == 1 else joined // 3
+    return 0
+
+
+def _share(x: np.ndarray, y: np.ndarray, before: int | None = None) -> np.ndarray:
+    """Whether each row of ``x`` has a pivot in common with that of ``y``, one below ``before`` if that is given."""
+    shared = np.zeros(len(x), bool)
+    for column in x.T:
+        shared |= (y == column[:, None]).any(axis=1) & (before is None or column < before)
+    return shared
+
+
+def _build(table: pa.Table, least: float) -> pa.Table:
+    """The graph of pivots for vectors of one length, from a sample of them."""
     table = table.sort_by("first")
-    exact = np.array(table["vector"].to_pylist(), np.float64)
-    graph = SmallWorld(_unit(exact).astype(np.float32))
-    single = exact.astype(np.float32)
-    as_given = single if (single == exact).all() else exact  # half the bytes where the input has single precision
-    return pa.table({**{c: table[c][:1] for c in ("length", "shard", "shards")},
-                     "ids": [table["first"].to_numpy().tobytes()], "copies": [table["copies"].to_numpy().tobytes()],
-                     "vectors": [as_given.tobytes()], "layers": [[layer.tobytes() for layer in graph.layers]]})
-
-
-def _side(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, SmallWorld]:
-    """Ids, copies, exact unit vectors and graph of a shard."""
-    ids, copies = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64)
-    kind = np.float32 if len(row["vectors"]) == 4 * len(ids) * row["length"] else np.float64
-    exact = _unit(np.frombuffer(row["vectors"], kind).reshape(len(ids), -1).astype(np.float64))
-    layers = [np.frombuffer(x, np.int32).reshape(len(ids), -1) for x in row["layers"]]
-    return ids, copies, exact, SmallWorld(exact.astype(np.float32), layers)
-
-
-def _search(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links between two shards: rows (vector, null, links) and rows (vector, vector, 0) that join groups."""
+    vectors = _unit(np.array(table["vector"].to_pylist(), np.float64)).astype(np.float32)
+    vectors = vectors[np.random.default_rng(len(vectors)).permutation(len(vectors))]
+    graph = SmallWorld(_apart(vectors[:table["pivots"][0].as_py()], least))
+    joined = _audited(graph, vectors[-AUDITED:], least)
+    if not joined:
+        graph, joined = SmallWorld(vectors[:1]), 1
+    return pa.table({"length": table["length"][:1], "n": table["n"][:1], "joined": pa.array([joined], pa.int32()), "vectors": [graph.vectors.tobytes()],
+                     "layers": [[layer.tobytes() for layer in graph.layers]]})
+
+
+def _graph(row: dict) -> SmallWorld:
+    vectors = np.frombuffer(row["vectors"], np.float32).reshape(-1, row["length"])
+    return SmallWorld(vectors, [np.frombuffer(x, np.int32).reshape(len(vectors), -1) for x in row["layers"]])
+
+
+_ROUTED = "first long, copies long, length int, data binary, pivots array<int>"
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
+
+
+def _route(batches: Iterator[pa.RecordBatch], rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Every vector with the pivots it joins, in ascending order."""
+    graphs = {row["length"]: (_graph(row), row["joined"]) for row in rows}
     for batch in batches:
-        for row in batch.to_pylist():
-            (ids, copies, exact, graph), (ids2, copies2, exact2, graph2) = _side(row["x"]), _side(row["y"])
-            # Single precision finds candidates slightly below the bound too; double precision decides.
-            b, a = graph.within(graph2.vectors, least - 1e-5)
-            pairs = [np.stack((a, b), axis=1)]
-            if row["x"]["shard"] != row["y"]["shard"]:
-                pairs.append(np.stack(graph2.within(graph.vectors, least - 1e-5), axis=1))
-            else:
-                pairs.append(pairs[0][:, ::-1])
-            a, b = np.unique(np.concatenate(pairs), axis=0).T
-            cosine = np.concatenate([np.einsum("ij,ij->i", exact[a[i:i + 65536]], exact2[b[i:i + 65536]])
-                                     for i in range(0, max(1, len(a)), 65536)])
-            real = (cosine >= least) & (ids[a] != ids2[b])
-            a, b = a[real], b[real]
-            counts = [(ids, np.bincount(a, copies2[b], len(ids)))]
-            if row["x"]["shard"] != row["y"]["shard"]:
-                counts.append((ids2, np.bincount(b, copies[a], len(ids2))))
-            for own, n in counts:
-                some = n > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[some]), pa.nulls(int(some.sum()), pa.int64()), pa.array(n[some].astype(np.int64))], schema=_LINKS)
-            joining = _joining(ids[a], ids2[b])
+        lengths = batch["length"].to_numpy()
+        for length in np.unique(lengths).tolist():
+            some = batch.filter(pa.array(lengths == length))
+            exact = some["vector"].flatten().to_numpy().reshape(-1, length)
+            single = exact.astype(np.float32)
+            as_given = single if (single == exact).all() else exact  # half the bytes where the input has single precision
+            graph, joined = graphs[length]
+            pivots = np.sort(graph.nearest(_unit(exact).astype(np.float32), joined), axis=1).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[a[joining]]), pa.array(ids2[b[joining]]), pa.array(np.zeros(len(joining), np.int64))], schema=_LINKS)
+                [some["first"], some["copies"], some["length"], pa.array([v.tobytes() for v in as_given], pa.binary()),
+                 pa.ListArray.from_arrays(np.arange(0, pivots.size + 1, joined, np.int32), pivots.ravel())], names=["first", "copies", "length", "data", "pivots"])
+
+
+def _merged(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``groups``, the least member for each node, after links from ``a`` to ``b`` have joined some."""
+    while True:
+        x, y = groups[a], groups[b]
+        apart = x != y
+        if not apart.any():
+            return groups
+        top = np.arange(len(groups))
+        np.minimum.at(top, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (top[top] != top).any():
+            top = top[top]
+        groups = top[groups]
+
+
+def _compare(table: pa.Table, least: float) -> pa.Table:
+    """Links within a block of a shard, or between two: rows (vector, null, links) and rows (vector, vector, 0) that join groups."""
+    pivot, i, j, length = (table[c][0].as_py() for c in ("pivot", "i", "j", "length"))
+    table = table.sort_by("block")
+    ids, copies, block = (table[c].to_numpy() for c in ("first", "copies", "block"))
+    exact = _unit(np.array([np.frombuffer(v, np.float32 if len(v) == 4 * length else np.float64)
+                            for v in table["data"].to_pylist()], np.float64))
+    near, pivots = exact.astype(np.float32), table["pivots"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    links, groups = np.zeros(len(ids)), np.arange(len(ids))
+    end = len(ids) if i == j else int(np.searchsorted(block, j))
+    step = max(1, PAIRS // len(ids))
+    for start in range(0, end, step):
+        first = start if i == j else end
+        cosine = near[start:min(end, start + step)] @ near[first:].T
+        # Double precision decides where single precision can't.
+        a, b = np.nonzero(cosine >= least - 1e-5)
+        unsure = cosine[a, b] < least + 1e-5
+        a, b = a + start, b + first
+        real = (a < b) & (ids[a] != ids[b])
+        real[unsure] &= np.einsum("ij,ij->i", exact[a[unsure]], exact[b[unsure]]) >= least
+        a, b = a[real], b[real]
+        here = pivots[a, 0] == pivot
+        other = np.flatnonzero(pivots[a, 0] != pivots[b, 0])
+        here[other] = ~_share(pivots[a[other]], pivots[b[other]], pivot)
+        a, b = a[here], b[here]
+        links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        groups = _merged(groups, a, b)
+    linked, joined = np.flatnonzero(links), np.flatnonzero(groups != np.arange(len(ids)))
+    return pa.table([pa.array(np.concatenate((ids[linked], ids[joined]))),
+                     pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(ids[groups[joined]], pa.int64())]),
+                     pa.array(np.concatenate((links[linked], np.zeros(len(joined)))).astype(np.int64))], schema=_LINKS)
 
 
 def similar_vectors(table: DataFrame, least: float = COSINE) -> DataFrame:
@@ -270,18 +292,24 @@ def similar_vectors(table: DataFrame, least: float = COSINE) -> DataFrame:
     # Equal vectors are searched once; the aggregate reduces them before any shuffle.
     classes = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
                     .withColumn("length", F.size("vector")))
-    shards = classes.groupBy("length").agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("shards"))
-    graphs = saved(
-        classes.join(shards, "length").withColumn("shard", F.pmod(F.xxhash64("first"), "shards"))
-        .groupBy("length", "shard").applyInArrow(
-            _build, "length int, shard long, shards long, ids binary, copies binary, vectors binary, layers array<binary>"))
-    side = F.struct(*graphs.columns)
-    # Each shard travels to the tasks of its pairs with the shards from itself on, and before.
-    later, earlier = F.sequence("shard", F.col("shards") - 1), F.sequence(F.lit(0).cast("long"), "shard")
-    x = graphs.select("length", F.col("shard").alias("i"), side.alias("x"), F.explode(later).alias("j"))
-    y = graphs.select("length", F.col("shard").alias("j"), side.alias("y"), F.explode(earlier).alias("i"))
-    pairs = x.join(y.hint("shuffle_hash"), ["length", "i", "j"]).select("x", "y")
-    links = saved(pairs.mapInArrow(lambda batches: _search(batches, least), "a long, b long, n long"))
+    sizes = classes.groupBy("length").agg(F.count("*").alias("n")).withColumn(
+        "pivots", F.least(F.ceil(F.col("n") / SHARD_VECTORS), F.lit(MOST_PIVOTS)))
+    sample = classes.join(F.broadcast(sizes), "length").where(F.pmod(F.xxhash64("vector"), "n") < F.col("pivots") + AUDITED)
+    graphs = [row.asDict() for row in sample.select("length", "n", "first", "vector", "pivots").groupBy("length").applyInArrow(
+        lambda table: _build(table, least), "length int, n long, joined int, vectors binary, layers array<binary>").collect()]
+    routed = saved(classes.mapInArrow(lambda batches: _route(batches, graphs), _ROUTED))
+
+    # A shard too large for one task is compared block by block.
+    members = routed.withColumn("pivot", F.explode(F.array_distinct("pivots")))
+    blocks = members.groupBy("length", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    placed = members.join(F.broadcast(blocks), ["length", "pivot"]).withColumn("block", F.pmod(F.xxhash64("data"), "blocks")) \
+        .withColumn("other", other).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    shard = ["length", "pivot", "i", "j"]
+    # Comparing takes long for its bytes, so adaptive execution must not put many shards into one task.
+    tasks = max(4 * table.sparkSession.sparkContext.defaultParallelism, sum(g["n"] * g["joined"] for g in graphs) >> 18)
+    links = saved(placed.repartition(tasks, *shard).groupBy(*shard).applyInArrow(
+        lambda table: _compare(table, least), "a long, b long, n long"))
 
     counts = links.where("b IS NULL").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     groups = components(links.where("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "first")

@@ -18,7 +18,7 @@ from meadowlark.llm.packing import pack
 from meadowlark.llm.personal_data import masked, personal_data
 from meadowlark.llm.quality import ablations, ledger, passes
 from meadowlark.llm.repeated_passages import repeated_passages, without_repeats
-from meadowlark.llm.similar_vectors import similar_vectors
+from meadowlark.llm.similar_vectors import SmallWorld, _apart, _audited, similar_vectors
 from meadowlark.llm.token_counts import token_counts
 from meadowlark.llm.token_files import TokenFile, read_token_files, write_token_files
 from meadowlark.llm.unigram import encode_pieces, unigram_model
@@ -313,6 +313,23 @@ def test_similar_vectors_of_two_lengths_over_several_shards(spark, monkeypatch):
     assert {r[0]: tuple(r[1:]) for r in found} == expected
 
 
+def test_similar_vectors_are_compared_with_few_others(spark, monkeypatch):
+    """Vectors join a few of many shards, and lose no link by it; a large group of similar ones stays together."""
+    monkeypatch.setattr("meadowlark.llm.similar_vectors.SHARD_VECTORS", 20)
+    draw = np.random.default_rng(3)
+    base = draw.normal(size=(3000, 32))
+    group = base[0] + 0.1 * draw.normal(size=(600, 32))
+    vectors = np.concatenate((base, base[:400] + 0.35 * draw.normal(size=(400, 32)), group))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld(_apart(unit[::20].astype(np.float32), 0.9))
+    assert len(graph.vectors) < 180 and 0 < _audited(graph, unit[1::4].astype(np.float32), 0.9) <= 12
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id LONG, embedding ARRAY<DOUBLE>")
+    found = {r["vec_id"]: r["n_links"] for r in similar_vectors(rows).collect()}
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert [found[i] for i in range(3400, 4000)] == expected[3400:].tolist()
+    assert 0.998 * expected.sum() <= sum(found.values()) <= expected.sum()
+
+
 @pytest.mark.parametrize("job", [personal_data, ledger, license_notices, near_copy_groups, repeated_passages,
                                  lambda d: pack(d, tokenizer_path("word_bpe_49k.json")),
                                  lambda d: token_counts(d, tokenizer_path("byte_bpe_50k.json")),
