@@ -83,7 +83,9 @@ class TextEncoder:
                 ids = self.known.get(word) or self._word(word)
                 if word != piece:
                     mark = piece[len(word):]
-                    ids += self.known.get(mark) or self._whole([mark])[0]
+                    if mark not in self.known:
+                        self.known[mark] = self._whole([mark])[0]
+                    ids += self.known[mark]
                 self.known[piece] = ids
             else:
                 others.append(piece)
@@ -93,10 +95,11 @@ class TextEncoder:
         """Whether the file treats ``text`` as one word and leaves its letters as they are."""
         if self.keeps_space:
             return text.removeprefix(" ").isalpha()
-        return text.isalpha() and text.islower() and _PLAIN.fullmatch(text) is not None
+        return text.isalpha() and text.islower() and (text.isascii() or _PLAIN.fullmatch(text) is not None)
 
     def _word(self, word: str) -> bytes:
-        symbols = word.encode().decode("latin-1").translate(self.letters)
+        # Printable ASCII stands for itself.
+        symbols = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.letters)
         ids = self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
         return ids
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meadowlark.llm import near_copies
-from meadowlark.llm.encoding import text_encoder, tokenizer_path
+from meadowlark.llm.encoding import TextEncoder, text_encoder, tokenizer_path
 from meadowlark.llm.license_notices import LEAST_COVERAGE, NOTICES, NoticeFinder, license_notices
 from meadowlark.llm.near_copies import near_copy_groups
 from meadowlark.llm.packing import pack
@@ -79,6 +79,15 @@ def test_packing_places_every_token_once(docs):
     assert max(ends.values()) <= 256 and len(ends) <= -(-sum(ends.values()) // 256) + 1
 
 
+def test_punctuation_behind_new_words_is_encoded_once(monkeypatch):
+    encoder, calls = TextEncoder(tokenizer_path("word_bpe_49k.json")), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda pieces: calls.append(pieces) or whole(pieces))
+    text = "apple, pear, plum, fig, caf\u00e9, na\u00efve!"
+    assert encoder.encode([text]) == whole([text])
+    assert sorted(p for pieces in calls for p in pieces if p in ",!") == ["!", ","]
+
+
 def test_token_files_give_ids_back(docs, scratch):
     from pyarrow import fs
 
