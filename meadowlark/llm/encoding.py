@@ -7,7 +7,8 @@ A text is cut where no token can span the cut, so its ids are those of its piece
 * files that drop white space are cut at white space; texts in plain Latin letters are lower-cased
   first, as the file does itself, so that fewer distinct pieces remain.
 
-Most pieces are words seen before in the same Python worker. New ones that are a single word, perhaps
+Arrow cuts a batch of texts and finds its distinct pieces, so that Python handles each of them once, and puts
+their ids together. Most are words seen before in the same Python worker. New ones that are a single word, perhaps
 with punctuation behind it, go straight to the file's model; the rest take the library's whole path.
 """
 
@@ -15,13 +16,24 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-
-#: Distinct pieces a worker keeps; beyond that it starts anew.
-KEPT_PIECES = 700_000
-_PUNCTUATION = ".,;:!?"
+from operator import attrgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Distinct pieces a worker gathers; beyond that it gathers anew and drops those not seen since the time before.
+KEPT_PIECES = 300_000
+#: Characters to encode at once: more texts share more pieces.
+CHARS_AT_ONCE = 4 << 20
+_MARK = "\x1f"
+_ID = attrgetter("id")
+#: Punctuation alone between a word and white space, which is a token of its own.
+_LONE = re.compile("[.,;:!?](?<=[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][.,;:!?])(?=[ \n])")
 _CUT = re.compile(r"(?<=\S)(?=\s)")
 #: Latin letters and marks whose lower-casing, composition and white space need no context.
 _PLAIN = re.compile("[\t-\r -~\u00a1-\u012f\u0131-\u024f\u2010-\u2027\u20ac]*")
@@ -52,33 +64,54 @@ class TextEncoder:
         self.wide_space = re.compile("|".join([r"\s\s(?:\s|\Z", *map(re.escape, self.special)]) + ")")
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def pieces(self, text: str) -> list[str]:
-        """The parts of ``text`` that are tokenized independently of one another."""
+    def _marked(self, text: str) -> str:
+        """``text`` with a mark between the parts that are tokenized independently of one another."""
         if self.keeps_space:
-            if "\x1f" in text or self.wide_space.search(text):
-                return _CUT.split(text)
-            return text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
+            if self.wide_space.search(text):
+                return _MARK.join(_CUT.split(text))
+            return _LONE.sub("\x1f\\g<0>", text).replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f")
         if _PLAIN.fullmatch(text):
             lower = text.lower()
             if not any(s in lower for s in self.special):
-                return lower.split()
-        return text.split(" ")
+                text = _LONE.sub("\x1f\\g<0>", lower).replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        return text.replace(" ", _MARK)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        cut = [self.pieces(t) for t in texts]
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        self._learn(set().union(*cut) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+            self.known, self.older = {}, self.known
+        cut = pc.split_pattern(pa.array(["" if _MARK in t else self._marked(t) for t in texts], pa.large_string()), _MARK)
+        pieces = cut.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._pieces(distinct), pa.large_binary()).take(pieces.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64, len(ids) + 1)[cut.offsets.to_numpy()].tolist()
+        encoded = [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
+        for i, text in enumerate(texts):
+            if _MARK in text:  # a text that holds the mark itself
+                encoded[i] = b"".join(self._pieces(_CUT.split(text) if self.keeps_space else text.split(" ")))
+        return encoded
 
     def count(self, texts: Sequence[str]) -> list[int]:
         return [len(ids) // 4 for ids in self.encode(texts)]
 
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece."""
+        found = list(map(self.known.get, pieces))
+        new = {p for p, ids in zip(pieces, found, strict=True) if ids is None}
+        if not new:
+            return found
+        if self.older:
+            self.known.update((p, self.older[p]) for p in new & self.older.keys())
+            new -= self.known.keys()
+        self._learn(new)
+        return [self.known[p] if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
+
     def _learn(self, new: set[str]) -> None:
         others = []
         for piece in new:
-            word = piece.rstrip(_PUNCTUATION)
+            word = piece.rstrip(string.punctuation)
             if self._is_word(word):
                 ids = self.known.get(word) or self._word(word)
                 if word != piece:
@@ -100,7 +133,7 @@ class TextEncoder:
     def _word(self, word: str) -> bytes:
         # Printable ASCII stands for itself.
         symbols = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.letters)
-        ids = self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+        ids = self.known[word] = array("I", map(_ID, self.tokenizer.model.tokenize(symbols))).tobytes()
         return ids
 
     def _whole(self, pieces: list[str]) -> list[bytes]:

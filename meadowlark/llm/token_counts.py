@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from meadowlark.llm.encoding import by_bytes, text_encoder, tokenizer_path
+from meadowlark.llm.encoding import CHARS_AT_ONCE, by_bytes, text_encoder, tokenizer_path
 from meadowlark.llm.inputs import documents, texts
 
 
@@ -22,7 +22,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            for ids, held in by_bytes(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for ids, held in by_bytes(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), CHARS_AT_ONCE):
                 tokens = encoder.count(held)
                 sizes = [len(t.encode()) for t in held]
                 yield pa.RecordBatch.from_arrays(

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meadowlark.llm.encoding import by_bytes, text_encoder, tokenizer_path
+from meadowlark.llm.encoding import CHARS_AT_ONCE, by_bytes, text_encoder, tokenizer_path
 from meadowlark.llm.inputs import documents, saved, texts
 from meadowlark.workspace import new_workspace
 
@@ -37,7 +37,7 @@ _BATCH = 4 << 20
 def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[int, bytes]]:
     encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
     for batch in batches:
-        for ids, held in by_bytes(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        for ids, held in by_bytes(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), CHARS_AT_ONCE):
             yield from zip(ids, (data + end for data in encoder.encode(held)), strict=True)
 
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from meadowlark.llm import near_copies
+from meadowlark.llm import encoding, near_copies
 from meadowlark.llm.encoding import TextEncoder, text_encoder, tokenizer_path
 from meadowlark.llm.license_notices import LEAST_COVERAGE, NOTICES, NoticeFinder, license_notices
 from meadowlark.llm.near_copies import near_copy_groups
@@ -61,7 +61,7 @@ def test_token_counts(docs):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_random_texts_with_white_space_and_special_strings(name):
     own, library, draw = text_encoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name)), random.Random(7)
-    parts = ["a", " b", "\n", " ", "  ", "\t", "<|endoftext|>", "<|startoftext|>", "é", "\u3000", ".", "İ", "1", "'s", " The", "\r"]
+    parts = ["a", " b", "\n", " ", "  ", "\t", "<|endoftext|>", "<|startoftext|>", "é", "\u3000", ".", "İ", "1", "'s", " The", "\r", "\x1f", ", "]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 7))) for _ in range(30_000)]
     assert own.count(texts) == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
 
@@ -88,6 +88,16 @@ def test_punctuation_behind_new_words_is_encoded_once(monkeypatch):
     assert sorted(p for pieces in calls for p in pieces if p in ",!") == ["!", ","]
 
 
+def test_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    monkeypatch.setattr(encoding, "KEPT_PIECES", 2)
+    encoder, words = TextEncoder(tokenizer_path("word_bpe_49k.json")), []
+    word = encoder._word
+    monkeypatch.setattr(encoder, "_word", lambda w: words.append(w) or word(w))
+    texts = ["apple, pear. Plum apple", "Pear, plum! Apple; pear", "plum, apple: pear"]
+    assert [encoder.encode([t])[0] for t in texts] == encoder._whole(texts)
+    assert sorted(words) == ["apple", "pear", "plum"]
+
+
 def test_token_files_give_ids_back(docs, scratch):
     from pyarrow import fs
 
