@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meadowlark.operators.sinks import drop_partitions, replace_partitions
+from meadowlark.sources.files import folders_listed_together
 from meadowlark.workspace import written_once
 
 _PLAN, _DONE = "run STRING, table STRING", "run STRING"
@@ -61,7 +62,8 @@ class RowEraser:
         self.finish()
         run = uuid.uuid4().hex
         wanted = self.spark.createDataFrame([(k,) for k in sorted({k for k in keys if k is not None})], f"`{self.key}` STRING")
-        counts = [self._store_rest(run, table, wanted) for table in tables]
+        with folders_listed_together(self.spark):
+            counts = [self._store_rest(run, table, wanted) for table in tables]
         self.spark.createDataFrame([(run, t) for t in tables], _PLAN).coalesce(1).write.mode("append").parquet(f"{self.log}/plans")
         self.finish()
         return reduce(DataFrame.union, counts)
@@ -95,7 +97,9 @@ class RowEraser:
         for run, table in self._logged("plans", _PLAN).join(self._logged("done", _DONE), "run", "left_anti").collect():
             plans.setdefault(run, []).append(table)
         for run, tables in plans.items():
-            if any([self._replace(run, table) for table in tables]):
+            with folders_listed_together(self.spark):
+                replaced = [self._replace(run, table) for table in tables]
+            if any(replaced):
                 self.settle()
             self.spark.createDataFrame([(run,)], _DONE).coalesce(1).write.mode("append").parquet(f"{self.log}/done")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meadowlark.sources.files import TEXT_PRESERVING, file_manifest, relative_path, typed_lines
+from meadowlark.sources.files import TEXT_PRESERVING, file_manifest, folders_listed_together, relative_path, typed_lines
 
 LOG = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def inferred_json_schema(spark: SparkSession, folder: str, schema_dir: str, decl
     if stored is not None:
         return StructType.fromJson(json.loads(stored[0]))
     try:
-        schema = spark.read.options(recursiveFileLookup="true", mode="PERMISSIVE").json(folder).schema
+        with folders_listed_together(spark):
+            schema = spark.read.options(recursiveFileLookup="true", mode="PERMISSIVE").json(folder).schema
     except AnalysisException:
         schema = StructType([])
     if not schema.fields:
@@ -81,7 +82,8 @@ def stream_json_files(spark: SparkSession, folder: str, schema: StructType,
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(folder)
+    with folders_listed_together(spark):
+        return reader.json(folder)
 
 
 def stream_to_table(stream: DataFrame, table: str, checkpoint: str, partition_by: tuple[str, ...] = (),
@@ -101,8 +103,9 @@ def stream_to_table(stream: DataFrame, table: str, checkpoint: str, partition_by
 def stream_in_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Give every micro-batch present, with its number, to ``store``, and wait until done. After a failure the last
     batch may come again with the same number and rows."""
-    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with folders_listed_together(stream.sparkSession):
+        query = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     return query
 
 

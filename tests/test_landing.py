@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql.types import StructType
+
 from meadowlark.plans import landing as L
+from meadowlark.streaming.files import inferred_json_schema, stream_in_batches, stream_json_files
 from meadowlark.workspace import new_workspace
 from tests.oracle import duckdb_rows, normalize
 
@@ -158,3 +161,27 @@ def test_backslash_before_a_quote_is_an_ordinary_character(spark):
     lines.coalesce(1).write.text(folder)
     rows = L.typed_csv_load(spark, folder).collect()
     assert sorted(map(tuple, rows)) == [(3, "a\\"), (4, "b,c")]
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    for i in range(100):
+        os.makedirs(f"{scratch}/in/{i}")
+        with open(f"{scratch}/in/{i}/drop.json", "w") as file:
+            file.write(f'{{"n": {i}, "more": true}}\n')
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    context, before, numbers = spark.sparkContext, spark.conf.get(setting), []
+    group = f"listing-{scratch}"
+    context.setJobGroup(group, "many folders")
+    try:
+        schema = inferred_json_schema(spark, f"{scratch}/in", f"{scratch}/schema", StructType.fromDDL("n BIGINT"))
+        stream = stream_json_files(spark, f"{scratch}/in", schema, 60)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    query = stream_in_batches(stream, lambda rows, _: numbers.extend(r.n for r in rows.collect()), f"{scratch}/checkpoint")
+    assert schema.fieldNames() == ["n", "more"] and sorted(numbers) == list(range(100))
+    assert spark.conf.get(setting) == before
+    tracker = context.statusTracker()
+    for name in (group, str(query.runId)):
+        stages = [s for job in tracker.getJobIdsForGroup(name) for s in tracker.getJobInfo(job).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+        assert tasks and max(tasks) <= 4 * context.defaultParallelism
