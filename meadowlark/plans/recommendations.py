Item recommendations: join fewer candidates and group them by customer, so tasks don't spill

Symptom: item_recommendations spilled 7130 MB from memory (856 MB on disk) on 91 MB of orders, and wrote 7150 MB of shuffle.
Evidence: In Spark's event log all of the spill was in the stage that joins customers' items with similar items: it sorted 94 million joined rows within its tasks for partial minima that merged almost none of them. Grouping by customer and item then scattered each customer, so 85 million rows were shuffled again for the ranking.
Fix: A customer's candidates are bounded by the least similarity that can still be recommended, and rows go straight from the join into a shuffle by customer, where they are grouped and cut to the best k. Customers with very many candidates are dealt to several parts. Results are the same.
Effect: at 1 GB of input CPU 1083 -> 680 s, shuffle 6.83 -> 1.85 GB, spill 1.68 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 772 -> 747 MB; at 6 GB of input CPU 4440 -> 2542 s, shuffle 28.71 -> 8.37 GB, spill 11.58 -> 0.36 GB, read 1.37 -> 1.37 GB, longest task 229 -> 71 s, peak JVM execution memory of a task 2051 -> 973 MB; with hot keys, at 1 GB of input CPU 932 -> 761 s, shuffle 5.64 -> 1.91 GB, spill 1.66 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 763 -> 747 MB.

@@ -13,6 +13,9 @@ from meadowlark.plans.customers import item_pairs
 from meadowlark.sources.tables import read_input
 from meadowlark.workspace import written_once
 
+#: Candidates of a customer with more rows than this are dealt to parts of about this many.
+CANDIDATES_TOGETHER = 50_000
+
 
 def items_of_customers(orders: DataFrame) -> DataFrame:
     """The distinct items of each customer, over all their orders."""
@@ -36,17 +39,31 @@ def recommendations(orders: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best candidates of each customer, best first, ties by item, with the customer's item that led to them.
 
     Of the items most similar to one of a customer's m items, at most m - 1 are theirs already and k - 1 rank above
-    a recommended one. So the first k + m - 1 hold all that this item can lead to, and only those are joined.
+    a recommended one. So the first k + m - 1 hold all that this item can lead to. At least k of them are new, so
+    nothing less similar than the last of them can be recommended, whichever of the customer's items leads to it.
+    Only rows within both bounds are joined.
+
+    They are dealt by customer before they are grouped: rows pass from the join to the shuffle without a sort for partial
+    results, and the task that groups a customer's candidates cuts them to the best ``k``.
     """
     held = written_once(items_of_customers(orders))
     by_similarity = Window.partitionBy("item").orderBy(F.desc("similarity"), "other")
     nearest = similar_items(held).withColumn("place", F.row_number().over(by_similarity))
+    last = k + F.col("m") - 1
     sizes = held.groupBy("customer_id").agg(F.count(F.lit(1)).alias("m"))
-    led_to = held.join(sizes, "customer_id").join(nearest, "item").where(F.col("place") < k + F.col("m"))
-    best = led_to.groupBy("customer_id", "other").agg(F.min(F.struct((-F.col("similarity")).alias("below"), "item")).alias("best"))
-    new = best.join(held.withColumnRenamed("item", "other"), ["customer_id", "other"], "left_anti")
+    bounds = held.join(sizes, "customer_id").join(nearest, "item").where(F.col("place") == last) \
+        .groupBy("customer_id").agg(F.max("similarity").alias("least"))
+    parts = F.ceil(F.col("m") * last / CANDIDATES_TOGETHER)
+    wanted = held.join(sizes.join(bounds, "customer_id", "left").withColumn("parts", parts), "customer_id")
+    led_to = wanted.join(nearest, "item").where((F.col("place") <= last) & (F.col("similarity") >= F.coalesce("least", F.lit(0.0))))
+    # An own item has no similarity, which sorts before all others.
+    own = wanted.select("customer_id", "parts", F.col("item").alias("other"), F.lit(None).cast("double").alias("similarity"), "item")
+    dealt = led_to.select(*own.columns).unionByName(own).select(
+        "customer_id", F.pmod(F.xxhash64("other"), "parts").alias("part"), "other", (-F.col("similarity")).alias("below"), "item")
+    best = dealt.repartition("customer_id", "part").groupBy("customer_id", "part", "other").agg(
+        F.min(F.struct("below", "item")).alias("best"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("best.below", "other"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= k).select(
+    return best.where("best.below IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= k).select(
         "customer_id", "rank", F.col("other").alias("item_id"), F.col("best.item").alias("because_item"),
         (-F.col("best.below")).alias("similarity"))
 

@@ -64,6 +64,36 @@ def test_few_recommendations_and_ties(spark):
     assert got == {("a", 1, "z", "x"), ("b", 1, "y", "x"), ("c", 1, "y", "x")}
 
 
+def test_recommendations_equal_a_plain_search(spark, monkeypatch):
+    """Made-up orders with repeats and NULLs; one customer has most items and candidates dealt to several parts."""
+    monkeypatch.setattr(N, "CANDIDATES_TOGETHER", 40)
+    pick = random.Random(3)
+    items = [f"i{n:02}" for n in range(40)]
+    rows = [(f"c{pick.randrange(30)}", [(i,) for i in pick.choices(items[:pick.choice([8, 40])], k=3)] + [(None,)]) for _ in range(90)]
+    rows += [("all", [(i,) for i in items[:33]])] * 2 + [(None, [("i01",), ("i39",)]), ("none", None), ("none", [(None,)])]
+    held = {}
+    for customer, ordered in rows:
+        if customer is not None:
+            held.setdefault(customer, set()).update(i for i, in ordered or () if i is not None)
+    having = {i: {c for c, own in held.items() if i in own} for i in items}
+    expected = set()
+    for customer, own in held.items():
+        ways = {i: min((-len(having[i] & having[o]) / len(having[i] | having[o]), o) for o in own) for i in items if own and i not in own and having[i]}
+        ranked = sorted((below, i, because) for i, (below, because) in ways.items() if below < 0)
+        expected |= {(customer, n, i, because, -below) for n, (below, i, because) in enumerate(ranked[:4], 1)}
+    orders = spark.createDataFrame(rows, "customer_id STRING, ordered_products ARRAY<STRUCT<id: STRING>>")
+    got = [tuple(r) for r in N.recommendations(orders, 4).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert N.recommendations(orders.where("false"), 4).collect() == []
+
+
+def test_candidates_are_dealt_by_customer_before_grouping(spark, sf):
+    """Grouping them before the shuffle would sort all rows of the join within its tasks."""
+    plan = N.item_recommendations(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[:plan.index("REPARTITION_BY_COL")]
+    assert "partial_min(struct(below" in shuffled and "partial_min" not in plan[len(shuffled):]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
 def test_price_estimates_are_close(spark, data_root, tables):
     stones = read_input(spark, f"{data_root}/{tables}", "diamond_stock")
