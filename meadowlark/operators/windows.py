Row numbers: number small groups after a single shuffle, spread only large ones over tasks

Symptom: employee_row_numbers wrote 64 MB of shuffle and read 77 MB for 7 MB of staff rows.
Evidence: Every row was shuffled four times: to merge identical rows, to sort them into ranges, to number the ranges and to spread long runs of copies. Only groups too large for one task need that.
Fix: The groups are counted first. Those of up to 100,000 rows are numbered by a window after one shuffle by key; only larger ones still go through the ranges. Numbers and order are the same.
Effect: at 1 GB of input CPU 248 -> 177 s, shuffle 0.66 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 122 -> 50 MB; at 6 GB of input CPU 582 -> 339 s, shuffle 4.01 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.58 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 265 -> 192 s, shuffle 0.62 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 122 -> 71 MB.

@@ -5,9 +5,9 @@ A single key may hold a large share of all rows (NULL keys form one group too).
 
 * :func:`dedup_by_key` keeps one whole row per key with an aggregate (``min`` of a struct),
   whose map-side partial step reduces a hot key to one row per task before the shuffle.
-* :func:`row_number_by_key` sorts rows into ranges, so that a hot key spans several of them. It numbers
-  rows within each range and shifts them by the key's rows in the ranges before. Only the ranges'
-  totals are combined per key.
+* :func:`row_number_by_key` leaves only keys with few rows to such a window. It sorts the rows of the others
+  into ranges, so that a hot key spans several of them, numbers them within each range and shifts them by the
+  key's rows in the ranges before. Only the ranges' totals are combined per key.
 
 Two plan-shaping helpers used with them live here too: :func:`evaluate_once` keeps an expensive
 derived column from being recomputed in pushed-down filters, and :func:`spread_small_input`
@@ -17,6 +17,8 @@ spreads an input with fewer splits than cores before CPU-heavy per-row work.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,16 +35,38 @@ _FIRST = "__first"
 _CHUNK = "__chunk"
 _PICK = "__pick"
 
+#: Most key groups that :func:`row_number_by_key` spreads over tasks; their keys go to every executor.
+LARGE_GROUPS = 10_000
+
 
 def _cols(items: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
 def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (),
-                      alias: str = "row_num", chunk_rows: int = 1_000_000) -> DataFrame:
+                      alias: str = "row_num", chunk_rows: int = 1_000_000, large_rows: int = 100_000) -> DataFrame:
     """Number the rows of each key group 1..n, by ``order`` and then by the remaining columns. NULL keys form
     one group.
 
+    Groups of up to ``large_rows`` rows are numbered where one shuffle by key brings them together. Only larger ones go
+    through :func:`_numbered_in_ranges`, which spreads them over tasks but shuffles them several times. To find
+    them, ``df`` is read once more for its keys.
+    """
+    by = [*_cols(order), *[F.col(c) for c in df.columns if c not in keys]] or _cols(keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS)).where(F.col(_ROWS) > large_rows)
+    # Any further group has less than one in LARGE_GROUPS of all rows.
+    large = written_once(sizes.orderBy(F.desc(_ROWS)).limit(LARGE_GROUPS).select(*keys))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*by))
+    if large.isEmpty():
+        return df.withColumn(alias, number)
+    is_large = reduce(and_, [df[k].eqNullSafe(large[k]) for k in keys])
+    others = df.join(F.broadcast(large), is_large, "left_anti").withColumn(alias, number)
+    return others.unionByName(_numbered_in_ranges(df.join(F.broadcast(large), is_large, "left_semi"), keys, by, alias, chunk_rows))
+
+
+def _numbered_in_ranges(df: DataFrame, keys: Sequence[str], by: Sequence[Column], alias: str, chunk_rows: int) -> DataFrame:
+    """Number the rows of each key group 1..n by ``by``, with a large group shared by many tasks.
+
     1. Identical rows collapse into one row with a multiplicity (map-side, so a hot run of copies
        costs nothing to shuffle).
     2. Distinct rows are sorted into ranges over key and order, written once, and numbered per key and range.
@@ -51,7 +75,6 @@ def row_number_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
        into chunks spread over tasks before rows are generated.
     """
     columns = df.columns
-    by = [*_cols(order), *[F.col(c) for c in columns if c not in keys]]
     distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
     placed = running_total(distinct, keys, by, _COPIES, _END).withColumn(_FIRST, F.col(_END) - F.col(_COPIES) + 1)
     chunked = placed.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0), F.floor((F.col(_COPIES) - 1) / chunk_rows))))

@@ -40,6 +40,11 @@ def test_dedup_is_an_aggregate_not_a_window(spark, sf):
     assert "Window" not in plan and "partial_min" in plan
 
 
+def test_rows_of_small_groups_are_shuffled_once_to_number_them(spark, sf):
+    plan = _plan(E.employee_row_numbers(spark, sf))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_sensor_decode_parses_each_payload_once(spark, sf):
     plan = _plan(Z.readings_dedup(read_input(spark, sf, "sensor_messages")))
     assert plan.count("parseJson") == 1

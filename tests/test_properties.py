@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -101,3 +102,26 @@ def test_row_numbers_follow_the_order_over_a_whole_hot_key(spark):
 def test_row_count_on_empty_input(spark):
     out = row_count(spark.createDataFrame([], SCHEMA)).collect()
     assert [(r.n, r.has_data) for r in out] == [(0, False)]
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_large_groups_are_numbered_like_small_ones(spark, ordered):
+    """Made-up rows: NULL and 1 are large keys, many of their rows repeat."""
+    order = [F.col("v").desc_nulls_last()] if ordered else []
+    n = F.col("id")
+    df = spark.range(3000, numPartitions=6).select(
+        F.when(n % 3 == 0, None).when(n % 3 == 1, 1).otherwise(n % 50).cast("long").alias("k"),
+        F.when(n % 7 > 0, (n % 11).cast("string")).alias("name"), F.when(n % 5 > 0, n % 13).alias("v"))
+    small = row_number_by_key(df, ["k"], order=order)
+    large = row_number_by_key(df, ["k"], order=order, chunk_rows=4, large_rows=500)
+    by_two = row_number_by_key(df, ["k", "name"], order=order, large_rows=50)
+    assert Counter(large.collect()) == Counter(small.collect())
+    assert Counter(by_two.collect()) == Counter(row_number_by_key(df, ["k", "name"], order=order).collect())
+    assert large.columns == small.columns == [*df.columns, "row_num"]
+
+
+def test_row_numbers_of_rows_that_are_all_key_and_of_no_rows(spark):
+    df = spark.range(6).select((F.col("id") % 2).alias("k"))
+    for large_rows in (2, 100):
+        assert sorted(tuple(r) for r in row_number_by_key(df, ["k"], large_rows=large_rows).collect()) == [(k, n) for k in (0, 1) for n in (1, 2, 3)]
+    assert row_number_by_key(df.where("k > 5"), ["k"]).collect() == []
